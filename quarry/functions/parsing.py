@@ -64,7 +64,7 @@ def parse_currency(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """First accepted layout that matches the whole trimmed text and is a real date."""
     t = trim_ws(c)
-    return F.coalesce(*[F.when(t.rlike(rx), F.try_to_date(t, F.lit(fmt))) for rx, fmt in DATE_FORMATS])
+    return F.coalesce(*[F.when(t.rlike(rx), F.try_to_date(t, fmt)) for rx, fmt in DATE_FORMATS])
 
 
 def capitalize(c: Column | str) -> Column:
