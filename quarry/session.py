@@ -92,3 +92,21 @@ def materialize(spark: SparkSession, name: str, signature: str, build: Callable[
         return done
     build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def save_json(spark: SparkSession, path: str, state: dict) -> None:
+    """Save a small fitted state as one JSON text file in the shared folder."""
+    import json
+
+    spark.createDataFrame([(json.dumps(state, sort_keys=True),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def load_json(spark: SparkSession, path: str) -> dict | None:
+    """The state saved by :func:`save_json`, or None when there is none."""
+    import json
+
+    try:
+        row = spark.read.text(path).first()
+    except AnalysisException:
+        return None
+    return json.loads(row[0]) if row else None
