@@ -8,6 +8,8 @@ and filter pushdown still apply.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -68,4 +70,9 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(schema_of(name)).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(table_path(base, name))
+    path = table_path(base, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        # A table held as one file: watch its folder for files of that name.
+        return reader.option("pathGlobFilter", os.path.basename(local)).load(os.path.dirname(local))
+    return reader.load(path)
