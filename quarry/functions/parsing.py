@@ -76,7 +76,7 @@ def capitalize(c: Column | str) -> Column:
 def title_case(c: Column | str) -> Column:
     """Upper-case the first letter of every run of letters, lower-case the rest."""
     runs = F.split(col_(c), r"(?<=\P{L})(?=\p{L})|(?<=\p{L})(?=\P{L})")
-    return F.array_join(F.transform(runs, lambda r: capitalize(r)), "")
+    return F.array_join(F.transform(runs, lambda r: F.when(r.rlike(r"^\p{L}"), capitalize(r)).otherwise(r)), "")
 
 
 def replace_values(c: Column, mapping: dict[str, str]) -> Column:

@@ -7,6 +7,9 @@ adjusted by up to three preceding non-word tokens, nearest first, halved
 before the first ``but`` and raised by half after it; the sum s becomes
 compound = s / sqrt(s^2 + 15), rounded to 4 places.
 
+A lexicon word without a valence scores nothing but still counts as a
+word (it is not a modifier of the words after it).
+
 Scoring is a per-row expression over arrays (Spark higher-order
 functions), so it needs no shuffle.  The lexicon is inlined as a map when
 its size is within a checked bound; a larger lexicon is joined instead.
