@@ -110,3 +110,11 @@ def load_json(spark: SparkSession, path: str) -> dict | None:
     except AnalysisException:
         return None
     return json.loads(row[0]) if row else None
+
+
+def path_signature(*paths: str) -> str:
+    """Fingerprint of paths alone, for state that must survive new files arriving (streams)."""
+    h = hashlib.sha1()
+    for p in paths:
+        h.update(p.encode())
+    return h.hexdigest()[:16]

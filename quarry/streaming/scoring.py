@@ -8,6 +8,10 @@ records which files and batches are done, so a stop and restart neither
 loses nor repeats rows.  Models are loaded from the shared folder (fitted
 there by the batch jobs when absent) and never refitted by a stream.
 
+On its first start a stream pins the fitted state it scores with into its
+own folder; a restart loads that copy, so new input (which may lead the
+batch jobs to refit) never changes the model of a running stream.
+
 The de-duplication state holds every key seen.  For unbounded streams run
 it on the RocksDB state store, or bound it with a watermark horizon.
 """
@@ -21,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+
+from quarry.operators import isolation_forest as iforest
 from quarry.operators import sentiment
 from quarry.plans import churn, employees, fraud, reviews
-from quarry.session import input_signature, state_path
+from quarry.session import load_json, path_signature, save_json, state_path
 from quarry.sources.tables import stream_table, table_path
 
 
@@ -53,7 +60,47 @@ def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataF
 
 
 def _root(spark: SparkSession, job: str, base: str, table: str) -> str:
-    return state_path(spark, "streams", job, input_signature(table_path(base, table)))
+    return state_path(spark, "streams", job, path_signature(table_path(base, table)))
+
+
+def _pinned_mllib(spark: SparkSession, root: str, fit, model_class):
+    """(state, model) pinned in the stream folder; fitted by ``fit`` on the first start only."""
+    state = load_json(spark, f"{root}/pinned/state")
+    if state is not None:
+        return state, model_class.load(f"{root}/pinned/model")
+    state, model = fit()
+    model.write().overwrite().save(f"{root}/pinned/model")
+    save_json(spark, f"{root}/pinned/state", state)
+    return state, model
+
+
+def pinned_churn_model(spark: SparkSession, base: str):
+    root = _root(spark, "churn_scoring", base, "subscribers")
+    return _pinned_mllib(spark, root, lambda: churn.trained(spark, base), LogisticRegressionModel)
+
+
+def pinned_employee_model(spark: SparkSession, base: str):
+    root = _root(spark, "employee_scoring", base, "employees")
+    return _pinned_mllib(spark, root, lambda: employees.trained(spark, base), RandomForestClassificationModel)
+
+
+def pinned_forest(spark: SparkSession, base: str):
+    root = _root(spark, "fraud_scoring", base, "transactions")
+    state = load_json(spark, f"{root}/pinned/state")
+    if state is None:
+        state, _ = fraud.fitted_forest(spark, base)
+        save_json(spark, f"{root}/pinned/state", state)
+    return state, iforest.IsolationForestModel.from_dict(state["forest"])
+
+
+def pinned_lexicon(spark: SparkSession, base: str) -> DataFrame:
+    root = _root(spark, "review_sentiment", base, "reviews")
+    path = f"{root}/pinned/lexicon"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        reviews.lexicon(spark, base).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
 
 
 CHURN_SCHEMA = "customer_id bigint, churn_probability double, predicted_churn int"
@@ -61,7 +108,7 @@ CHURN_SCHEMA = "customer_id bigint, churn_probability double, predicted_churn in
 
 def churn_stream(spark: SparkSession, base: str) -> DataFrame:
     """Score subscriber records as they arrive with the saved churn model."""
-    state, model = churn.trained(spark, base)
+    state, model = pinned_churn_model(spark, base)
     root = _root(spark, "churn_scoring", base, "subscribers")
 
     def per_batch(batch: DataFrame) -> dict[str, DataFrame]:
@@ -77,7 +124,7 @@ EMPLOYEE_SCHEMA = "employee_id bigint, churn_probability double, predicted_churn
 
 def employee_stream(spark: SparkSession, base: str) -> DataFrame:
     """Score employee records as they arrive with the saved attrition forest."""
-    state, model = employees.trained(spark, base)
+    state, model = pinned_employee_model(spark, base)
     root = _root(spark, "employee_scoring", base, "employees")
 
     def per_batch(batch: DataFrame) -> dict[str, DataFrame]:
@@ -102,7 +149,7 @@ def fraud_stream(spark: SparkSession, base: str) -> DataFrame:
     transactions are scored like any other; invalid ones go to a quarantine
     table with the rule they failed.
     """
-    state, model = fraud.fitted_forest(spark, base)
+    state, model = pinned_forest(spark, base)
     root = _root(spark, "fraud_scoring", base, "transactions")
 
     def per_batch(batch: DataFrame) -> dict[str, DataFrame]:
@@ -128,7 +175,7 @@ REVIEW_SCHEMA = "review_id bigint, product_id bigint, cleaned_text string, compo
 
 def review_stream(spark: SparkSession, base: str) -> DataFrame:
     """Score reviews as they arrive; the lexicon is read once as a table."""
-    lex = reviews.lexicon(spark, base).cache()
+    lex = pinned_lexicon(spark, base)
     root = _root(spark, "review_sentiment", base, "reviews")
 
     def per_batch(batch: DataFrame) -> dict[str, DataFrame]:
