@@ -91,14 +91,16 @@ def classification_report(counts: DataFrame, names: tuple[str, str], with_counts
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """One point per distinct score s: the shares of each class scoring >= s.
 
-    Counts per distinct score first (ties collapse before any ordering), then
-    descending running sums over the scores.  A rate is NULL when its class
+    Counts per distinct score first (ties collapse before any ordering) and
+    written once to the checkpoint folder, then descending running sums
+    over the scores.  A rate is NULL when its class
     is absent.
     """
     per_score = (
         df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
         .groupBy(F.col(score).cast("double").alias("threshold"))
         .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+        .checkpoint()
     )
     cum = running_totals(per_score, [("threshold", True)], {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")})
     totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()

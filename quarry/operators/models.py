@@ -63,6 +63,10 @@ def fit_forest(
         maxDepth=max_depth,
         maxBins=max_bins,
         seed=seed,
+        # More nodes split per pass over the data and node ids cached between
+        # passes: fewer, cheaper passes for the same trees.
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     if weight:
         rf.setWeightCol(weight)

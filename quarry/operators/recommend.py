@@ -10,11 +10,20 @@ execution splits it.  Norms run over all raters of an item.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_row_number
 
+# Resolution of summed similarity scores.
+SCORE_UNITS = 1e12
+# Largest similarity table (item pairs) that is broadcast for scoring.
+MAX_BROADCAST_PAIRS = 5_000_000
+# Scored (user, candidate) rows aimed at per task.
+ROWS_PER_TASK = 2_000_000
+
 
 def latest_ratings(log: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating", ts: str = "rated_at") -> DataFrame:
     """Current rating per (user, item): the latest row wins, ties go to the larger rating.
@@ -75,42 +84,65 @@ def recommend(
     user: str = "user_id",
     item: str = "movie_id",
     rating: str = "rating",
+    max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
 ) -> DataFrame:
     """Top-N items per user by summed similarity to the items they liked.
 
     Candidates are all rated items the user has not liked; items with no
     common rater score 0 and fill the remaining places in item order.  Ties
     go to the smaller item id.  Returns (user, rank, item, score).
+
+    Likes are grouped per user once; when the similarity table is within
+    ``max_broadcast_pairs`` rows it is broadcast, so scoring, the exclusion
+    of liked items and the per-user top-N all run inside that one
+    user-partitioned layout with no further shuffle.  A larger table is
+    joined by item with a shuffle instead.
     """
     liked = current.where(F.col(rating) >= like_threshold).select(F.col(user).alias("u"), F.col(item).alias("i"))
     sym = similarity.select(F.col("item_a").alias("i"), F.col("item_b").alias("j"), "similarity").unionByName(
         similarity.select(F.col("item_b").alias("i"), F.col("item_a").alias("j"), "similarity")
     )
-    # Summed as exact decimals, so equal similarity sets give exactly equal
-    # scores whatever the summation order, and ties fall to the item id.
-    scored = liked.join(sym, "i").groupBy("u", "j").agg(
-        F.sum(F.col("similarity").cast("decimal(38,18)")).cast("double").alias("score")
-    )
-    liked_j = liked.select("u", F.col("i").alias("j"))
-    positive = scored.join(liked_j, ["u", "j"], "left_anti")
+    # Partitions sized from the expected number of (user, liked, neighbour)
+    # rows, with an explicit count so that adaptive execution does not merge
+    # the small likes table into a few tasks before it expands.
+    n_pairs = similarity.count()
+    n_items = max(1, current.select(item).distinct().count())
+    expansion = liked.count() * (2.0 * n_pairs / n_items)
+    spark = current.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(expansion / ROWS_PER_TASK))
+    per_user = liked.repartition(parts, "u").groupBy("u").agg(F.collect_set("i").alias("likes"))
+    exploded = per_user.select("u", "likes", F.explode("likes").alias("i"))
+    if n_pairs <= max_broadcast_pairs:
+        sym = F.broadcast(sym)
+    pairs = exploded.join(sym, "i").where(~F.array_contains(F.col("likes"), F.col("j")))
+    # Summed as whole units of 1e-12 in 64-bit integers: exact and independent
+    # of summation order (equal similarity sets give exactly equal scores, so
+    # ties fall to the item id), at the speed of a long sum.
+    units = F.round(F.col("similarity") * F.lit(SCORE_UNITS)).cast("bigint")
+    positive = pairs.groupBy("u", "j").agg((F.sum(units) / F.lit(SCORE_UNITS)).alias("score"))
+    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("j").asc())
+    # Written once to the checkpoint folder: the best candidates and the per-user counts reuse it.
+    best = positive.withColumn("rank", F.row_number().over(w)).withColumn(
+        "n_pos", F.count(F.lit(1)).over(Window.partitionBy("u"))
+    ).where(F.col("rank") <= top_n).checkpoint()
 
-    # Zero-score padding: a user needs at most top_n fillers, and they are
-    # among the first (top_n + excluded) items in id order.
+    # Zero-score padding for users with fewer than top_n positive candidates:
+    # the fillers are among the first (top_n + liked + positive) items in id order.
     items = current.select(F.col(item).alias("j")).distinct()
     ranked_items = global_row_number(items, [("j", False)], "item_rank")
-    per_user = liked.groupBy("u").agg(F.count(F.lit(1)).alias("n_liked")).join(
-        positive.groupBy("u").agg(F.count(F.lit(1)).alias("n_pos")), "u", "left"
+    counts = per_user.select("u", F.size("likes").alias("n_liked")).join(
+        best.where(F.col("rank") == 1).select("u", "n_pos"), "u", "left"
     ).select("u", "n_liked", F.coalesce("n_pos", F.lit(0)).alias("n_pos"))
-    needy = per_user.where(F.col("n_pos") < top_n).select(
+    needy = counts.where(F.col("n_pos") < top_n).select(
         "u", F.explode(F.sequence(F.lit(1), F.lit(top_n) + F.col("n_liked") + F.col("n_pos"))).alias("item_rank")
     )
+    liked_j = liked.select("u", F.col("i").alias("j"))
     fillers = (
         needy.join(ranked_items, "item_rank")
         .join(liked_j, ["u", "j"], "left_anti")
-        .join(positive.select("u", "j"), ["u", "j"], "left_anti")
+        .join(best.select("u", "j"), ["u", "j"], "left_anti")
         .select("u", "j", F.lit(0.0).alias("score"))
     )
-    cands = positive.unionByName(fillers)
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("j").asc())
+    cands = best.select("u", "j", "score").unionByName(fillers)
     top = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
     return top.select(F.col("u").alias(user), F.col("rank").cast("int").alias("rank"), F.col("j").alias(item), "score")

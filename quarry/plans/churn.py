@@ -67,21 +67,25 @@ def split(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+_LOADED: dict[str, tuple[dict, LogisticRegressionModel]] = {}
+
+
 def trained(spark: SparkSession, base: str) -> tuple[dict, LogisticRegressionModel]:
     """Fitted state and model, loaded from the shared folder or fitted and saved there."""
     root = _root(spark, base)
+    if root in _LOADED:
+        return _LOADED[root]
     state = load_json(spark, f"{root}/state")
     if state is not None:
-        try:
-            return state, LogisticRegressionModel.load(f"{root}/model")
-        except Exception:
-            state = None
+        _LOADED[root] = (state, LogisticRegressionModel.load(f"{root}/model"))
+        return _LOADED[root]
     subs = subscribers(spark, base)
     train = subs.join(split(spark, base).where(~F.col("in_test")).select("customer_id"), "customer_id")
     state = fit_state(train)
     model = fit_penalized_logistic(assemble(train, ["churn"], feature_columns(state)), "churn")
     model.write().overwrite().save(f"{root}/model")
     save_json(spark, f"{root}/state", state)
+    _LOADED[root] = (state, model)
     return state, model
 
 
@@ -91,9 +95,14 @@ def score(df: DataFrame, state: dict, model: LogisticRegressionModel, keep: list
 
 
 def test_predictions(spark: SparkSession, base: str) -> DataFrame:
-    state, model = trained(spark, base)
-    test = subscribers(spark, base).join(split(spark, base).where(F.col("in_test")).select("customer_id"), "customer_id")
-    return score(test, state, model, ["customer_id", "churn"])
+    """Predictions for the test rows, written once per fitted model."""
+
+    def build() -> DataFrame:
+        state, model = trained(spark, base)
+        test = subscribers(spark, base).join(split(spark, base).where(F.col("in_test")).select("customer_id"), "customer_id")
+        return score(test, state, model, ["customer_id", "churn"])
+
+    return materialize(spark, "churn_test_predictions", input_signature(table_path(base, "subscribers")), build)
 
 
 def model_training(spark: SparkSession, base: str) -> DataFrame:

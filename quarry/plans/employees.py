@@ -68,21 +68,25 @@ def split(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+_LOADED: dict[str, tuple[dict, RandomForestClassificationModel]] = {}
+
+
 def trained(spark: SparkSession, base: str) -> tuple[dict, RandomForestClassificationModel]:
     """Fitted state and forest, loaded from the shared folder or fitted and saved there."""
     root = state_path(spark, "models", "employee_churn", _sig(base))
+    if root in _LOADED:
+        return _LOADED[root]
     state = load_json(spark, f"{root}/state")
     if state is not None:
-        try:
-            return state, RandomForestClassificationModel.load(f"{root}/model")
-        except Exception:
-            state = None
+        _LOADED[root] = (state, RandomForestClassificationModel.load(f"{root}/model"))
+        return _LOADED[root]
     train = employees(spark, base).join(split(spark, base).where(~F.col("in_test")).select("employee_id"), "employee_id")
     state = fit_state(train)
     feats = assemble(train.withColumn("__w", weight_column(state)), ["churn", "__w"], feature_columns(state))
     model = fit_forest(feats, "churn", "__w", seed=SEED)
     model.write().overwrite().save(f"{root}/model")
     save_json(spark, f"{root}/state", state)
+    _LOADED[root] = (state, model)
     return state, model
 
 
@@ -91,9 +95,14 @@ def score(df: DataFrame, state: dict, model: RandomForestClassificationModel, ke
 
 
 def test_predictions(spark: SparkSession, base: str) -> DataFrame:
-    state, model = trained(spark, base)
-    test = employees(spark, base).join(split(spark, base).where(F.col("in_test")).select("employee_id"), "employee_id")
-    return score(test, state, model, ["employee_id", "churn"])
+    """Predictions for the test rows, written once per fitted forest."""
+
+    def build() -> DataFrame:
+        state, model = trained(spark, base)
+        test = employees(spark, base).join(split(spark, base).where(F.col("in_test")).select("employee_id"), "employee_id")
+        return score(test, state, model, ["employee_id", "churn"])
+
+    return materialize(spark, "employee_test_predictions", _sig(base), build)
 
 
 def churn_training(spark: SparkSession, base: str) -> DataFrame:

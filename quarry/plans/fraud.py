@@ -18,7 +18,7 @@ from quarry.operators import isolation_forest as iforest
 from quarry.operators import metrics, profile
 from quarry.operators.quantiles import exact_quantile
 from quarry.operators.ranking import shuffle_rows
-from quarry.session import input_signature, load_json, materialize, save_json, state_path
+from quarry.session import input_signature, load_json, materialize, read_if_written, save_json, state_path
 from quarry.sources.tables import read_table, table_path
 
 # Canonical location types.
@@ -147,13 +147,25 @@ def fitted_forest(spark: SparkSession, base: str) -> tuple[dict, iforest.Isolati
     inputs = forest_inputs(c, state)
     names = [f"f{i}" for i in range(len(NUMERIC_FEATURES) + len(state["vocabulary"]))]
     model = iforest.fit(inputs, "txn_id", names, seed=SEED)
-    raw = iforest.raw_scores(inputs, model, ["txn_id"])
+    # Every clean row is scored once into a written table; the offset search
+    # and the scoring jobs read it instead of walking the trees again.
+    raw = materialize(spark, "isolation_forest_raw", _sig(base), lambda: iforest.raw_scores(inputs, model, ["txn_id", "is_fraud"]))
     model.offset = exact_quantile(raw, "raw_score", state["contamination"])
     state["forest"] = model.to_dict()
     save_json(spark, f"{root}/state", state)
     return state, model
 
 
+def scored_clean(spark: SparkSession, base: str) -> DataFrame:
+    """anomaly_score and is_anomaly of every clean row, from the written raw scores."""
+    state, model = fitted_forest(spark, base)
+    raw = read_if_written(spark, state_path(spark, "tables", "isolation_forest_raw", _sig(base)))
+    if raw is None:
+        return score_rows(clean(spark, base), state, model, ["txn_id", "is_fraud"])
+    score = F.col("raw_score") - F.lit(model.offset).cast("double")
+    return raw.select("txn_id", "is_fraud", score.alias("anomaly_score"), (score < 0).cast("int").alias("is_anomaly"))
+
+
 def score_rows(df: DataFrame, state: dict, model: iforest.IsolationForestModel, keep: list[str]) -> DataFrame:
     """anomaly_score = raw - offset and is_anomaly = score < 0 for clean rows."""
     raw = iforest.raw_scores(forest_inputs(df, state), model, keep)
@@ -163,14 +175,12 @@ def score_rows(df: DataFrame, state: dict, model: iforest.IsolationForestModel,
 
 def isolation_forest(spark: SparkSession, base: str) -> DataFrame:
     """Anomaly score and outlier flag for every clean transaction."""
-    state, model = fitted_forest(spark, base)
-    return score_rows(clean(spark, base), state, model, ["txn_id"])
+    return scored_clean(spark, base).select("txn_id", "anomaly_score", "is_anomaly")
 
 
 def detection_report(spark: SparkSession, base: str) -> DataFrame:
     """Forest flags against fraud labels over all clean rows: per-class report with confusion counts."""
-    state, model = fitted_forest(spark, base)
-    scored = score_rows(clean(spark, base), state, model, ["txn_id", "is_fraud"])
+    scored = scored_clean(spark, base)
     return metrics.classification_report(metrics.confusion_counts(scored, "is_fraud", "is_anomaly"), REPORT_NAMES, with_counts=True)
 
 

@@ -74,7 +74,7 @@ items AS (SELECT DISTINCT movie_id FROM lr),
 cand AS (
   SELECT u.user_id, it.movie_id FROM (SELECT DISTINCT user_id FROM liked) u CROSS JOIN items it
   WHERE NOT EXISTS (SELECT 1 FROM liked l WHERE l.user_id = u.user_id AND l.movie_id = it.movie_id)),
-pos AS (SELECT l.user_id, s.j AS movie_id, sum(s.similarity::DECIMAL(38,18))::DOUBLE AS score FROM liked l JOIN sym s ON s.i = l.movie_id GROUP BY 1, 2),
+pos AS (SELECT l.user_id, s.j AS movie_id, sum(round(s.similarity * 1e12)::BIGINT) / 1e12 AS score FROM liked l JOIN sym s ON s.i = l.movie_id GROUP BY 1, 2),
 sc AS (SELECT c.user_id, c.movie_id, coalesce(p.score, 0.0) AS score FROM cand c LEFT JOIN pos p USING (user_id, movie_id))
 SELECT sc.user_id, row_number() OVER (PARTITION BY sc.user_id ORDER BY score DESC, sc.movie_id)::INT AS rank,
        sc.movie_id, m.title, score
