@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import running_totals
+from quarry.session import checkpointed
 
 
 def _div0(a: Column, b: Column) -> Column:
@@ -100,8 +101,8 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
         df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
         .groupBy(F.col(score).cast("double").alias("threshold"))
         .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-        .checkpoint()
     )
+    per_score = checkpointed(per_score)
     cum = running_totals(per_score, [("threshold", True)], {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")})
     totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     P, N = (totals["P"] or 0), (totals["N"] or 0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.parsing import nan_to_null
+from quarry.operators.joins import join_stats
 
 _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
@@ -196,7 +197,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int, by: list[str] | None =
     ranges = values.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     binned = (
-        values.join(ranges, keys)
+        join_stats(values, ranges, keys)
         .select(
             *keys,
             F.when(F.col("hi") == F.col("lo"), F.lit(1))
@@ -233,7 +234,7 @@ def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    whisk = values.join(quart, by).groupBy(*by).agg(
+    whisk = join_stats(values, quart, by).groupBy(*by).agg(
         F.min(F.when(F.col("__v") >= lo, F.col("__v"))).alias("lower_whisker"),
         F.max(F.when(F.col("__v") <= hi, F.col("__v"))).alias("upper_whisker"),
         F.count_if((F.col("__v") < lo) | (F.col("__v") > hi)).alias("n_outliers"),
@@ -247,7 +248,7 @@ def box_stats_values(values: DataFrame, keys: list[str], stats: DataFrame) -> Da
     """Whiskers and outlier counts for precomputed quartiles ``stats`` joined on ``keys``."""
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    return values.join(stats, keys).groupBy(*keys).agg(
+    return join_stats(values, stats, keys).groupBy(*keys).agg(
         F.min(F.when(F.col("value") >= lo, F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= hi, F.col("value"))).alias("upper_whisker"),
         F.count_if((F.col("value") < lo) | (F.col("value") > hi)).alias("n_outliers"),

@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import join_stats
+
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1 << 16
 
@@ -48,8 +50,8 @@ def running_totals(
     if desc:
         bucket = F.lit(n_buckets - 1) - bucket
     if by:
-        # One row per group (class labels): a small, bounded side.
-        with_bucket = df.join(F.broadcast(stats.drop("__rows")), by, "inner")
+        # One row per group (class labels), broadcast behind a size check.
+        with_bucket = join_stats(df, stats.drop("__rows"), by)
     else:
         lo_hi = stats.first()
         with_bucket = df.select("*", F.lit(lo_hi["__lo"]).cast("double").alias("__lo"), F.lit(lo_hi["__hi"]).cast("double").alias("__hi"))
@@ -63,7 +65,7 @@ def running_totals(
     )
     ordering = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
     w = Window.partitionBy(*by, "__bucket").orderBy(*ordering).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = with_vals.join(offsets, by + ["__bucket"], "inner")
+    joined = join_stats(with_vals, offsets, by + ["__bucket"])
     out = joined.select(
         *[c for c in df.columns], *[(F.sum(f"__s_{k}").over(w) + F.col(f"__o_{k}")).alias(k) for k in names]
     )

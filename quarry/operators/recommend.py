@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_row_number
+from quarry.session import checkpointed
 
 # Resolution of summed similarity scores.
 SCORE_UNITS = 1e12
@@ -122,9 +123,11 @@ def recommend(
     positive = pairs.groupBy("u", "j").agg((F.sum(units) / F.lit(SCORE_UNITS)).alias("score"))
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("j").asc())
     # Written once to the checkpoint folder: the best candidates and the per-user counts reuse it.
-    best = positive.withColumn("rank", F.row_number().over(w)).withColumn(
-        "n_pos", F.count(F.lit(1)).over(Window.partitionBy("u"))
-    ).where(F.col("rank") <= top_n).checkpoint()
+    best = checkpointed(
+        positive.withColumn("rank", F.row_number().over(w))
+        .withColumn("n_pos", F.count(F.lit(1)).over(Window.partitionBy("u")))
+        .where(F.col("rank") <= top_n)
+    )
 
     # Zero-score padding for users with fewer than top_n positive candidates:
     # the fillers are among the first (top_n + liked + positive) items in id order.

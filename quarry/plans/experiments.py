@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import canonical_choice, nan_to_null
 from quarry.operators import profile
 from quarry.operators.hypothesis import welch_t_test
+from quarry.operators.joins import join_stats
 from quarry.sources.tables import read_table
 
 ARMS = ["Control", "Treatment"]
@@ -74,7 +75,7 @@ def value_density(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
     arms = obs.groupBy("experiment", "arm").agg(F.count(F.lit(1)).alias("arm_n"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     counts = (
-        obs.join(ranges, "experiment")
+        join_stats(obs, ranges, ["experiment"])
         .select("experiment", "arm", F.least(F.floor((F.col("value") - F.col("lo")) / width) + 1, F.lit(bins)).cast("int").alias("bin"))
         .groupBy("experiment", "arm", "bin")
         .agg(F.count(F.lit(1)).alias("n"))

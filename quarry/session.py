@@ -118,3 +118,13 @@ def path_signature(*paths: str) -> str:
     for p in paths:
         h.update(p.encode())
     return h.hexdigest()[:16]
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder (created when unset) and read back.
+
+    Cuts lineage: later stages, and recomputation after an executor loss,
+    start from the written files.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
