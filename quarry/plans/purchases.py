@@ -98,29 +98,36 @@ def _lit(v) -> Column:
     return F.lit(v).cast("double")
 
 
-def _fill_and_floor(p: DataFrame) -> tuple[DataFrame, dict]:
+def _imputed(p: DataFrame) -> DataFrame:
+    """Gaps filled: median age, mean amount, modal items and rating, filler email."""
     s = p.agg(
         F.median("age").alias("age_median"),
         F.avg("purchase_amount").alias("amount_mean"),
         F.mode("items_purchased", True).alias("items_mode"),
         F.mode("rating", True).alias("rating_mode"),
     ).first().asDict()
-    amount = F.coalesce(F.col("purchase_amount"), _lit(s["amount_mean"]))
-    items = F.coalesce(F.col("items_purchased"), _lit(s["items_mode"]))
-    filled = p.select(
+    return p.select(
         "transaction_id",
         "customer_id",
         F.coalesce(F.col("age"), _lit(s["age_median"])).alias("age"),
         "gender",
         "product_category",
-        F.when(amount < 0, F.lit(0.0)).otherwise(amount).alias("purchase_amount"),
+        F.coalesce(F.col("purchase_amount"), _lit(s["amount_mean"])).alias("purchase_amount"),
         "purchase_date",
         F.coalesce(F.col("rating"), _lit(s["rating_mode"])).alias("rating"),
         F.coalesce(F.col("email"), F.lit(MISSING_EMAIL)).alias("email"),
         "city",
-        F.when(items < 1, F.lit(1.0)).otherwise(items).alias("items_purchased"),
+        F.coalesce(F.col("items_purchased"), _lit(s["items_mode"])).alias("items_purchased"),
     )
-    return filled, s
+
+
+def _floored(imputed: DataFrame) -> DataFrame:
+    """Amount floored at 0 and items at 1."""
+    amount, items = F.col("purchase_amount"), F.col("items_purchased")
+    return imputed.withColumns({
+        "purchase_amount": F.when(amount < 0, F.lit(0.0)).otherwise(amount),
+        "items_purchased": F.when(items < 1, F.lit(1.0)).otherwise(items),
+    })
 
 
 def amount_fences(filled: DataFrame) -> dict:
@@ -135,7 +142,7 @@ def amount_fences(filled: DataFrame) -> dict:
 
 def _clean(spark: SparkSession, base: str) -> DataFrame:
     p = parsed_purchases(spark, base)
-    filled, _ = _fill_and_floor(p)
+    filled = _floored(_imputed(p))
     over = filled.agg(F.median("age")).first()[0]
     age_hi = F.when(F.col("age") > 100, _lit(over)).otherwise(F.col("age"))
     under = filled.select(age_hi.alias("age")).agg(F.median("age")).first()[0]
@@ -205,7 +212,7 @@ def email_validation(spark: SparkSession, base: str) -> DataFrame:
 
 def amount_iqr_bounds(spark: SparkSession, base: str) -> DataFrame:
     """The interquartile fences that cap amounts, with how many purchases lie outside each."""
-    filled, _ = _fill_and_floor(parsed_purchases(spark, base))
+    filled = _floored(_imputed(parsed_purchases(spark, base)))
     f = amount_fences(filled)
     lo, hi = _lit(f["lower_bound"]), _lit(f["upper_bound"])
     return filled.agg(
@@ -299,3 +306,22 @@ def cleaned_missing_check(spark: SparkSession, base: str) -> DataFrame:
 def cleaned_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation between the numeric columns after cleaning."""
     return profile.corr_matrix(cleaned_purchases(spark, base), CORRELATION_COLUMNS)
+
+
+STAGE_COLUMNS = ["age", "purchase_amount", "rating", "items_purchased"]
+
+
+def stage_histograms(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
+    """Twenty-bin histograms of the numeric columns at each cleaning stage.
+
+    Stages: parsed (typed, gaps kept), imputed, floored and cleaned, so the
+    effect of every step on the distributions can be compared.
+    """
+    p = parsed_purchases(spark, base)
+    imputed = _imputed(p)
+    stages = [("parsed", p), ("imputed", imputed), ("floored", _floored(imputed)), ("cleaned", cleaned_purchases(spark, base))]
+    values = None
+    for name, df in stages:
+        part = df.select(F.lit(name).alias("stage"), *STAGE_COLUMNS)
+        values = part if values is None else values.unionByName(part)
+    return profile.histogram(values, STAGE_COLUMNS, bins, by=["stage"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import sentiment
 from quarry.operators.ranking import seeded_sample
@@ -31,3 +32,30 @@ def sentiment_distribution(spark: SparkSession, base: str) -> DataFrame:
 def review_sample(spark: SparkSession, base: str, n: int = 5, seed: int = 1) -> DataFrame:
     """A seeded sample of n distinct reviews, text unchanged."""
     return seeded_sample(distinct_reviews(spark, base).select("review_id", "review_text"), "review_id", n, seed)
+
+
+def review_sample_scored(spark: SparkSession, base: str, n: int = 5, seed: int = 1) -> DataFrame:
+    """The seeded sample with its text before and after cleaning, its score and label.
+
+    Only the sampled rows are cleaned and scored.
+    """
+    sample = review_sample(spark, base, n, seed)
+    scored = sentiment.score_reviews(sample, "review_id", "review_text", lexicon(spark, base), ["review_id", "review_text"])
+    return scored.select("review_id", "review_text", "cleaned_text", "compound", "label")
+
+
+def product_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Per product: reviews, mean compound score and the share of each label.
+
+    One aggregation with partial aggregation before the shuffle, so a
+    product that draws a large share of all reviews costs no more than others.
+    """
+    scored = review_sentiment(spark, base)
+    n = F.count(F.lit(1))
+    return scored.groupBy("product_id").agg(
+        n.alias("n_reviews"),
+        F.avg("compound").alias("mean_compound"),
+        (F.count_if(F.col("label") == "Positive") / n).alias("positive_share"),
+        (F.count_if(F.col("label") == "Negative") / n).alias("negative_share"),
+        (F.count_if(F.col("label") == "Neutral") / n).alias("neutral_share"),
+    )
