@@ -143,24 +143,28 @@ def from_epoch_micros(c: Column) -> Column:
 
 
 def describe_datetime(df: DataFrame, col: str) -> DataFrame:
-    """count, mean, min, quartiles and max of a timestamp column, computed on epoch microseconds."""
-    m = to_epoch_micros(col)
-    stats = df.agg(
-        F.count(m).alias("count"),
-        F.avg(m.cast("decimal(38,0)")).alias("mean"),
-        F.min(m).alias("min"),
-        F.percentile(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.max(m).alias("max"),
-    )
+    """count, mean, min, quartiles and max of a timestamp column, computed on epoch microseconds.
 
+    Timestamps are nearly all distinct, so the quartiles come from the
+    distributed order-statistic search rather than an exact percentile
+    buffer; min, max and the exact mean come from one aggregation.
+    """
+    from quarry.operators.quantiles import exact_quantiles
+
+    micros = df.select(to_epoch_micros(col).alias("__m"))
+    q = exact_quantiles(micros, "__m", [0.25, 0.5, 0.75])
+    stats = micros.agg(
+        F.count("__m").alias("count"),
+        F.avg(F.col("__m").cast("decimal(38,0)")).alias("mean"),
+        F.min("__m").alias("min"),
+        F.max("__m").alias("max"),
+    )
     back = from_epoch_micros
     return stats.select(
         "count",
         back(F.col("mean")).alias("mean"),
         back(F.col("min")).alias("min"),
-        back(F.col("q")[0]).alias("q25"),
-        back(F.col("q")[1]).alias("q50"),
-        back(F.col("q")[2]).alias("q75"),
+        *[back(F.lit(v).cast("double")).alias(name) for v, name in zip(q, ["q25", "q50", "q75"])],
         back(F.col("max")).alias("max"),
     )
 

@@ -2,71 +2,117 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which is fine for small domains (money in cents, ages)
-but not for a continuous score over billions of rows.  Here an
-approximate quantile sketch (bounded memory) brackets the wanted order
-statistics, one counting pass finds the rank of the bracket, and the
-bracket is narrowed until few enough values remain to sort on the driver.
-Each round shrinks the candidate set by about the sketch accuracy, so a
-handful of scans suffices at any scale.
+but not for a continuous column (timestamps, scores) over billions of rows.
+Here an approximate quantile sketch (bounded memory) brackets each wanted
+order statistic, a counting pass finds each bracket's rank, and brackets
+are narrowed until they hold few enough values to sort on the driver.
+All wanted ranks advance together, so each round is one sketch pass and
+one counting pass, and each round shrinks a bracket by about the sketch
+accuracy: a handful of scans suffices at any scale.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_COLLECT = 200_000
 ACCURACY = 100_000
+MAX_ROUNDS = 12
+
+
+def _in(x: Column, lo, hi) -> Column:
+    return F.lit(True) if lo is None else (x >= F.lit(lo)) & (x <= F.lit(hi))
 
 
 def order_statistics(df: DataFrame, col: str, ranks: list[int], max_collect: int = MAX_COLLECT) -> list[float]:
-    """Values at 0-based ``ranks`` in the ascending order of non-null ``col``."""
-    x = F.col(col).cast("double")
-    data = df.select(x.alias("__x")).where(F.col("__x").isNotNull() & ~F.isnan("__x"))
-    lo_rank, hi_rank = min(ranks), max(ranks)
-    lo_v, hi_v = None, None
-    below = 0
-    for _ in range(12):
-        window = data
-        if lo_v is not None:
-            window = data.where((F.col("__x") >= F.lit(lo_v)) & (F.col("__x") <= F.lit(hi_v)))
-        n = window.count()
-        if n <= max_collect:
-            values = sorted(r[0] for r in window.collect())
-            return [values[r - below] for r in ranks]
-        slack = 2.0 * n / ACCURACY + 2
-        p_lo = max(0.0, (lo_rank - below - slack) / n)
-        p_hi = min(1.0, (hi_rank - below + 1 + slack) / n)
-        q = window.agg(F.percentile_approx("__x", [p_lo, p_hi], ACCURACY)).first()[0]
-        new_lo, new_hi = q[0], q[1]
-        if p_lo == 0.0:
-            new_lo = window.agg(F.min("__x")).first()[0]
-        if p_hi == 1.0:
-            new_hi = window.agg(F.max("__x")).first()[0]
-        counts = window.agg(
-            F.count_if(F.col("__x") < F.lit(new_lo)).alias("b"),
-            F.count_if((F.col("__x") >= F.lit(new_lo)) & (F.col("__x") <= F.lit(new_hi))).alias("m"),
+    """Values at 0-based ``ranks`` in the ascending order of the non-null, non-NaN ``col``."""
+    data = df.select(F.col(col).cast("double").alias("__x")).where(F.col("__x").isNotNull() & ~F.isnan("__x"))
+    x = F.col("__x")
+    want = sorted(set(ranks))
+    # Per rank: current bracket [lo, hi] (None = everything) and the count of values below it.
+    window = {r: (None, None, 0) for r in want}
+    done: dict[int, float] = {}
+    for _ in range(MAX_ROUNDS):
+        active = [r for r in want if r not in done]
+        if not active:
+            break
+        sizes = data.agg(*[F.count_if(_in(x, *window[r][:2])).alias(f"s{i}") for i, r in enumerate(active)]).first()
+        sizes = {r: sizes[i] for i, r in enumerate(active)}
+        budget = max(1, max_collect // len(active))
+        small = [r for r in active if sizes[r] <= budget]
+        if small:
+            cond = F.lit(False)
+            for r in small:
+                cond = cond | _in(x, *window[r][:2])
+            values = sorted(v[0] for v in data.where(cond).collect())
+            for r in small:
+                lo, hi, below = window[r]
+                inside = values if lo is None else [v for v in values if lo <= v <= hi]
+                done[r] = inside[r - below]
+        big = [r for r in active if r not in small]
+        if not big:
+            break
+        aggs = []
+        for i, r in enumerate(big):
+            lo, hi, below = window[r]
+            n = sizes[r]
+            slack = 2.0 * n / ACCURACY + 2
+            p_lo = min(1.0, max(0.0, (r - below - slack) / n))
+            p_hi = min(1.0, max(0.0, (r - below + 1 + slack) / n))
+            member = F.when(_in(x, lo, hi), x)
+            aggs.append(F.percentile_approx(member, [p_lo, p_hi], ACCURACY).alias(f"q{i}"))
+            aggs += [F.min(member).alias(f"mn{i}"), F.max(member).alias(f"mx{i}")]
+        sk = data.agg(*aggs).first()
+        brackets = {}
+        for i, r in enumerate(big):
+            q_lo, q_hi = sk[f"q{i}"]
+            lo_r, hi_r, below = window[r]
+            n = sizes[r]
+            new_lo = sk[f"mn{i}"] if (r - below - 2.0 * n / ACCURACY - 2) <= 0 else q_lo
+            new_hi = sk[f"mx{i}"] if (r - below + 3.0 + 2.0 * n / ACCURACY) >= n else q_hi
+            brackets[r] = (new_lo, new_hi)
+        counts = data.agg(
+            *[F.count_if(_in(x, *window[r][:2]) & (x < F.lit(brackets[r][0]))).alias(f"b{i}") for i, r in enumerate(big)],
+            *[F.count_if(_in(x, *brackets[r])).alias(f"m{i}") for i, r in enumerate(big)],
         ).first()
-        new_below = below + counts["b"]
-        if new_below <= lo_rank and new_below + counts["m"] > hi_rank and counts["m"] < n:
-            lo_v, hi_v, below = new_lo, new_hi, new_below
-        else:
-            # The sketch missed (heavy ties or a wide bracket): keep the current window and collect it.
-            values = sorted(r[0] for r in window.collect())
-            return [values[r - below] for r in ranks]
-    values = sorted(r[0] for r in data.where((F.col("__x") >= F.lit(lo_v)) & (F.col("__x") <= F.lit(hi_v))).collect())
-    return [values[r - below] for r in ranks]
+        for i, r in enumerate(big):
+            lo, hi, below = window[r]
+            new_below = below + counts[f"b{i}"]
+            m = counts[f"m{i}"]
+            new_lo, new_hi = brackets[r]
+            if not (new_below <= r < new_below + m):
+                continue  # the sketch missed; keep the bracket and retry (a new round re-sketches it)
+            if new_lo == new_hi:
+                done[r] = new_lo  # every value in the bracket is the same: heavy ties resolve at once
+            else:
+                window[r] = (new_lo, new_hi, new_below)
+    for r in want:
+        if r not in done:
+            lo, hi, below = window[r]
+            values = sorted(v[0] for v in data.where(_in(x, lo, hi)).collect())
+            done[r] = values[r - below]
+    return [done[r] for r in ranks]
 
 
-def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
-    """The p-quantile with linear interpolation between order statistics."""
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """p-quantiles with linear interpolation between order statistics, all found together."""
     n = df.where(F.col(col).isNotNull() & ~F.isnan(F.col(col).cast("double"))).count()
     if n == 0:
-        return None
-    pos = p * (n - 1)
-    k = int(math.floor(pos))
-    frac = pos - k
-    lo, hi = order_statistics(df, col, [k, min(k + 1, n - 1)])
-    return lo + (hi - lo) * frac
+        return [None for _ in probs]
+    plan = []
+    ranks = []
+    for p in probs:
+        pos = p * (n - 1)
+        k = int(math.floor(pos))
+        plan.append((k, min(k + 1, n - 1), pos - k))
+        ranks += [k, min(k + 1, n - 1)]
+    stats = dict(zip(ranks, order_statistics(df, col, ranks)))
+    return [stats[a] + (stats[b] - stats[a]) * f for a, b, f in plan]
+
+
+def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
+    """The p-quantile with linear interpolation between order statistics."""
+    return exact_quantiles(df, col, [p])[0]

@@ -86,3 +86,14 @@ def test_seeded_sample(spark):
     b = sorted(r["k"] for r in seeded_sample(df.repartition(9), "k", 5, 1).collect())
     assert a == b and len(a) == 5
     assert seeded_sample(df.limit(3), "k", 5, 1).count() == 3
+
+
+def test_many_quantiles_with_ties_in_one_search(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([rng.integers(0, 50, size=30000).astype(float), rng.normal(size=5000)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    monkeypatch.setattr(quantiles, "MAX_COLLECT", 300)
+    monkeypatch.setattr(quantiles.order_statistics, "__defaults__", (300,))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = quantiles.exact_quantiles(df, "x", probs)
+    assert got == pytest.approx([np.percentile(vals, p * 100) for p in probs], abs=1e-12)
