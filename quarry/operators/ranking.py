@@ -1,7 +1,8 @@
 """Global ranks and running sums without a single-partition window.
 
 A window ordered over a whole table (or over a binary label) runs in one
-or two tasks.  Instead the ordering key is cut into equal-width buckets;
+or two tasks.  Instead the ordering key is cut into buckets (at sketch
+quantiles, or equal-width for uniform hashes within groups);
 per-bucket totals (a small table) give each bucket its offset, and the
 running sum is finished by a window partitioned by bucket.  Buckets are
 sized from the row count so that each holds about ``rows_per_bucket`` rows.
@@ -12,13 +13,14 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import join_stats
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1 << 16
+MAX_BUCKETS = 1 << 16  # bucket totals stay a small table
 
 
 def seeded_hash(seed: int, *keys: str) -> Column:
@@ -45,17 +47,17 @@ def running_totals(
     stats = df.groupBy(*by).agg(F.min(x).alias("__lo"), F.max(x).alias("__hi"), F.count(F.lit(1)).alias("__rows"))
     total_rows = stats.agg(F.sum("__rows")).first()[0] or 0
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(total_rows / max(1, rows_per_bucket))))
-    frac = F.when(F.col("__hi") > F.col("__lo"), (x - F.col("__lo")) / (F.col("__hi") - F.col("__lo"))).otherwise(F.lit(0.0))
-    bucket = F.least(F.floor(frac * F.lit(n_buckets)), F.lit(n_buckets - 1)).cast("int")
-    if desc:
-        bucket = F.lit(n_buckets - 1) - bucket
     if by:
+        # Grouped orderings here run over seeded hashes, which are uniform:
+        # equal-width buckets between each group's min and max are balanced.
+        frac = F.when(F.col("__hi") > F.col("__lo"), (x - F.col("__lo")) / (F.col("__hi") - F.col("__lo"))).otherwise(F.lit(0.0))
+        bucket = F.least(F.floor(frac * F.lit(n_buckets)), F.lit(n_buckets - 1)).cast("int")
         # One row per group (class labels), broadcast behind a size check.
-        with_bucket = join_stats(df, stats.drop("__rows"), by)
+        with_bucket = join_stats(df, stats.drop("__rows"), by).withColumn("__bucket", bucket).drop("__lo", "__hi")
     else:
-        lo_hi = stats.first()
-        with_bucket = df.select("*", F.lit(lo_hi["__lo"]).cast("double").alias("__lo"), F.lit(lo_hi["__hi"]).cast("double").alias("__hi"))
-    with_bucket = with_bucket.withColumn("__bucket", bucket).drop("__lo", "__hi")
+        with_bucket = _quantile_buckets(df, x, n_buckets)
+    if desc:
+        with_bucket = with_bucket.withColumn("__bucket", F.lit(n_buckets - 1) - F.col("__bucket"))
     names = list(sums)
     with_vals = with_bucket.select("*", *[sums[k].alias(f"__s_{k}") for k in names])
     bucket_tot = with_vals.groupBy(*by, "__bucket").agg(*[F.sum(f"__s_{k}").alias(f"__t_{k}") for k in names])
@@ -72,6 +74,23 @@ def running_totals(
     return out
 
 
+def _quantile_buckets(df: DataFrame, x, n_buckets: int) -> DataFrame:
+    """``__bucket`` in 0..n_buckets-1, cut at sketch quantiles so buckets hold similar row counts.
+
+    Any value distribution (scores crowded into a narrow range included)
+    gives balanced buckets; equal values always share a bucket, and the
+    bucket never decreases with the value.
+    """
+    if n_buckets == 1:
+        return df.withColumn("__bucket", F.lit(0))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = df.agg(F.percentile_approx(x, probs, max(10_000, 4 * n_buckets)).alias("q")).first()["q"] or []
+    splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
+    staged = df.withColumn("__x", x)
+    out = Bucketizer(splits=splits, inputCol="__x", outputCol="__b", handleInvalid="keep").transform(staged)
+    return out.withColumn("__bucket", F.col("__b").cast("int")).drop("__x", "__b")
+
+
 def global_row_number(df: DataFrame, order: list[tuple[str, bool]], name: str = "row_number", by: list[str] | None = None) -> DataFrame:
     """1-based row number in ``order`` (within ``by`` groups), computed in parallel buckets."""
     return running_totals(df, order, {name: F.lit(1).cast("bigint")}, by=by)
