@@ -254,3 +254,38 @@ SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, mi
        quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
 FROM l GROUP BY 1
 """
+
+_WS = r"[\s\x{0B}\p{Z}\x{1c}-\x{1f}\x{85}]"
+
+
+def _canon_sql(col: str) -> str:
+    cases = " ".join(f"WHEN '{k.lower()}' THEN '{k}'" for k in KNOWN[col])
+    return f"CASE lower(regexp_replace({col}, '^{_WS}+|{_WS}+$', '', 'g')) {cases} END AS {col}"
+
+
+SUBSCRIBER_DUMMIES_SQL = f"""
+WITH s AS (SELECT customer_id, gender, {_canon_sql('contract')}, {_canon_sql('online_security')}, {_canon_sql('tech_support')} FROM subscribers),
+v AS (
+  SELECT DISTINCT col, val FROM (
+    SELECT 'contract' AS col, contract AS val FROM s UNION ALL SELECT 'online_security', online_security FROM s
+    UNION ALL SELECT 'tech_support', tech_support FROM s) WHERE val IS NOT NULL),
+kept AS (SELECT col, val FROM v QUALIFY row_number() OVER (PARTITION BY col ORDER BY encode(val)) > 1)
+SELECT s.customer_id, k.col || '_' || k.val AS feature,
+       coalesce((CASE k.col WHEN 'contract' THEN s.contract WHEN 'online_security' THEN s.online_security
+                 ELSE s.tech_support END = k.val)::INT, 0) AS value
+FROM s CROSS JOIN kept k
+UNION ALL
+SELECT customer_id, 'gender_code', CASE gender WHEN 'Male' THEN 1 WHEN 'Female' THEN 0 END FROM s
+"""
+
+SCALING_PARAMS_SQL = """
+WITH l AS (
+  SELECT unnest(['monthly_charges', 'total_charges', 'tenure']) AS c,
+         unnest([monthly_charges, total_charges, tenure]) AS v0 FROM subscribers),
+l2 AS (SELECT c, CASE WHEN isnan(v0) THEN NULL ELSE v0 END AS v FROM l),
+m AS (SELECT c, quantile_cont(v, 0.5) AS median FROM l2 GROUP BY 1),
+f AS (SELECT l2.c, coalesce(v, median) AS v, median FROM l2 JOIN m USING (c))
+SELECT c AS column_name, median, avg(v) AS mean, stddev_pop(v) AS std,
+       CASE WHEN stddev_pop(v) IS NULL OR stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale
+FROM f GROUP BY c, median
+"""

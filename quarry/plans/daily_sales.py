@@ -98,3 +98,31 @@ agg AS (SELECT store_id, (isodow(day) - 1)::INT AS weekday, avg(sales) AS mean_s
 SELECT s.store_id, d.weekday, d.day_name, a.mean_sales, coalesce(a.n_days, 0) AS n_days
 FROM stores s CROSS JOIN days d LEFT JOIN agg a ON a.store_id = s.store_id AND a.weekday = d.weekday
 """
+
+DECOMPOSITION_SQL = f"""
+WITH {REGULARIZED_CTE},
+f AS (
+  SELECT store_id, day, sales,
+    last_value(sales IGNORE NULLS) OVER wb AS pv, last_value(CASE WHEN sales IS NOT NULL THEN day END IGNORE NULLS) OVER wb AS pd,
+    first_value(sales IGNORE NULLS) OVER wa AS nv, first_value(CASE WHEN sales IS NOT NULL THEN day END IGNORE NULLS) OVER wa AS nd
+  FROM reg
+  WINDOW wb AS (PARTITION BY store_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         wa AS (PARTITION BY store_id ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+x AS (
+  SELECT store_id, day, sales,
+    CASE WHEN sales IS NOT NULL THEN sales WHEN pv IS NULL THEN nv WHEN nv IS NULL THEN pv
+         ELSE pv + (nv - pv) * date_diff('day', pd, day) / date_diff('day', pd, nd) END AS x
+  FROM f),
+t AS (
+  SELECT *, count(*) OVER (PARTITION BY store_id) AS n_days, count(sales) OVER (PARTITION BY store_id) AS n_vals,
+    CASE WHEN count(x) OVER w7 = 7 THEN avg(x) OVER w7 END AS tr,
+    date_diff('day', min(day) OVER (PARTITION BY store_id), day) % 7 AS phase
+  FROM x WINDOW w7 AS (PARTITION BY store_id ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)),
+t2 AS (SELECT *, CASE WHEN n_days >= 14 AND n_vals > 0 THEN tr END AS trend FROM t),
+pm AS (SELECT store_id, phase, avg(x - trend) AS pmean FROM t2 GROUP BY 1, 2),
+g AS (SELECT store_id, avg(pmean) AS gm FROM pm GROUP BY 1)
+SELECT t2.store_id, t2.day, x AS value, trend,
+       CASE WHEN n_days >= 14 AND n_vals > 0 THEN pmean - gm END AS seasonal,
+       x - trend - (CASE WHEN n_days >= 14 AND n_vals > 0 THEN pmean - gm END) AS residual
+FROM t2 JOIN pm USING (store_id, phase) JOIN g USING (store_id)
+"""

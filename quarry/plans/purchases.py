@@ -325,3 +325,72 @@ def stage_histograms(spark: SparkSession, base: str, bins: int = 20) -> DataFram
         part = df.select(F.lit(name).alias("stage"), *STAGE_COLUMNS)
         values = part if values is None else values.unionByName(part)
     return profile.histogram(values, STAGE_COLUMNS, bins, by=["stage"])
+
+
+# Reference SQL (DuckDB) for the raw-table jobs.  White space is the same
+# Unicode set the Spark expressions trim.
+_WS = r"[\s\x{0B}\p{Z}\x{1c}-\x{1f}\x{85}]"
+_RAW_COLUMNS = ["transaction_id", "customer_id", "age", "gender", "product_category", "purchase_amount",
+                "purchase_date", "rating", "email", "city", "items_purchased"]
+
+MISSING_REPORT_SQL = f"""
+WITH l AS (
+  SELECT unnest({_RAW_COLUMNS}) AS column_name,
+         unnest([{", ".join(f"{c} IS NULL" + (" OR isnan(rating)" if c == "rating" else "") for c in _RAW_COLUMNS)}]) AS missing
+  FROM purchases)
+SELECT column_name, count(*) FILTER (WHERE missing) AS null_count, 100.0 * count(*) FILTER (WHERE missing) / count(*) AS null_pct
+FROM l GROUP BY 1
+"""
+
+VALUE_COUNTS_SQL = """
+WITH l AS (SELECT unnest(['gender', 'product_category', 'city']) AS column_name, unnest([gender, product_category, city]) AS value FROM purchases)
+SELECT column_name, value, count(*) AS n, count(*) / (SELECT count(*) FROM purchases) AS share FROM l GROUP BY 1, 2
+"""
+
+DESCRIBE_CATEGORICAL_SQL = """
+WITH l AS (
+  SELECT unnest(['age', 'gender', 'product_category', 'purchase_amount', 'purchase_date', 'email', 'city', 'items_purchased']) AS column_name,
+         unnest([age, gender, product_category, purchase_amount, purchase_date, email, city, items_purchased]) AS value FROM purchases),
+c AS (SELECT column_name, value, count(*) AS n FROM l GROUP BY 1, 2)
+SELECT column_name, coalesce(sum(n) FILTER (WHERE value IS NOT NULL), 0)::BIGINT AS count, count(value) AS n_unique,
+       arg_min(value, (-n, value)) FILTER (WHERE value IS NOT NULL) AS top, max(n) FILTER (WHERE value IS NOT NULL) AS freq
+FROM c GROUP BY 1
+"""
+
+PREVIEW_SQL = """
+SELECT row_number() OVER (ORDER BY transaction_id)::INT AS rank, * FROM purchases ORDER BY transaction_id LIMIT 10
+"""
+
+DUPLICATE_REPORT_SQL = f"""
+WITH g AS (SELECT {", ".join(_RAW_COLUMNS)}, count(*) AS n FROM purchases GROUP BY ALL)
+SELECT sum(n)::BIGINT AS total_rows, count(*) AS distinct_rows, (sum(n) - count(*))::BIGINT AS duplicate_rows,
+       count(*) FILTER (WHERE n > 1) AS repeated_rows
+FROM g
+"""
+
+EMAIL_VALIDATION_SQL = r"""
+SELECT transaction_id, email,
+       coalesce(regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}'), false) AS is_valid
+FROM purchases QUALIFY row_number() OVER (PARTITION BY transaction_id) = 1
+"""
+
+VALUE_PARSING_SQL = rf"""
+WITH d AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY transaction_id) = 1),
+t AS (
+  SELECT transaction_id,
+         regexp_replace(age, '^{_WS}+|{_WS}+$', '', 'g') AS age_t,
+         regexp_replace(items_purchased, '^{_WS}+|{_WS}+$', '', 'g') AS items_t,
+         regexp_replace(purchase_amount, '[^0-9.]', '', 'g') AS amount_t,
+         regexp_replace(purchase_date, '^{_WS}+|{_WS}+$', '', 'g') AS date_t
+  FROM d)
+SELECT transaction_id,
+  CASE WHEN regexp_full_match(age_t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(age_t AS DOUBLE) END AS age,
+  CASE WHEN regexp_full_match(amount_t, '([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(amount_t AS DOUBLE) END AS purchase_amount,
+  CASE WHEN regexp_full_match(items_t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(items_t AS DOUBLE) END AS items_purchased,
+  coalesce(
+    CASE WHEN regexp_full_match(date_t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(date_t, '%Y-%m-%d')::DATE END,
+    CASE WHEN regexp_full_match(date_t, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN try_strptime(date_t, '%Y/%m/%d')::DATE END,
+    CASE WHEN regexp_full_match(date_t, '\pL+ [0-9]{{1,2}}, [0-9]{{4}}') THEN try_strptime(date_t, '%B %d, %Y')::DATE END
+  ) AS purchase_date
+FROM t
+"""
