@@ -99,9 +99,3 @@ def canonical_choice(c: Column | str, choices: list[str]) -> Column:
     for v in reversed(choices):
         out = F.when(t == F.lit(v.lower()), F.lit(v)).otherwise(out)
     return out
-
-
-def round_half_even(c: Column, digits: int) -> Column:
-    """Round half to even on the scaled binary value, like NumPy's round."""
-    scale = float(10 ** digits)
-    return F.rint(c * F.lit(scale)) / F.lit(scale)

@@ -248,17 +248,6 @@ def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     )
 
 
-def box_stats_values(values: DataFrame, keys: list[str], stats: DataFrame) -> DataFrame:
-    """Whiskers and outlier counts for precomputed quartiles ``stats`` joined on ``keys``."""
-    lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
-    hi = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    return join_stats(values, stats, keys).groupBy(*keys).agg(
-        F.min(F.when(F.col("value") >= lo, F.col("value"))).alias("lower_whisker"),
-        F.max(F.when(F.col("value") <= hi, F.col("value"))).alias("upper_whisker"),
-        F.count_if((F.col("value") < lo) | (F.col("value") > hi)).alias("n_outliers"),
-    )
-
-
 def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import canonical_choice, nan_to_null
-from quarry.operators import profile
 from quarry.operators.hypothesis import welch_t_test
 from quarry.operators.joins import join_stats
 from quarry.sources.tables import read_table

@@ -52,6 +52,9 @@ def test_fraud_stream_drops_redeliveries_across_batches(spark, sf001):
     want = {r["txn_id"]: (r["anomaly_score"], r["is_anomaly"]) for r in batch.collect()}
     got = {r["txn_id"]: (r["anomaly_score"], r["is_anomaly"]) for r in out.collect()}
     assert got == want
+    bad = scoring.fraud_stream_quarantine(spark, work).collect()
+    assert bad and all(r["failed_rule"] for r in bad)
+    assert len({r["txn_id"] for r in bad}) == len(bad)
 
 
 def test_review_stream_equals_batch(spark, sf001):

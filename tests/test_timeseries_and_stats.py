@@ -84,3 +84,40 @@ def test_welch_t_test_example(spark):
     assert e["p_value"] == pytest.approx(0.1516, abs=1e-4)
     assert e["reject_null"] is False and e["higher_arm"] is None
     assert out["flat"]["p_value"] is None and out["tiny"]["t_stat"] is None and out["tiny"]["reject_null"] is False
+
+
+def test_nightly_upserts_equal_resolving_the_whole_log(spark):
+    from quarry.plans.daily_sales import upsert_loads
+
+    log = [
+        (1, dt.date(2024, 1, 1), 5.0, dt.datetime(2024, 1, 2)),
+        (1, dt.date(2024, 1, 2), 6.0, dt.datetime(2024, 1, 3)),
+        (1, dt.date(2024, 1, 1), 7.0, dt.datetime(2024, 1, 4)),
+        (1, dt.date(2024, 1, 1), None, dt.datetime(2024, 1, 5)),
+        (2, dt.date(2024, 1, 1), 1.0, dt.datetime(2024, 1, 2)),
+        (2, dt.date(2024, 1, 1), 1.0, dt.datetime(2024, 1, 2)),
+    ]
+    schema = "store_id long, day date, sales double, loaded_at timestamp_ntz"
+    empty = spark.createDataFrame([], schema)
+    whole = upsert_loads(empty, spark.createDataFrame(log, schema))
+    nightly = empty
+    for i in range(len(log)):
+        nightly = upsert_loads(nightly, spark.createDataFrame([log[i]], schema))
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, nightly.collect()))
+    got = {(r["store_id"], r["day"]): r["sales"] for r in whole.collect()}
+    assert got[(1, dt.date(2024, 1, 1))] is None and got[(1, dt.date(2024, 1, 2))] == 6.0 and len(got) == 3
+
+
+def test_rating_upsert_law(spark):
+    from quarry.operators.recommend import latest_ratings, upsert_ratings
+
+    schema = "user_id long, movie_id long, rating double, rated_at timestamp_ntz"
+    t = dt.datetime
+    old = [(1, 10, 3.0, t(2024, 1, 1)), (1, 11, 4.0, t(2024, 1, 1)), (2, 10, None, t(2024, 1, 2))]
+    new = [(1, 10, 5.0, t(2024, 2, 1)), (1, 11, 2.0, t(2023, 12, 1)), (2, 10, 1.0, t(2024, 1, 3)), (1, 10, 4.0, t(2024, 2, 1))]
+    current = latest_ratings(spark.createDataFrame(old, schema))
+    merged = upsert_ratings(current, spark.createDataFrame(new, schema))
+    whole = latest_ratings(spark.createDataFrame(old + new, schema))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+    got = {(r["user_id"], r["movie_id"]): r["rating"] for r in whole.collect()}
+    assert got == {(1, 10): 5.0, (1, 11): 4.0, (2, 10): 1.0}
