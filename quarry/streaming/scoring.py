@@ -12,8 +12,8 @@ On its first start a stream pins the fitted state it scores with into its
 own folder; a restart loads that copy, so new input (which may lead the
 batch jobs to refit) never changes the model of a running stream.
 
-The de-duplication state holds every key seen.  For unbounded streams run
-it on the RocksDB state store, or bound it with a watermark horizon.
+The de-duplication state holds every key seen; it lives in the RocksDB
+state store (on disk) unless the session configured another store.
 """
 
 from __future__ import annotations
@@ -34,8 +34,25 @@ from quarry.session import load_json, path_signature, save_json, state_path
 from quarry.sources.tables import stream_table, table_path
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep de-duplication state in RocksDB (on disk) unless the session chose a store itself.
+
+    The set of seen keys grows with the stream; RocksDB holds it on local
+    disk with incremental checkpoints instead of in executor memory.
+    """
+    if not spark.sparkContext.getConf().contains(STATE_STORE_KEY) and spark.conf.get(STATE_STORE_KEY, "").endswith(
+        "HDFSBackedStateStoreProvider"
+    ):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def run_to_completion(stream: DataFrame, root: str, per_batch: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
     """Process everything available now, writing each output of each batch idempotently."""
+    use_disk_state_store(stream.sparkSession)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         for name, out in per_batch(batch).items():
