@@ -1,7 +1,7 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) on Spark.
 
 Fitting needs only n_trees x m sampled rows (m = min(256, n)): one hash
-filter draws a pool of a bounded size from the whole table, each tree
+filter draws a pool of about n_trees x m rows from the whole table, each tree
 takes the m rows with the smallest per-tree hash from it, and the trees
 grow in parallel, one pandas task per tree.  The fitted trees are small
 flat arrays; scoring broadcasts them and walks every row down all trees
@@ -138,7 +138,10 @@ def fit(
     if m == 0:
         return IsolationForestModel(features, 0, [], None)
     max_depth = int(math.ceil(math.log2(m))) if m > 1 else 0
-    pool_target = 4 * n_trees * m
+    # A uniform pool of about n_trees x m rows: each tree's m-row sample from it
+    # is still uniform over the table, and two trees share m^2 / pool rows on
+    # average (about 2.5 of 256), so the trees stay nearly independent.
+    pool_target = n_trees * m
     fraction = min(1.0, pool_target / n)
     u0 = (seeded_hash(seed, key).cast("double") / F.lit(2.0**64)) + F.lit(0.5)
     pool = df.select(key, *features).where(u0 < F.lit(fraction)) if fraction < 1.0 else df.select(key, *features)
