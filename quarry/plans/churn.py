@@ -80,9 +80,11 @@ def trained(spark: SparkSession, base: str) -> tuple[dict, LogisticRegressionMod
         _LOADED[root] = (state, LogisticRegressionModel.load(f"{root}/model"))
         return _LOADED[root]
     subs = subscribers(spark, base)
-    train = subs.join(split(spark, base).where(~F.col("in_test")).select("customer_id"), "customer_id")
+    # Persisted for the fitting passes (statistics, vocabularies, optimiser), then released.
+    train = subs.join(split(spark, base).where(~F.col("in_test")).select("customer_id"), "customer_id").persist()
     state = fit_state(train)
     model = fit_penalized_logistic(assemble(train, ["churn"], feature_columns(state)), "churn")
+    train.unpersist()
     model.write().overwrite().save(f"{root}/model")
     save_json(spark, f"{root}/state", state)
     _LOADED[root] = (state, model)

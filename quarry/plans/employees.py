@@ -80,10 +80,12 @@ def trained(spark: SparkSession, base: str) -> tuple[dict, RandomForestClassific
     if state is not None:
         _LOADED[root] = (state, RandomForestClassificationModel.load(f"{root}/model"))
         return _LOADED[root]
-    train = employees(spark, base).join(split(spark, base).where(~F.col("in_test")).select("employee_id"), "employee_id")
+    # Persisted for the fitting passes (statistics, vocabularies, weights, trees), then released.
+    train = employees(spark, base).join(split(spark, base).where(~F.col("in_test")).select("employee_id"), "employee_id").persist()
     state = fit_state(train)
     feats = assemble(train.withColumn("__w", weight_column(state)), ["churn", "__w"], feature_columns(state))
     model = fit_forest(feats, "churn", "__w", seed=SEED)
+    train.unpersist()
     model.write().overwrite().save(f"{root}/model")
     save_json(spark, f"{root}/state", state)
     _LOADED[root] = (state, model)
