@@ -122,3 +122,38 @@ SELECT g.experiment, g.arm, g.bin, lo + (g.bin - 1) * ((hi - lo) / 20.0) AS bin_
        coalesce(c.n, 0) AS n, coalesce(c.n, 0) / (arm_n * ((hi - lo) / 20.0)) AS density
 FROM g LEFT JOIN c USING (experiment, arm, bin)
 """
+
+# The two-sided p-value in plain SQL: Simpson's rule over the Student t
+# density on [0, |t|] with 2,000 intervals (lgamma gives the constant).
+TEST_RESULTS_SQL = f"""
+WITH {_OBS_CTE},
+s AS (
+  SELECT experiment,
+         count(*) FILTER (WHERE arm = 'Control') AS n_a, avg(value) FILTER (WHERE arm = 'Control') AS mean_a,
+         var_samp(value) FILTER (WHERE arm = 'Control') AS var_a,
+         count(*) FILTER (WHERE arm = 'Treatment') AS n_b, avg(value) FILTER (WHERE arm = 'Treatment') AS mean_b,
+         var_samp(value) FILTER (WHERE arm = 'Treatment') AS var_b
+  FROM o GROUP BY 1),
+t AS (
+  SELECT *, var_a / n_a AS sa, var_b / n_b AS sb,
+         coalesce(n_a >= 2 AND n_b >= 2 AND (var_a > 0 OR var_b > 0), false) AS ok
+  FROM s),
+t2 AS (
+  SELECT *, CASE WHEN ok THEN (mean_a - mean_b) / sqrt(sa + sb) END AS t_stat,
+            CASE WHEN ok THEN (sa + sb) * (sa + sb) / (sa * sa / (n_a - 1) + sb * sb / (n_b - 1)) END AS df
+  FROM t),
+dens AS (
+  SELECT experiment, t_stat, k,
+         exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(df * pi())
+           * pow(1 + pow(abs(t_stat) * k / 2000.0, 2) / df, -(df + 1) / 2) AS f
+  FROM t2, range(0, 2001) r(k) WHERE t_stat IS NOT NULL),
+p AS (
+  SELECT experiment,
+         1 - 2 * (abs(any_value(t_stat)) / 2000.0 / 3)
+             * sum(f * CASE WHEN k = 0 OR k = 2000 THEN 1 WHEN k % 2 = 1 THEN 4 ELSE 2 END) AS p_value
+  FROM dens GROUP BY 1)
+SELECT t2.experiment, n_a AS n_control, n_b AS n_treatment, mean_a AS mean_control, mean_b AS mean_treatment,
+       t_stat, df, p.p_value, coalesce(p.p_value < 0.05, false) AS reject_null,
+       CASE WHEN p.p_value < 0.05 THEN CASE WHEN mean_b > mean_a THEN 'Treatment' ELSE 'Control' END END AS higher_arm
+FROM t2 LEFT JOIN p USING (experiment)
+"""

@@ -30,3 +30,11 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, job, sql, folder):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_welch_results_match_reference_sql(spark, data_root, folder):
+    from quarry.plans import experiments
+
+    base = f"{data_root}/{folder}"
+    assert_same(experiments.test_results(spark, base), base, experiments.TEST_RESULTS_SQL)
