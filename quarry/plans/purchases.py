@@ -394,3 +394,185 @@ SELECT transaction_id,
   ) AS purchase_date
 FROM t
 """
+
+# The whole cleaning recipe in SQL, for the jobs on the cleaned table.
+_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+def _trim(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+CLEAN_CTE = rf"""
+d AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY transaction_id) = 1),
+t AS (
+  SELECT transaction_id, customer_id,
+         {_trim("age")} AS age_t, {_trim("items_purchased")} AS items_t,
+         regexp_replace(purchase_amount, '[^0-9.]', '', 'g') AS amount_t, {_trim("purchase_date")} AS date_t,
+         {_trim("gender")} AS gender_t, {_trim("product_category")} AS cat_t,
+         {_trim("coalesce(city, 'None')")} AS city_t,
+         CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating, email
+  FROM d),
+p AS (
+  SELECT transaction_id, customer_id,
+    CASE WHEN regexp_full_match(age_t, '{_NUM}') THEN TRY_CAST(age_t AS DOUBLE) END AS age,
+    CASE upper(gender_t[1]) || lower(gender_t[2:]) WHEN 'Other' THEN 'Not Specified' WHEN 'Unknown' THEN 'Not Specified'
+         ELSE upper(gender_t[1]) || lower(gender_t[2:]) END AS gender,
+    CASE upper(cat_t[1]) || lower(cat_t[2:]) WHEN 'N/a' THEN 'Uncategorized' ELSE upper(cat_t[1]) || lower(cat_t[2:]) END AS product_category,
+    CASE WHEN regexp_full_match(amount_t, '([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(amount_t AS DOUBLE) END AS purchase_amount,
+    coalesce(
+      CASE WHEN regexp_full_match(date_t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(date_t, '%Y-%m-%d')::DATE END,
+      CASE WHEN regexp_full_match(date_t, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN try_strptime(date_t, '%Y/%m/%d')::DATE END,
+      CASE WHEN regexp_full_match(date_t, '\pL+ [0-9]{{1,2}}, [0-9]{{4}}') THEN try_strptime(date_t, '%B %d, %Y')::DATE END
+    ) AS purchase_date,
+    rating, email,
+    coalesce(nullif(array_to_string(list_transform(regexp_extract_all(city_t, '\pL+|\PL+'),
+      lambda x: CASE WHEN regexp_matches(x, '^\pL') THEN upper(x[1]) || lower(x[2:]) ELSE x END), ''), ''), 'Unknown') AS city,
+    CASE WHEN regexp_full_match(items_t, '{_NUM}') THEN TRY_CAST(items_t AS DOUBLE) END AS items_purchased
+  FROM t),
+s1 AS (
+  SELECT median(age) AS age_med, avg(purchase_amount) AS amt_mean,
+    (SELECT items_purchased FROM p WHERE items_purchased IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS items_mode,
+    (SELECT rating FROM p WHERE rating IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS rating_mode
+  FROM p),
+imp AS (
+  SELECT transaction_id, customer_id, coalesce(age, age_med) AS age, gender, product_category,
+         coalesce(purchase_amount, amt_mean) AS purchase_amount, purchase_date, coalesce(rating, rating_mode) AS rating,
+         coalesce(email, 'No Email') AS email, city, coalesce(items_purchased, items_mode) AS items_purchased
+  FROM p, s1),
+f AS (
+  SELECT * REPLACE (CASE WHEN purchase_amount < 0 THEN 0.0 ELSE purchase_amount END AS purchase_amount,
+                    CASE WHEN items_purchased < 1 THEN 1.0 ELSE items_purchased END AS items_purchased)
+  FROM imp),
+m1 AS (SELECT median(age) AS over_med FROM f),
+f2 AS (SELECT f.* REPLACE (CASE WHEN age > 100 THEN over_med ELSE age END AS age) FROM f, m1),
+m2 AS (SELECT median(age) AS under_med FROM f2),
+q AS (SELECT quantile_cont(purchase_amount, 0.25) AS q1, quantile_cont(purchase_amount, 0.75) AS q3 FROM f),
+clean AS (
+  SELECT transaction_id, customer_id, CASE WHEN age < 18 THEN under_med ELSE age END AS age, gender, product_category,
+    CASE WHEN purchase_amount < q1 - 1.5 * (q3 - q1) THEN q1 - 1.5 * (q3 - q1)
+         WHEN purchase_amount > q3 + 1.5 * (q3 - q1) THEN q3 + 1.5 * (q3 - q1) ELSE purchase_amount END AS purchase_amount,
+    purchase_date, rating,
+    CASE WHEN regexp_full_match(email, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{{2,}}') THEN email ELSE 'Invalid/No Email Provided' END AS email,
+    city, items_purchased, month(purchase_date)::INT AS purchase_month, dayname(purchase_date) AS purchase_day_of_week
+  FROM f2, m2, q)
+"""
+
+CLEAN_SQL = f"WITH {CLEAN_CTE} SELECT * FROM clean"
+
+_CLEAN_NUMERIC = "['age', 'purchase_amount', 'rating', 'items_purchased', 'purchase_month']"
+_CLEAN_VALUES = "[age, purchase_amount, rating, items_purchased, purchase_month::DOUBLE]"
+
+CLEANED_VALUE_COUNTS_SQL = f"""
+WITH {CLEAN_CTE},
+l AS (SELECT unnest(['gender', 'product_category', 'city']) AS column_name, unnest([gender, product_category, city]) AS value FROM clean)
+SELECT column_name, value, count(*) AS n FROM l GROUP BY 1, 2
+"""
+
+CLEANED_MISSING_CHECK_SQL = f"""
+WITH {CLEAN_CTE},
+l AS (
+  SELECT unnest(['transaction_id', 'customer_id', 'age', 'gender', 'product_category', 'purchase_amount', 'purchase_date',
+                 'rating', 'email', 'city', 'items_purchased', 'purchase_month', 'purchase_day_of_week']) AS column_name,
+         unnest([transaction_id IS NULL, customer_id IS NULL, age IS NULL, gender IS NULL, product_category IS NULL,
+                 purchase_amount IS NULL, purchase_date IS NULL, rating IS NULL, email IS NULL, city IS NULL,
+                 items_purchased IS NULL, purchase_month IS NULL, purchase_day_of_week IS NULL]) AS missing
+  FROM clean)
+SELECT column_name, count(*) FILTER (WHERE missing) AS null_count FROM l GROUP BY 1
+"""
+
+CLEANED_SUMMARY_SQL = f"""
+WITH {CLEAN_CTE},
+l AS (SELECT unnest({_CLEAN_NUMERIC}) AS column_name, unnest({_CLEAN_VALUES}) AS v FROM clean)
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM l GROUP BY 1
+"""
+
+CLEANED_CORRELATION_SQL = f"""
+WITH {CLEAN_CTE},
+l AS (SELECT transaction_id, unnest({_CLEAN_NUMERIC}) AS col, unnest({_CLEAN_VALUES}) AS v FROM clean)
+SELECT a.col AS col_a, b.col AS col_b,
+       CASE WHEN regr_count(a.v, b.v) >= 2 AND regr_sxx(a.v, b.v) > 0 AND regr_syy(a.v, b.v) > 0
+            THEN greatest(-1.0, least(1.0, regr_sxy(a.v, b.v) / sqrt(regr_sxx(a.v, b.v) * regr_syy(a.v, b.v)))) END AS corr
+FROM l a JOIN l b USING (transaction_id) GROUP BY 1, 2
+"""
+
+
+def _histogram_sql(values_cte: str, keys: str, bins: int) -> str:
+    """Equal-width bins per key over a (keys..., v) relation named ``vals``; empty bins included."""
+    return f"""
+{values_cte},
+r AS (SELECT {keys}, min(v) AS lo, max(v) AS hi FROM vals WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY ALL),
+b AS (
+  SELECT {keys.replace('column_name', 'vals.column_name').replace('stage', 'vals.stage')},
+         CASE WHEN hi = lo THEN 1 ELSE least(floor((v - lo) / ((hi - lo) / {bins}.0)) + 1, {bins}) END::INT AS bin, count(*) AS n
+  FROM vals JOIN r USING ({keys}) WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY ALL),
+g AS (SELECT {keys}, lo, hi, unnest(range(1, CASE WHEN hi = lo THEN 1 ELSE {bins} END + 1))::INT AS bin FROM r)
+SELECT g.*, CASE WHEN hi = lo THEN lo ELSE lo + (g.bin - 1) * ((hi - lo) / {bins}.0) END AS bin_lo,
+       CASE WHEN hi = lo THEN lo ELSE lo + g.bin * ((hi - lo) / {bins}.0) END AS bin_hi, coalesce(b.n, 0) AS n
+FROM g LEFT JOIN b USING ({keys}, bin)
+"""
+
+
+CLEANED_HISTOGRAM_SQL = _histogram_sql(
+    f"WITH {CLEAN_CTE}, vals AS (SELECT unnest({_CLEAN_NUMERIC}) AS column_name, unnest({_CLEAN_VALUES}) AS v FROM clean)",
+    "column_name",
+    20,
+)
+
+_STAGE_NUMERIC = "['age', 'purchase_amount', 'rating', 'items_purchased']"
+_STAGE_VALUES = "[age, purchase_amount, rating, items_purchased]"
+STAGE_HISTOGRAMS_SQL = _histogram_sql(
+    f"""WITH {CLEAN_CTE},
+vals AS (
+  SELECT 'parsed' AS stage, unnest({_STAGE_NUMERIC}) AS column_name, unnest({_STAGE_VALUES}) AS v FROM p
+  UNION ALL SELECT 'imputed', unnest({_STAGE_NUMERIC}), unnest({_STAGE_VALUES}) FROM imp
+  UNION ALL SELECT 'floored', unnest({_STAGE_NUMERIC}), unnest({_STAGE_VALUES}) FROM f
+  UNION ALL SELECT 'cleaned', unnest({_STAGE_NUMERIC}), unnest({_STAGE_VALUES}) FROM clean)""",
+    "stage, column_name",
+    20,
+)
+
+AMOUNT_IQR_BOUNDS_SQL = f"""
+WITH {CLEAN_CTE}
+SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound,
+       count(*) FILTER (WHERE purchase_amount < q1 - 1.5 * (q3 - q1)) AS n_below,
+       count(*) FILTER (WHERE purchase_amount > q3 + 1.5 * (q3 - q1)) AS n_above
+FROM f, q GROUP BY q1, q3
+"""
+
+OUTLIER_BOX_STATS_SQL = rf"""
+WITH {CLEAN_CTE},
+raw_vals AS (
+  SELECT 'raw' AS stage, unnest(['age', 'purchase_amount']) AS column_name,
+         unnest([CASE WHEN regexp_full_match({_trim("age")}, '{_NUM}') THEN TRY_CAST({_trim("age")} AS DOUBLE) END,
+                 CASE WHEN regexp_full_match(regexp_replace(purchase_amount, '[^0-9.]', '', 'g'), '([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                      THEN TRY_CAST(regexp_replace(purchase_amount, '[^0-9.]', '', 'g') AS DOUBLE) END]) AS v
+  FROM purchases),
+vals AS (
+  SELECT * FROM raw_vals WHERE v IS NOT NULL
+  UNION ALL SELECT 'cleaned', unnest(['age', 'purchase_amount']), unnest([age, purchase_amount]) FROM clean),
+qs AS (
+  SELECT stage, column_name, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3 FROM vals WHERE v IS NOT NULL GROUP BY 1, 2)
+SELECT qs.stage, qs.column_name, n, q1, median, q3, q3 - q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS n_outliers
+FROM vals JOIN qs USING (stage, column_name) WHERE v IS NOT NULL
+GROUP BY qs.stage, qs.column_name, n, q1, median, q3
+"""
+
+LABEL_STANDARDIZATION_SQL = rf"""
+WITH d AS (SELECT * FROM purchases QUALIFY row_number() OVER (PARTITION BY transaction_id) = 1),
+l AS (SELECT unnest(['gender', 'product_category', 'city']) AS column_name, unnest([gender, product_category, city]) AS raw_value FROM d),
+c AS (
+  SELECT column_name, raw_value, {_trim("raw_value")} AS t, {_trim("coalesce(raw_value, 'None')")} AS ct FROM l)
+SELECT column_name, raw_value,
+  CASE column_name
+    WHEN 'gender' THEN CASE upper(t[1]) || lower(t[2:]) WHEN 'Other' THEN 'Not Specified' WHEN 'Unknown' THEN 'Not Specified'
+                       ELSE upper(t[1]) || lower(t[2:]) END
+    WHEN 'product_category' THEN CASE upper(t[1]) || lower(t[2:]) WHEN 'N/a' THEN 'Uncategorized' ELSE upper(t[1]) || lower(t[2:]) END
+    ELSE coalesce(nullif(array_to_string(list_transform(regexp_extract_all(ct, '\pL+|\PL+'),
+           lambda x: CASE WHEN regexp_matches(x, '^\pL') THEN upper(x[1]) || lower(x[2:]) ELSE x END), ''), ''), 'Unknown')
+  END AS canonical,
+  count(*) AS n_rows
+FROM c GROUP BY 1, 2, 3
+"""

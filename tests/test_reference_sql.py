@@ -38,3 +38,24 @@ def test_welch_results_match_reference_sql(spark, data_root, folder):
 
     base = f"{data_root}/{folder}"
     assert_same(experiments.test_results(spark, base), base, experiments.TEST_RESULTS_SQL)
+
+
+CLEAN_CASES = [
+    (purchases.purchases_clean, purchases.CLEAN_SQL),
+    (purchases.cleaned_value_counts, purchases.CLEANED_VALUE_COUNTS_SQL),
+    (purchases.cleaned_missing_check, purchases.CLEANED_MISSING_CHECK_SQL),
+    (purchases.cleaned_summary, purchases.CLEANED_SUMMARY_SQL),
+    (purchases.cleaned_correlation, purchases.CLEANED_CORRELATION_SQL),
+    (purchases.cleaned_histogram, purchases.CLEANED_HISTOGRAM_SQL),
+    (purchases.stage_histograms, purchases.STAGE_HISTOGRAMS_SQL),
+    (purchases.amount_iqr_bounds, purchases.AMOUNT_IQR_BOUNDS_SQL),
+    (purchases.outlier_box_stats, purchases.OUTLIER_BOX_STATS_SQL),
+    (purchases.label_standardization, purchases.LABEL_STANDARDIZATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CLEAN_CASES, ids=[c[0].__name__ for c in CLEAN_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cleaning_matches_reference_sql(spark, data_root, job, sql, folder):
+    base = f"{data_root}/{folder}"
+    assert_same(job(spark, base), base, sql)
