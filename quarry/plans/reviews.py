@@ -54,8 +54,69 @@ def product_sentiment(spark: SparkSession, base: str) -> DataFrame:
     n = F.count(F.lit(1))
     return scored.groupBy("product_id").agg(
         n.alias("n_reviews"),
-        F.avg("compound").alias("mean_compound"),
+        # Compounds have four decimals: averaged as decimals the mean is exact.
+        F.avg(F.col("compound").cast("decimal(10,4)")).cast("double").alias("mean_compound"),
         (F.count_if(F.col("label") == "Positive") / n).alias("positive_share"),
         (F.count_if(F.col("label") == "Negative") / n).alias("negative_share"),
         (F.count_if(F.col("label") == "Neutral") / n).alias("neutral_share"),
     )
+
+
+# Reference SQL (DuckDB) for the scorer, with the same character classes as the Spark expressions.
+_WS = r"[\s\x{0B}\pZ\x{1c}-\x{1f}\x{85}]"
+_NOT_WS = r"[^\s\x{0B}\pZ\x{1c}-\x{1f}\x{85}]"
+SENTIMENT_CTE = rf"""
+r AS (SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id) = 1),
+lex AS (SELECT map(list(token), list({{'kind': kind, 'valence': valence::DOUBLE}})) AS m FROM sentiment_lexicon),
+c AS (
+  SELECT review_id, product_id,
+    regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(lower(review_text),
+      'http{_NOT_WS}+|www{_NOT_WS}+|https{_NOT_WS}+', '', 'g'), '@[\pL\pN_]+', '', 'g'), '#[\pL\pN_]+', '', 'g'),
+      '[^\pL\pN_\s\x{{0B}}\pZ\x{{1c}}-\x{{1f}}\x{{85}}]', '', 'g'), '{_WS}+', ' ', 'g'), '^ +| +$', '', 'g') AS cleaned_text
+  FROM r),
+tk AS (SELECT *, list_filter(string_split(cleaned_text, ' '), lambda t: length(t) > 1) AS toks FROM c),
+inf AS (SELECT tk.*, list_transform(toks, lambda t: m[t]) AS info, coalesce(list_position(toks, 'but'), 0) AS but FROM tk, lex),
+sc AS (
+  SELECT *, list_transform(info, lambda e, i: CASE WHEN e.kind = 'word' THEN
+      list_reduce([1, 2, 3], lambda v, d: CASE
+          WHEN i - d < 1 THEN v
+          WHEN coalesce(info[i - d].kind, '') = 'word' THEN v
+          WHEN info[i - d].kind = 'booster_up' THEN v + 0.293 * [1.0, 0.95, 0.9][d] * sign(v)
+          WHEN info[i - d].kind = 'booster_down' THEN v - 0.293 * [1.0, 0.95, 0.9][d] * sign(v)
+          WHEN info[i - d].kind = 'negator' THEN
+            CASE WHEN toks[i - d] = 'never' AND toks[i - d + 1] IN ('so', 'this') THEN v * 1.25 ELSE v * -0.74 END
+          ELSE v END, e.valence)
+      * CASE WHEN but = 0 THEN 1.0 WHEN i < but THEN 0.5 WHEN i > but THEN 1.5 ELSE 1.0 END
+    END) AS vals
+  FROM inf),
+s AS (
+  SELECT review_id, product_id, cleaned_text,
+    coalesce(list_bool_or(list_transform(info, lambda e: coalesce(e.kind = 'word', false))), false) AS has_words,
+    coalesce(list_sum(list_transform(vals, lambda x: coalesce(x, 0.0))), 0.0) AS total
+  FROM sc),
+scored AS (
+  SELECT review_id, product_id, cleaned_text,
+    CASE WHEN has_words THEN round(total / sqrt(total * total + 15), 4) ELSE 0.0 END AS compound
+  FROM s),
+labelled AS (
+  SELECT *, CASE WHEN compound >= 0.05 THEN 'Positive' WHEN compound <= -0.05 THEN 'Negative' ELSE 'Neutral' END AS label
+  FROM scored)
+"""
+
+REVIEW_SENTIMENT_SQL = f"WITH {SENTIMENT_CTE} SELECT review_id, product_id, cleaned_text, compound, label FROM labelled"
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+WITH {SENTIMENT_CTE},
+labels AS (SELECT * FROM (VALUES ('Positive'), ('Negative'), ('Neutral')) t(label))
+SELECT labels.label, count(l.review_id) AS n, count(l.review_id) / (SELECT count(*) FROM labelled) AS share
+FROM labels LEFT JOIN labelled l USING (label) GROUP BY 1
+"""
+
+PRODUCT_SENTIMENT_SQL = f"""
+WITH {SENTIMENT_CTE}
+SELECT product_id, count(*) AS n_reviews, avg(compound::DECIMAL(10,4))::DOUBLE AS mean_compound,
+       count(*) FILTER (WHERE label = 'Positive') / count(*) AS positive_share,
+       count(*) FILTER (WHERE label = 'Negative') / count(*) AS negative_share,
+       count(*) FILTER (WHERE label = 'Neutral') / count(*) AS neutral_share
+FROM labelled GROUP BY 1
+"""

@@ -59,3 +59,14 @@ CLEAN_CASES = [
 def test_cleaning_matches_reference_sql(spark, data_root, job, sql, folder):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("name", ["review_sentiment", "sentiment_distribution", "product_sentiment"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sentiment_matches_reference_sql(spark, data_root, name, folder):
+    from quarry.plans import reviews
+
+    sql = {"review_sentiment": reviews.REVIEW_SENTIMENT_SQL, "sentiment_distribution": reviews.SENTIMENT_DISTRIBUTION_SQL,
+           "product_sentiment": reviews.PRODUCT_SENTIMENT_SQL}[name]
+    base = f"{data_root}/{folder}"
+    assert_same(getattr(reviews, name)(spark, base), base, sql)
