@@ -201,7 +201,8 @@ RISK_CTE = """
 s AS (
   SELECT churn,
          round(0.01 * monthly_charges::DECIMAL(14,2) - 0.02 * tenure::DECIMAL(14,2)
-               + 0.5 * CASE WHEN lower(trim(contract, ' \t')) = 'month-to-month' THEN 1 ELSE 0 END, 1)::DOUBLE AS score
+               + 0.5 * CASE WHEN lower(regexp_replace(contract, '^[\\s\\x{0B}\\p{Z}\\x{1c}-\\x{1f}\\x{85}]+|[\\s\\x{0B}\\p{Z}\\x{1c}-\\x{1f}\\x{85}]+$', '', 'g'))
+                         = 'month-to-month' THEN 1 ELSE 0 END, 1)::DOUBLE AS score
   FROM subscribers WHERE tenure IS NOT NULL),
 p AS (SELECT churn, score, (score >= 0.5)::INT AS predicted FROM s)
 """
