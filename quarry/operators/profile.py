@@ -80,7 +80,11 @@ def value_counts(df: DataFrame, cols: list[str], with_share: bool = False) -> Da
     counts = long_form(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     if not with_share:
         return counts
-    return counts.select("column_name", "value", "n", (F.col("n") / F.sum("n").over(_column_window())).alias("share"))
+    # Every column has one entry per row, so the share's denominator is the
+    # row count: a scalar, rather than a window holding all of a column's values.
+    total = df.count()
+    share = F.col("n") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return counts.select("column_name", "value", "n", share.alias("share"))
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -184,10 +188,6 @@ def _whole() -> Window:
     return Window.partitionBy()
 
 
-def _column_window() -> Window:
-    return Window.partitionBy("column_name")
-
-
 def histogram(df: DataFrame, cols: list[str], bins: int, by: list[str] | None = None) -> DataFrame:
     """Equal-width bin counts per column (and group), empty bins included.
 
