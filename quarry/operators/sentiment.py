@@ -96,10 +96,17 @@ def score_reviews(df: DataFrame, key: str, text: str, lexicon: DataFrame, keep:
     else:
         with_info = _token_info_by_join(base, key, lexicon)
     with_info = with_info.withColumn("__but", F.array_position("__toks", "but"))
-    s = F.expr(_SCORE_SQL)
-    has_words = F.coalesce(F.exists("__info", lambda e: e["kind"] == "word"), F.lit(False))
-    compound = F.when(has_words, F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), 4)).otherwise(F.lit(0.0))
-    out = with_info.select(*keep, "cleaned_text", compound.alias("compound"))
+    # The sum is its own column so that the compound formula, which uses it
+    # three times, does not walk the tokens three times.
+    summed = with_info.select(
+        *keep,
+        "cleaned_text",
+        F.expr(_SCORE_SQL).alias("__s"),
+        F.coalesce(F.exists("__info", lambda e: e["kind"] == "word"), F.lit(False)).alias("__has_words"),
+    )
+    s = F.col("__s")
+    compound = F.when(F.col("__has_words"), F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), 4)).otherwise(F.lit(0.0))
+    out = summed.select(*keep, "cleaned_text", compound.alias("compound"))
     return out.withColumn("label", sentiment_label(F.col("compound")))
 
 
