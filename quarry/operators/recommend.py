@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import join_stats
 from quarry.operators.ranking import global_row_number
 from quarry.session import checkpointed
 
@@ -69,11 +70,13 @@ def item_similarity(current: DataFrame, user: str = "user_id", item: str = "movi
         .groupBy(F.col("a.i").alias("item_a"), F.col("b.i").alias("item_b"))
         .agg(F.sum(F.col("a.r") * F.col("b.r")).alias("dot"), F.count(F.lit(1)).alias("n_common"))
     )
-    na, nb = norms.alias("na"), norms.alias("nb")
-    return (
-        dots.join(na, F.col("item_a") == F.col("na.i"))
-        .join(nb, F.col("item_b") == F.col("nb.i"))
-        .select("item_a", "item_b", (F.col("dot") / (F.col("na.norm") * F.col("nb.norm"))).alias("similarity"), "n_common")
+    # One norm per item; a popular item appears in very many pairs, so the
+    # norms are broadcast (behind a size check) rather than shuffled on the item.
+    na = norms.select(F.col("i").alias("item_a"), F.col("norm").alias("norm_a"))
+    nb = norms.select(F.col("i").alias("item_b"), F.col("norm").alias("norm_b"))
+    with_norms = join_stats(join_stats(dots, na, ["item_a"]), nb, ["item_b"])
+    return with_norms.select(
+        "item_a", "item_b", (F.col("dot") / (F.col("norm_a") * F.col("norm_b"))).alias("similarity"), "n_common"
     )
 
 
@@ -141,7 +144,7 @@ def recommend(
     )
     liked_j = liked.select("u", F.col("i").alias("j"))
     fillers = (
-        needy.join(ranked_items, "item_rank")
+        join_stats(needy, ranked_items, ["item_rank"])
         .join(liked_j, ["u", "j"], "left_anti")
         .join(best.select("u", "j"), ["u", "j"], "left_anti")
         .select("u", "j", F.lit(0.0).alias("score"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rec
+from quarry.operators.joins import join_stats
 from quarry.session import input_signature, materialize
 from quarry.sources.tables import read_table, table_path
 
@@ -33,7 +34,7 @@ def recommendations(spark: SparkSession, base: str, top_n: int = 7) -> DataFrame
     sim = similarity(spark, base).select(F.col("movie_a").alias("item_a"), F.col("movie_b").alias("item_b"), "similarity")
     top = rec.recommend(current, sim, top_n)
     movies = read_table(spark, base, "movies").select("movie_id", "title")
-    return top.join(movies, "movie_id", "left").select("user_id", "rank", "movie_id", "title", "score")
+    return join_stats(top, movies, ["movie_id"], "left").select("user_id", "rank", "movie_id", "title", "score")
 
 
 # Reference SQL (DuckDB).
