@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import seeded_hash
+from quarry.session import ship_package
 
 EULER_GAMMA = 0.5772156649
 
@@ -133,6 +134,7 @@ def fit(
     df: DataFrame, key: str, features: list[str], n_trees: int = 100, max_samples: int = 256, seed: int = 42
 ) -> IsolationForestModel:
     """Grow the forest on per-tree samples of m = min(max_samples, n) rows without replacement."""
+    ship_package(df.sparkSession)
     n = df.count()
     m = min(max_samples, n)
     if m == 0:
@@ -169,6 +171,7 @@ def fit(
 
 def raw_scores(df: DataFrame, model: IsolationForestModel, keep: list[str], name: str = "raw_score") -> DataFrame:
     """``keep`` columns plus raw = -2^(-mean path length / c(m)); lower is more anomalous."""
+    ship_package(df.sparkSession)
     packed = _pack(model.trees)
     bc = df.sparkSession.sparkContext.broadcast(packed)
     cm = float(average_path_length([model.sample_size])[0]) or 1.0

@@ -128,3 +128,32 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the quarry package importable by Python workers (once per application).
+
+    Pandas functions that run on executors refer to code in this package;
+    the package is zipped on the driver and added with ``addPyFile``, the
+    same mechanism as ``spark-submit --py-files``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="quarry-pkg-")
+    archive = os.path.join(folder, "quarry.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.join("quarry", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
