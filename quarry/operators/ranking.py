@@ -113,3 +113,32 @@ def seeded_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     small merge.
     """
     return df.withColumn("__h", seeded_hash(seed, key)).orderBy("__h", key).limit(n).drop("__h")
+
+
+def sample_rows(
+    df: DataFrame, key: str, seed: int, n: int | None = None, fraction: float | None = None, replace: bool = False
+) -> DataFrame:
+    """Seeded sample of exactly n rows (or round(fraction x rows)), with or without replacement.
+
+    Without replacement it is :func:`seeded_sample`.  With replacement every
+    row gets a global rank in (seed, key) hash order, n draws are hashed to
+    ranks 1..rows, and the draws are joined to the ranks (an equi-join, so a
+    row drawn k times appears k times).  Results depend only on the seed and
+    the key values.
+    """
+    if (n is None) == (fraction is None):
+        raise ValueError("give exactly one of n and fraction")
+    total = df.count()
+    if n is None:
+        n = int(round(fraction * total))
+    if not replace:
+        return seeded_sample(df, key, min(n, total), seed)
+    if total == 0 or n == 0:
+        return df.limit(0).withColumn("draw", F.lit(None).cast("bigint"))
+    ranked = shuffle_rows(df, key, seed, "__rank")
+    spark = df.sparkSession
+    draws = spark.range(n).select(
+        F.col("id").alias("draw"),
+        (F.pmod(F.xxhash64(F.lit(int(seed)), F.lit("draw"), F.col("id")), F.lit(total)) + 1).alias("__rank"),
+    )
+    return ranked.join(draws, "__rank").drop("__rank")

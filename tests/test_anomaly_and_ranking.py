@@ -97,3 +97,18 @@ def test_many_quantiles_with_ties_in_one_search(spark, monkeypatch):
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
     got = quantiles.exact_quantiles(df, "x", probs)
     assert got == pytest.approx([np.percentile(vals, p * 100) for p in probs], abs=1e-12)
+
+
+def test_sample_rows_by_fraction_and_with_replacement(spark):
+    from quarry.operators.ranking import sample_rows
+
+    df = spark.range(200).withColumnRenamed("id", "k")
+    frac = sample_rows(df, "k", 7, fraction=0.1)
+    assert frac.count() == 20 and frac.select("k").distinct().count() == 20
+    rep = sample_rows(df, "k", 7, n=500, replace=True).collect()
+    assert len(rep) == 500 and len({r["draw"] for r in rep}) == 500
+    assert len({r["k"] for r in rep}) < 200  # draws repeat rows
+    again = sample_rows(df.repartition(5), "k", 7, n=500, replace=True).collect()
+    assert sorted((r["draw"], r["k"]) for r in rep) == sorted((r["draw"], r["k"]) for r in again)
+    with pytest.raises(ValueError):
+        sample_rows(df, "k", 7)
