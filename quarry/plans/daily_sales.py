@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import timeseries as ts
@@ -126,3 +126,29 @@ SELECT t2.store_id, t2.day, x AS value, trend,
        x - trend - (CASE WHEN n_days >= 14 AND n_vals > 0 THEN pmean - gm END) AS residual
 FROM t2 JOIN pm USING (store_id, phase) JOIN g USING (store_id)
 """
+
+
+def store_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per store: least-squares slope and intercept of daily sales against days since its first day.
+
+    One aggregation over the regularised calendar (missing days skipped).
+    """
+    reg = regularized(spark, base)
+    first = F.min("day").over(Window.partitionBy("store_id"))
+    x = reg.select("store_id", "day", "sales", F.datediff("day", first).cast("double").alias("t"))
+    return x.groupBy("store_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("sales").alias("n_days"),
+        F.regr_slope("sales", "t").alias("slope_per_day"),
+        F.regr_intercept("sales", "t").alias("intercept"),
+    )
+
+
+STORE_TREND_SQL = f"""
+WITH {REGULARIZED_CTE},
+x AS (SELECT store_id, day, sales, date_diff('day', min(day) OVER (PARTITION BY store_id), day)::DOUBLE AS t FROM reg)
+SELECT store_id, min(day) AS first_day, max(day) AS last_day, count(sales) AS n_days,
+       regr_slope(sales, t) AS slope_per_day, regr_intercept(sales, t) AS intercept
+FROM x GROUP BY 1
+"""

@@ -576,3 +576,39 @@ SELECT column_name, raw_value,
   count(*) AS n_rows
 FROM c GROUP BY 1, 2, 3
 """
+
+
+def customer_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: purchases, total and mean cleaned amount, favourite category and how many categories.
+
+    A few customers hold many purchases; both aggregations combine partial
+    results before their shuffle, so a heavy customer costs no more than others.
+    The favourite is the most frequent non-null category, ties to the smallest.
+    """
+    clean = cleaned_purchases(spark, base)
+    per_cat = clean.groupBy("customer_id", "product_category").agg(F.count(F.lit(1)).alias("n"))
+    fav = per_cat.groupBy("customer_id").agg(
+        F.min(F.when(F.col("product_category").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("product_category").alias("c")))).alias("__fav"),
+        F.count("product_category").alias("n_categories"),
+    )
+    totals = clean.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.sum("purchase_amount").alias("total_amount"),
+        F.avg("purchase_amount").alias("mean_amount"),
+    )
+    return totals.join(fav, "customer_id").select(
+        "customer_id", "n_purchases", "total_amount", "mean_amount", F.col("__fav.c").alias("favourite_category"), "n_categories"
+    )
+
+
+CUSTOMER_SUMMARY_SQL = f"""
+WITH {CLEAN_CTE},
+pc AS (SELECT customer_id, product_category, count(*) AS n FROM clean GROUP BY 1, 2),
+fav AS (
+  SELECT customer_id, arg_min(product_category, (-n, product_category)) FILTER (WHERE product_category IS NOT NULL) AS favourite_category,
+         count(product_category) AS n_categories
+  FROM pc GROUP BY 1)
+SELECT customer_id, count(*) AS n_purchases, sum(purchase_amount) AS total_amount, avg(purchase_amount) AS mean_amount,
+       any_value(favourite_category) AS favourite_category, any_value(n_categories) AS n_categories
+FROM clean JOIN fav USING (customer_id) GROUP BY customer_id
+"""

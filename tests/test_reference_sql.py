@@ -70,3 +70,14 @@ def test_sentiment_matches_reference_sql(spark, data_root, name, folder):
            "product_sentiment": reviews.PRODUCT_SENTIMENT_SQL}[name]
     base = f"{data_root}/{folder}"
     assert_same(getattr(reviews, name)(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("name", ["customer_summary", "store_trend"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_added_summaries_match_reference_sql(spark, data_root, name, folder):
+    job, sql = {
+        "customer_summary": (purchases.customer_summary, purchases.CUSTOMER_SUMMARY_SQL),
+        "store_trend": (daily_sales.store_trend, daily_sales.STORE_TREND_SQL),
+    }[name]
+    base = f"{data_root}/{folder}"
+    assert_same(job(spark, base), base, sql)
