@@ -240,3 +240,28 @@ WITH l AS (
          unnest([department, job_role, education, business_travel, marital_status, gender]) AS value FROM employees)
 SELECT column_name, value, count(*) AS n FROM l GROUP BY 1, 2
 """
+
+
+GROUP_COLUMNS = ["department", "job_role", "business_travel"]
+
+
+def attrition_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """Employees, leavers and attrition rate per department, job role and business-travel value."""
+    emp = employees(spark, base)
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in GROUP_COLUMNS])
+    long = emp.select(F.inline(entries), "churn")
+    return long.groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n_employees"),
+        F.count_if(F.col("churn") == 1).alias("n_left"),
+        F.avg((F.col("churn") == 1).cast("double")).alias("attrition_rate"),
+    )
+
+
+ATTRITION_BY_GROUP_SQL = """
+WITH l AS (
+  SELECT unnest(['department', 'job_role', 'business_travel']) AS column_name,
+         unnest([department, job_role, business_travel]) AS value, churn FROM employees)
+SELECT column_name, value, count(*) AS n_employees, count(*) FILTER (WHERE churn = 1) AS n_left,
+       avg((churn = 1)::DOUBLE) AS attrition_rate
+FROM l GROUP BY 1, 2
+"""

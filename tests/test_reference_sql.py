@@ -81,3 +81,11 @@ def test_added_summaries_match_reference_sql(spark, data_root, name, folder):
     }[name]
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_attrition_by_group_matches_reference_sql(spark, data_root, folder):
+    from quarry.plans import employees
+
+    base = f"{data_root}/{folder}"
+    assert_same(employees.attrition_by_group(spark, base), base, employees.ATTRITION_BY_GROUP_SQL)
