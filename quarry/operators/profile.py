@@ -176,14 +176,14 @@ def describe_datetime(df: DataFrame, col: str) -> DataFrame:
 def class_balance(df: DataFrame, label: str, names: dict[int, str]) -> DataFrame:
     """Rows and share of rows per class value, with a display label."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(_whole())
+    total = F.sum("n").over(whole_result())
     name = F.lit(None).cast("string")
     for k, v in names.items():
         name = F.when(F.col(label) == F.lit(k), F.lit(v)).otherwise(name)
     return counts.select(F.col(label), name.alias("label"), "n", (F.col("n") / total).alias("share"))
 
 
-def _whole() -> Window:
+def whole_result() -> Window:
     """Window over a whole (small, already aggregated) result."""
     return Window.partitionBy()
 

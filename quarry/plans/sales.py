@@ -35,7 +35,7 @@ def monthly_totals(spark: SparkSession, base: str) -> DataFrame:
 def category_share(spark: SparkSession, base: str) -> DataFrame:
     """Sales per product category and its share of all sales."""
     per = orders(spark, base).groupBy("product_category").agg(F.sum("sales").alias("total_sales"))
-    total = F.sum("total_sales").over(profile._whole())
+    total = F.sum("total_sales").over(profile.whole_result())
     return per.select("product_category", "total_sales", (F.col("total_sales") / total).alias("share"))
 
 
