@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.parsing import nan_to_null
 from quarry.operators.joins import join_stats
+from quarry.operators.quantiles import grouped_quantiles
 
 _FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
@@ -231,10 +232,10 @@ def box_stats(df: DataFrame, value: str, by: list[str]) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier counts per group."""
     x = _numeric(df, value)
     values = df.select(*by, x.alias("__v")).where(F.col("__v").isNotNull())
-    quart = values.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("__v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
-    ).select(*by, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
+    # Exact quartiles with bounded memory per group (sketch brackets, then exact picks).
+    quart = grouped_quantiles(values, "__v", by, [0.25, 0.5, 0.75]).select(
+        *by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    )
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi = F.col("q3") + F.lit(1.5) * F.col("iqr")

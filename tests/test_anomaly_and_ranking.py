@@ -112,3 +112,19 @@ def test_sample_rows_by_fraction_and_with_replacement(spark):
     assert sorted((r["draw"], r["k"]) for r in rep) == sorted((r["draw"], r["k"]) for r in again)
     with pytest.raises(ValueError):
         sample_rows(df, "k", 7)
+
+
+def test_grouped_quantiles_exact_with_ties_and_tiny_groups(spark):
+    rng = np.random.default_rng(1)
+    rows = [("a", float(v)) for v in rng.integers(0, 30, 20000)] + [("b", float(v)) for v in rng.normal(size=5000)]
+    rows += [("c", 1.0), ("d", 1.0), ("d", 3.0), ("e", None), ("e", float("nan")), ("e", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in quantiles.grouped_quantiles(df, "v", ["g"], [0.25, 0.5, 0.75]).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None and v == v:
+            groups.setdefault(g, []).append(v)
+    assert set(got) == set(groups)
+    for g, vals in groups.items():
+        assert got[g]["n"] == len(vals)
+        assert [got[g][f"q{i}"] for i in range(3)] == pytest.approx(list(np.percentile(vals, [25, 50, 75])), abs=1e-12)
