@@ -89,7 +89,11 @@ def value_counts(df: DataFrame, cols: list[str], with_share: bool = False) -> Da
 
 
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """count, mean, sample std, min, linear-interpolated quartiles and max per column."""
+    """count, mean, sample std, min, linear-interpolated quartiles and max per column.
+
+    Moments come from one aggregation; quartiles from the bounded-memory
+    exact search over the stacked columns, joined back per column.
+    """
     aggs = []
     for i, c in enumerate(cols):
         x = _numeric(df, c)
@@ -98,7 +102,6 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
             F.avg(x).alias(f"__mean{i}"),
             F.stddev_samp(x).alias(f"__std{i}"),
             F.min(x).alias(f"__min{i}"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"__q{i}"),
             F.max(x).alias(f"__max{i}"),
         ]
     entries = F.array(
@@ -109,15 +112,19 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
                 F.col(f"__mean{i}").alias("mean"),
                 F.col(f"__std{i}").alias("std"),
                 F.col(f"__min{i}").alias("min"),
-                F.col(f"__q{i}")[0].alias("q25"),
-                F.col(f"__q{i}")[1].alias("q50"),
-                F.col(f"__q{i}")[2].alias("q75"),
                 F.col(f"__max{i}").alias("max"),
             )
             for i, c in enumerate(cols)
         ]
     )
-    return df.agg(*aggs).select(F.inline(entries))
+    moments = df.agg(*aggs).select(F.inline(entries))
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _numeric(df, c).alias("value")) for c in cols])))
+    quart = grouped_quantiles(stacked, "value", ["column_name"], [0.25, 0.5, 0.75]).select(
+        "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
+    )
+    return join_stats(moments, quart, ["column_name"], "left").select(
+        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
 
 
 def describe_categorical(df: DataFrame, cols: list[str]) -> DataFrame:
