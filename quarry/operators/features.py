@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import canonical_choice, nan_to_null
+from quarry.operators.quantiles import grouped_quantiles
 
 
 def fit_standardizer(df: DataFrame, cols: list[str]) -> dict:
     """Median fill, then mean and population std of the filled columns; a zero std scales by 1."""
-    medians = df.agg(*[F.median(nan_to_null(F.col(c).cast("double"))).alias(c) for c in cols]).first().asDict()
+    # Medians from the bounded-memory exact search (columns may be continuous, e.g. epoch seconds).
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("k"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in cols])))
+    found = {r["k"]: r["q0"] for r in grouped_quantiles(stacked, "v", ["k"], [0.5]).collect()}
+    medians = {c: found.get(c) for c in cols}
     filled = [F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(medians[c]).cast("double")).alias(c) for c in cols]
     moments = df.select(*filled).agg(
         *[F.avg(c).alias(f"mean_{c}") for c in cols], *[F.stddev_pop(c).alias(f"std_{c}") for c in cols]
