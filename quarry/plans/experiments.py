@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import canonical_choice, nan_to_null
 from quarry.operators.hypothesis import welch_t_test
 from quarry.operators.joins import join_stats
+from quarry.operators.quantiles import grouped_quantiles
 from quarry.sources.tables import read_table
 
 ARMS = ["Control", "Treatment"]
@@ -29,14 +30,18 @@ def observations(spark: SparkSession, base: str) -> DataFrame:
 
 def group_summary(spark: SparkSession, base: str) -> DataFrame:
     """n, mean, median, sample std, min and max of the metric per experiment and arm."""
-    return observations(spark, base).groupBy("experiment", "arm").agg(
+    obs = observations(spark, base)
+    moments = obs.groupBy("experiment", "arm").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("mean"),
-        F.median("value").alias("median"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
+    medians = grouped_quantiles(obs, "value", ["experiment", "arm"], [0.5]).select("experiment", "arm", F.col("q0").alias("median"))
+    return join_stats(moments, medians, ["experiment", "arm"], "left").select(
+        "experiment", "arm", "n", "mean", "median", "std", "min", "max"
+    )
 
 
 def test_results(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFrame:
