@@ -119,6 +119,8 @@ def exact_quantile(df: DataFrame, col: str, p: float) -> float | None:
 
 
 GROUP_ACCURACY = 10_000
+# Largest distinct-value count per group for which an exact percentile buffer is used.
+MAX_EXACT_DISTINCT = 1_000_000
 
 
 def grouped_quantiles(df: DataFrame, value: str, by: list[str], probs: list[float]) -> DataFrame:
@@ -126,23 +128,34 @@ def grouped_quantiles(df: DataFrame, value: str, by: list[str], probs: list[floa
 
     1. One aggregation per group: its size and sketch values just below and
        above each wanted probability (a sketch has bounded size, unlike an
-       exact percentile buffer that holds every distinct value).
-    2. The brackets, one row per group, are joined back and one counting pass
-       finds how many values lie below each bracket and checks that the
-       wanted rank falls inside it.
+       exact percentile buffer that holds every distinct value).  This small
+       table (one row per group) is written once.
+    2. One counting pass over the rows, joined to it, finds how many values
+       lie below each bracket and checks that the wanted rank falls inside.
     3. Values inside the brackets are counted per (group, rank, value), so
        ties collapse, and a running count within each small bracket picks
        the exact order statistic.
     A group whose bracket check fails (never for a correct sketch) falls
-    back to Spark's exact percentile for that group only.
+    back to Spark's exact percentile for that group only.  When every group
+    has at most MAX_EXACT_DISTINCT distinct values (a HyperLogLog estimate),
+    Spark's exact percentile is used directly: its buffer is then small.
     Returns (by..., n, q0, q1, ...) with q_i the probs[i] quantile.
     """
     from pyspark.sql import Window
 
-    from quarry.operators.joins import join_stats
+    from quarry.operators.joins import MAX_BROADCAST_ROWS
+    from quarry.session import checkpointed
 
     x = F.col("__v")
     rows = df.select(*by, F.col(value).cast("double").alias("__v")).where(x.isNotNull() & ~F.isnan(x))
+    k = len(probs)
+    # An exact percentile buffer holds a group's distinct values; when a
+    # HyperLogLog estimate shows they are few, that buffer is small and is used.
+    most = rows.groupBy(*by).agg(F.approx_count_distinct(x).alias("__d")).agg(F.max("__d")).first()[0]
+    if most is None or most <= MAX_EXACT_DISTINCT:
+        return rows.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile(x, F.array(*[F.lit(float(p)) for p in probs])).alias("__q")
+        ).select(*by, "n", *[F.col("__q")[i].alias(f"q{i}") for i in range(k)])
     eps = 3.0 / GROUP_ACCURACY
     edges = []
     for p in probs:
@@ -153,32 +166,36 @@ def grouped_quantiles(df: DataFrame, value: str, by: list[str], probs: list[floa
         F.min(x).alias("__min"),
         F.max(x).alias("__max"),
     )
-    # Wanted 0-based ranks per probability: floor and ceil of p (n - 1).
-    k = len(probs)
-    ranks = []
+    cols = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("__n") - 1)
-        ranks += [F.floor(pos).cast("bigint").alias(f"__r{2 * i}"), F.ceil(pos).cast("bigint").alias(f"__r{2 * i + 1}")]
-    lo_hi = []
-    for i, p in enumerate(probs):
-        lo = F.col("__min") if p - eps <= 0 else F.col("__e")[2 * i]
-        hi = F.col("__max") if p + eps >= 1 else F.col("__e")[2 * i + 1]
-        lo_hi += [lo.alias(f"__lo{i}"), hi.alias(f"__hi{i}")]
-    brackets = sk.select(*by, "__n", *ranks, *lo_hi)
-    joined = join_stats(rows, brackets, by)
-    counts = joined.groupBy(*by).agg(
+        cols += [
+            F.floor(pos).cast("bigint").alias(f"__ra{i}"),
+            F.ceil(pos).cast("bigint").alias(f"__rb{i}"),
+            (pos - F.floor(pos)).alias(f"__f{i}"),
+            (F.col("__min") if p - eps <= 0 else F.col("__e")[2 * i]).alias(f"__lo{i}"),
+            (F.col("__max") if p + eps >= 1 else F.col("__e")[2 * i + 1]).alias(f"__hi{i}"),
+        ]
+    brackets = checkpointed(sk.select(*by, "__n", *cols))
+    small = brackets.count() <= MAX_BROADCAST_ROWS
+
+    def attach(big: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
+        return big.join(F.broadcast(table) if small else table, on)
+
+    bracket_cols = [c for c in brackets.columns if c not in by]
+    counted = attach(rows, brackets, by).groupBy(*by).agg(
+        *[F.first(c).alias(c) for c in bracket_cols],
         *[F.count_if(x < F.col(f"__lo{i}")).alias(f"__b{i}") for i in range(k)],
         *[F.count_if((x >= F.col(f"__lo{i}")) & (x <= F.col(f"__hi{i}"))).alias(f"__m{i}") for i in range(k)],
     )
-    checked = join_stats(brackets, counts, by)
     ok = F.lit(True)
     for i in range(k):
         b, m = F.col(f"__b{i}"), F.col(f"__m{i}")
-        ok = ok & (b <= F.col(f"__r{2 * i}")) & (F.col(f"__r{2 * i + 1}") < b + m)
-    checked = checked.withColumn("__ok", ok)
+        ok = ok & (b <= F.col(f"__ra{i}")) & (F.col(f"__rb{i}") < b + m)
+    checked = checkpointed(counted.withColumn("__ok", ok))
     good = checked.where("__ok")
-    # Values inside each bracket, counted per distinct value, then a running count.
-    inside = join_stats(rows, good.select(*by, *[f"__lo{i}" for i in range(k)], *[f"__hi{i}" for i in range(k)]), by)
+
+    inside = attach(rows, good.select(*by, *[f"__lo{i}" for i in range(k)], *[f"__hi{i}" for i in range(k)]), by)
     tagged = inside.select(
         *by,
         x,
@@ -190,28 +207,29 @@ def grouped_quantiles(df: DataFrame, value: str, by: list[str], probs: list[floa
     targets = good.select(
         *by,
         F.explode(F.array(*[
-            F.struct(F.lit(i).alias("j"), (F.col(f"__r{2 * i}") - F.col(f"__b{i}")).alias("a"),
-                     (F.col(f"__r{2 * i + 1}") - F.col(f"__b{i}")).alias("b"))
+            F.struct(F.lit(i).alias("j"), (F.col(f"__ra{i}") - F.col(f"__b{i}")).alias("a"),
+                     (F.col(f"__rb{i}") - F.col(f"__b{i}")).alias("b"))
             for i in range(k)
         ])).alias("__t"),
     ).select(*by, F.col("__t.j").alias("__j"), F.col("__t.a").alias("__a"), F.col("__t.b").alias("__bb"))
     # The value at 0-based offset a inside a bracket is the first whose running count exceeds a.
-    picked = join_stats(cum, targets, by + ["__j"]).groupBy(*by, "__j").agg(
+    picked = attach(cum, targets, by + ["__j"]).groupBy(*by, "__j").agg(
         F.min(F.when(F.col("__cum") > F.col("__a"), F.col("__v"))).alias("__va"),
         F.min(F.when(F.col("__cum") > F.col("__bb"), F.col("__v"))).alias("__vb"),
     )
-    frac = {i: F.lit(p) * (F.col("__n") - 1) - F.floor(F.lit(p) * (F.col("__n") - 1)) for i, p in enumerate(probs)}
     wide = picked.groupBy(*by).agg(
         *[F.max(F.when(F.col("__j") == i, F.col("__va"))).alias(f"__va{i}") for i in range(k)],
         *[F.max(F.when(F.col("__j") == i, F.col("__vb"))).alias(f"__vb{i}") for i in range(k)],
     )
-    exact = join_stats(good.select(*by, "__n"), wide, by).select(
+    exact = attach(wide, good.select(*by, "__n", *[f"__f{i}" for i in range(k)]), by).select(
         *by,
         F.col("__n").alias("n"),
-        *[(F.col(f"__va{i}") + (F.col(f"__vb{i}") - F.col(f"__va{i}")) * frac[i]).alias(f"q{i}") for i in range(k)],
+        *[(F.col(f"__va{i}") + (F.col(f"__vb{i}") - F.col(f"__va{i}")) * F.col(f"__f{i}")).alias(f"q{i}") for i in range(k)],
     )
     bad = checked.where(~F.col("__ok")).select(*by)
-    fallback = join_stats(rows, bad, by).groupBy(*by).agg(
+    if bad.count() == 0:
+        return exact
+    fallback = attach(rows, bad, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.percentile(x, F.array(*[F.lit(float(p)) for p in probs])).alias("__q")
     ).select(*by, "n", *[F.col("__q")[i].alias(f"q{i}") for i in range(k)])
     return exact.unionByName(fallback)

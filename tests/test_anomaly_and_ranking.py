@@ -114,7 +114,9 @@ def test_sample_rows_by_fraction_and_with_replacement(spark):
         sample_rows(df, "k", 7)
 
 
-def test_grouped_quantiles_exact_with_ties_and_tiny_groups(spark):
+@pytest.mark.parametrize("exact_limit", [0, 1_000_000], ids=["sketch_search", "exact_buffer"])
+def test_grouped_quantiles_exact_with_ties_and_tiny_groups(spark, monkeypatch, exact_limit):
+    monkeypatch.setattr(quantiles, "MAX_EXACT_DISTINCT", exact_limit)
     rng = np.random.default_rng(1)
     rows = [("a", float(v)) for v in rng.integers(0, 30, 20000)] + [("b", float(v)) for v in rng.normal(size=5000)]
     rows += [("c", 1.0), ("d", 1.0), ("d", 3.0), ("e", None), ("e", float("nan")), ("e", 2.0)]
