@@ -111,10 +111,16 @@ def _risk_fit(good: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 15
 
 
 def class_prior(good: np.ndarray, mixed: np.ndarray, least_share: float = 0.2) -> float:
-    """Share of good documents among ``mixed``, from scores that tell both samples apart."""
+    """Share of good documents among ``mixed``, from scores that tell both samples apart.
+
+    Each region gives an upper bound; two standard errors keep the least of
+    them from being a chance low.
+    """
+    error = lambda share, n: 2 * np.sqrt(share * (1 - share) / n)
     best = 1.0
     for cut in np.quantile(good, np.linspace(0, 1 - least_share, 41)):
-        best = min(best, np.mean(mixed >= cut) / np.mean(good >= cut))
+        of_mixed, of_good = np.mean(mixed >= cut), np.mean(good >= cut)
+        best = min(best, (of_mixed + error(of_mixed, len(mixed))) / max(of_good - error(of_good, len(good)), 1e-9))
     return float(np.clip(best, 0.05, 0.98))
 
 

@@ -22,7 +22,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES_PER_SHARD = 32
+RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 20
 ROWS_PER_PIECE = 5_000_000
 
@@ -51,7 +51,10 @@ def shard_by_size(
     drawn = keyed.where(F.shiftrightunsigned("__u", 11) / float(2**53) < weight)
     cuts = sorted(r[0] for r in drawn.select("__at").collect())  # about ranges * SAMPLES_PER_RANGE keys, whatever the input
     splits = sorted({cuts[len(cuts) * i // ranges] for i in range(1, ranges)}) if cuts else []
-    placed = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="__at", outputCol="__range").transform(keyed)
+    if splits:
+        placed = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="__at", outputCol="__range").transform(keyed)
+    else:
+        placed = keyed.withColumn("__range", F.lit(0.0))
     # A heavily copied key appears among the splits, and so starts a range.
 
     limit = max(1.0, total / ranges)
