@@ -25,6 +25,12 @@ def student_t_two_sided_p(t: Column, df: Column) -> Column:
     return F.when(t.isNotNull() & df.isNotNull(), regularized_beta(x, df / 2, F.lit(0.5)))
 
 
+def chi_square_p(x: Column) -> Column:
+    """Probability that a chi-square variable with one degree of freedom exceeds ``x``."""
+    tail = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), F.sqrt(x / 2).cast("double")).cast("double")
+    return F.when(x.isNotNull(), tail)
+
+
 def welch_t_test(stats: DataFrame, keys: list[str], alpha: float = 0.05, names: tuple[str, str] = ("Control", "Treatment")) -> DataFrame:
     """Welch's unequal-variance t-test of arm A (names[0]) against arm B per key.
 

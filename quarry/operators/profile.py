@@ -196,6 +196,17 @@ def whole_result() -> Window:
     return Window.partitionBy()
 
 
+def bin_number(value: Column, lo: Column, width: Column, bins: int) -> Column:
+    """1-based equal-width bin whose edges, as they are reported, enclose ``value``.
+
+    The division alone can land one bin off, so its result is checked against
+    the edges ``lo + (k - 1) * width`` and ``lo + k * width``.
+    """
+    k = F.floor((value - lo) / width) + 1
+    k = k + F.when(value >= lo + k * width, 1).when(value < lo + (k - 1) * width, -1).otherwise(0)
+    return F.greatest(F.least(k, F.lit(bins)), F.lit(1)).cast("int")
+
+
 def histogram(df: DataFrame, cols: list[str], bins: int, by: list[str] | None = None) -> DataFrame:
     """Equal-width bin counts per column (and group), empty bins included.
 
@@ -213,8 +224,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int, by: list[str] | None =
         .select(
             *keys,
             F.when(F.col("hi") == F.col("lo"), F.lit(1))
-            .otherwise(F.least(F.floor((F.col("value") - F.col("lo")) / width) + 1, F.lit(bins)))
-            .cast("int")
+            .otherwise(bin_number(F.col("value"), F.col("lo"), width, bins))
             .alias("bin"),
         )
         .groupBy(*keys, "bin")

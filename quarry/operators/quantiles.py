@@ -5,7 +5,7 @@ aggregation buffer, which is fine for small domains (money in cents, ages)
 but not for a continuous column (timestamps, scores) over billions of rows.
 Here an approximate quantile sketch (bounded memory) brackets each wanted
 order statistic, a counting pass finds each bracket's rank, and brackets
-are narrowed until they hold few enough values to sort on the driver.
+are narrowed until they hold few enough distinct values to sort on the driver.
 All wanted ranks advance together, so each round is one sketch pass and
 one counting pass, and each round shrinks a bracket by about the sketch
 accuracy: a handful of scans suffices at any scale.
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 MAX_COLLECT = 200_000
 ACCURACY = 100_000
-MAX_ROUNDS = 12
 
 
 def _in(x: Column, lo, hi) -> Column:
@@ -35,23 +34,30 @@ def order_statistics(df: DataFrame, col: str, ranks: list[int], max_collect: int
     # Per rank: current bracket [lo, hi] (None = everything) and the count of values below it.
     window = {r: (None, None, 0) for r in want}
     done: dict[int, float] = {}
-    for _ in range(MAX_ROUNDS):
+    while True:
         active = [r for r in want if r not in done]
         if not active:
             break
-        sizes = data.agg(*[F.count_if(_in(x, *window[r][:2])).alias(f"s{i}") for i, r in enumerate(active)]).first()
-        sizes = {r: sizes[i] for i, r in enumerate(active)}
+        inside = [_in(x, *window[r][:2]) for r in active]
+        found = data.agg(*[F.count_if(c) for c in inside], *[F.approx_count_distinct(F.when(c, x)) for c in inside]).first()
+        sizes = dict(zip(active, found))
+        distinct = dict(zip(active, found[len(active) :]))
         budget = max(1, max_collect // len(active))
-        small = [r for r in active if sizes[r] <= budget]
+        small = [r for r in active if min(sizes[r], 1.2 * distinct[r]) <= budget]
         if small:
             cond = F.lit(False)
             for r in small:
                 cond = cond | _in(x, *window[r][:2])
-            values = sorted(v[0] for v in data.where(cond).collect())
+            # Counted per value, so ties cost one row however heavy they are.
+            values = sorted(map(tuple, data.where(cond).groupBy("__x").count().collect()))
             for r in small:
                 lo, hi, below = window[r]
-                inside = values if lo is None else [v for v in values if lo <= v <= hi]
-                done[r] = inside[r - below]
+                for v, n in values:
+                    if lo is None or lo <= v <= hi:
+                        below += n
+                        if r < below:
+                            done[r] = v
+                            break
         big = [r for r in active if r not in small]
         if not big:
             break
@@ -84,16 +90,16 @@ def order_statistics(df: DataFrame, col: str, ranks: list[int], max_collect: int
             m = counts[f"m{i}"]
             new_lo, new_hi = brackets[r]
             if not (new_below <= r < new_below + m):
-                continue  # the sketch missed; keep the bracket and retry (a new round re-sketches it)
+                # The sketch missed: halve the bracket instead.
+                least, most = sk[f"mn{i}"], sk[f"mx{i}"]
+                middle = least + (most - least) / 2
+                n = data.where(_in(x, lo, hi) & (x <= F.lit(middle))).count()
+                window[r] = (least, middle, below) if r < below + n else (math.nextafter(middle, math.inf), most, below + n)
+                continue
             if new_lo == new_hi:
                 done[r] = new_lo  # every value in the bracket is the same: heavy ties resolve at once
             else:
                 window[r] = (new_lo, new_hi, new_below)
-    for r in want:
-        if r not in done:
-            lo, hi, below = window[r]
-            values = sorted(v[0] for v in data.where(_in(x, lo, hi)).collect())
-            done[r] = values[r - below]
     return [done[r] for r in ranks]
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import canonical_choice, nan_to_null
-from quarry.operators.hypothesis import welch_t_test
+from quarry.operators.hypothesis import chi_square_p, welch_t_test
 from quarry.operators.joins import join_stats
+from quarry.operators.profile import bin_number
 from quarry.operators.quantiles import grouped_quantiles
 from quarry.sources.tables import read_table
 
@@ -44,12 +45,11 @@ def group_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def test_results(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFrame:
-    """Welch t-test of Treatment against Control for every experiment, with the decision."""
-    obs = observations(spark, base)
+def arm_moments(obs: DataFrame) -> DataFrame:
+    """Count, mean and sample variance of both arms, one row per experiment."""
     a = F.col("arm") == "Control"
     b = F.col("arm") == "Treatment"
-    stats = obs.groupBy("experiment").agg(
+    return obs.groupBy("experiment").agg(
         F.count_if(a).alias("n_a"),
         F.avg(F.when(a, F.col("value"))).alias("mean_a"),
         F.var_samp(F.when(a, F.col("value"))).alias("var_a"),
@@ -57,7 +57,11 @@ def test_results(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFra
         F.avg(F.when(b, F.col("value"))).alias("mean_b"),
         F.var_samp(F.when(b, F.col("value"))).alias("var_b"),
     )
-    tested = welch_t_test(stats, ["experiment"], alpha)
+
+
+def test_results(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFrame:
+    """Welch t-test of Treatment against Control for every experiment, with the decision."""
+    tested = welch_t_test(arm_moments(observations(spark, base)), ["experiment"], alpha)
     return tested.select(
         "experiment",
         F.col("n_a").alias("n_control"),
@@ -72,6 +76,55 @@ def test_results(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFra
     )
 
 
+# 2 * (z(0.975) + z(0.8)) ** 2, for a two-sided test at significance 0.05 with 80% power.
+POWER_CONSTANT = 15.6977595
+
+
+def power_of(moments: DataFrame) -> DataFrame:
+    """Observed effect size, and observations each arm needs to detect it with 80% power.
+
+    Effect sizes below 1e-9 count as none and can't be planned for.  Both
+    results are null when an arm has fewer than two rows or neither varies.
+    """
+    usable = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & (F.col("var_a") + F.col("var_b") > 0)
+    effect = F.when(usable, (F.col("mean_b") - F.col("mean_a")) / F.sqrt((F.col("var_a") + F.col("var_b")) / 2))
+    needed = F.when(F.abs("effect_size") >= 1e-9, F.greatest(F.ceil(POWER_CONSTANT / F.col("effect_size") ** 2), F.lit(2)))
+    return moments.withColumn("effect_size", effect).select(
+        "experiment", F.col("n_a").alias("n_control"), F.col("n_b").alias("n_treatment"), "effect_size", needed.cast("double").alias("n_per_arm")
+    )
+
+
+def test_power(spark: SparkSession, base: str) -> DataFrame:
+    """Effect size of every experiment and the sample size that would show it reliably."""
+    return power_of(arm_moments(observations(spark, base)))
+
+
+def assignment_of(obs: DataFrame) -> DataFrame:
+    """Users per arm and in both, with a chi-square test for an even split.
+
+    ``obs`` has experiment, arm and user_id; a user counts once per experiment.
+    """
+    users = obs.groupBy("experiment", "user_id").agg(
+        F.max(F.col("arm") == ARMS[0]).alias("a"), F.max(F.col("arm") == ARMS[1]).alias("b")
+    )
+    counts = users.groupBy("experiment").agg(
+        F.count_if(F.col("a") & ~F.col("b")).alias("n_control"),
+        F.count_if(F.col("b") & ~F.col("a")).alias("n_treatment"),
+        F.count_if(F.col("a") & F.col("b")).alias("n_both"),
+    )
+    once = F.col("n_control") + F.col("n_treatment")
+    tested = counts.withColumn("chi_square", F.when(once > 0, (F.col("n_control") - F.col("n_treatment")) ** 2 / once))
+    return tested.withColumn("p_value", chi_square_p(F.col("chi_square"))).withColumn(
+        "uneven_split", F.coalesce(F.col("p_value") < 0.05, F.lit(False))
+    )
+
+
+def assignment_check(spark: SparkSession, base: str) -> DataFrame:
+    """Whether users of every experiment stayed in one arm and were split evenly."""
+    obs = read_table(spark, base, "experiment_obs").select("experiment", canonical_choice("arm", ARMS).alias("arm"), "user_id")
+    return assignment_of(obs.where(F.col("arm").isNotNull()))
+
+
 def value_density(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
     """Density histogram per experiment and arm on bins shared by both arms."""
     obs = observations(spark, base)
@@ -80,7 +133,7 @@ def value_density(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     counts = (
         join_stats(obs, ranges, ["experiment"])
-        .select("experiment", "arm", F.least(F.floor((F.col("value") - F.col("lo")) / width) + 1, F.lit(bins)).cast("int").alias("bin"))
+        .select("experiment", "arm", bin_number(F.col("value"), F.col("lo"), width, bins).alias("bin"))
         .groupBy("experiment", "arm", "bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -120,7 +173,8 @@ VALUE_DENSITY_SQL = f"""
 WITH {_OBS_CTE},
 r AS (SELECT experiment, min(value) AS lo, max(value) AS hi FROM o GROUP BY 1 HAVING max(value) > min(value)),
 a AS (SELECT experiment, arm, count(*) AS arm_n FROM o GROUP BY 1, 2),
-c AS (SELECT o.experiment, arm, least(floor((value - lo) / ((hi - lo) / 20.0)) + 1, 20)::INT AS bin, count(*) AS n
+c AS (SELECT o.experiment, arm, least(floor((value - lo) / ((hi - lo) / 20.0)) + 1
+                    + (value >= lo + (floor((value - lo) / ((hi - lo) / 20.0)) + 1) * ((hi - lo) / 20.0))::INT - (value < lo + floor((value - lo) / ((hi - lo) / 20.0)) * ((hi - lo) / 20.0))::INT, 20)::INT AS bin, count(*) AS n
       FROM o JOIN r USING (experiment) GROUP BY 1, 2, 3),
 g AS (SELECT a.experiment, arm, arm_n, lo, hi, unnest(range(1, 21))::INT AS bin FROM a JOIN r USING (experiment))
 SELECT g.experiment, g.arm, g.bin, lo + (g.bin - 1) * ((hi - lo) / 20.0) AS bin_lo, lo + g.bin * ((hi - lo) / 20.0) AS bin_hi,

@@ -502,7 +502,8 @@ def _histogram_sql(values_cte: str, keys: str, bins: int) -> str:
 r AS (SELECT {keys}, min(v) AS lo, max(v) AS hi FROM vals WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY ALL),
 b AS (
   SELECT {keys.replace('column_name', 'vals.column_name').replace('stage', 'vals.stage')},
-         CASE WHEN hi = lo THEN 1 ELSE least(floor((v - lo) / ((hi - lo) / {bins}.0)) + 1, {bins}) END::INT AS bin, count(*) AS n
+         CASE WHEN hi = lo THEN 1 ELSE least(floor((v - lo) / ((hi - lo) / {bins}.0)) + 1
+                    + (v >= lo + (floor((v - lo) / ((hi - lo) / {bins}.0)) + 1) * ((hi - lo) / {bins}.0))::INT - (v < lo + floor((v - lo) / ((hi - lo) / {bins}.0)) * ((hi - lo) / {bins}.0))::INT, {bins}) END::INT AS bin, count(*) AS n
   FROM vals JOIN r USING ({keys}) WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY ALL),
 g AS (SELECT {keys}, lo, hi, unnest(range(1, CASE WHEN hi = lo THEN 1 ELSE {bins} END + 1))::INT AS bin FROM r)
 SELECT g.*, CASE WHEN hi = lo THEN lo ELSE lo + (g.bin - 1) * ((hi - lo) / {bins}.0) END AS bin_lo,

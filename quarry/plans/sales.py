@@ -114,7 +114,8 @@ WITH {_ORDERS},
 r AS (SELECT min(sales) AS lo, max(sales) AS hi FROM o),
 b AS (
   SELECT CASE WHEN hi = lo THEN 1
-              ELSE least(floor((sales - lo) / ((hi - lo) / 50.0)) + 1, 50) END::INT AS bin, count(*) AS n
+              ELSE least(floor((sales - lo) / ((hi - lo) / 50.0)) + 1
+                    + (sales >= lo + (floor((sales - lo) / ((hi - lo) / 50.0)) + 1) * ((hi - lo) / 50.0))::INT - (sales < lo + floor((sales - lo) / ((hi - lo) / 50.0)) * ((hi - lo) / 50.0))::INT, 50) END::INT AS bin, count(*) AS n
   FROM o, r WHERE sales IS NOT NULL GROUP BY 1),
 g AS (SELECT unnest(range(1, CASE WHEN hi = lo THEN 1 ELSE 50 END + 1))::INT AS bin, lo, hi FROM r WHERE lo IS NOT NULL)
 SELECT g.bin,

@@ -36,32 +36,42 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables, fitted state and stream progress.
 
-    Reads the session's checkpoint folder.  Only when none is set, as in a
-    local run, a fresh private folder is created and registered.
+    It is the folder that ``spark.checkpoint.dir`` names, so that a later
+    application finds what an earlier one saved.  (Spark's own checkpoints go
+    to a new subfolder of it in every application.)  A local session without
+    that setting gets a private temporary folder; on a cluster that would
+    scatter tables over the machines, so it is an error there.
     """
+    lasting = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if not current:
-            current = tempfile.mkdtemp(prefix="quarry-")
-        spark.sparkContext.setCheckpointDir(current)
-        current = spark.sparkContext.getCheckpointDir() or current
-    return current.rstrip("/")
+        if not lasting and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        spark.sparkContext.setCheckpointDir(lasting or tempfile.mkdtemp(prefix="quarry-"))
+        current = spark.sparkContext.getCheckpointDir()
+    return (lasting or current).rstrip("/")
 
 
 def input_signature(*paths: str) -> str:
-    """Short fingerprint of input paths, including size and mtime when local.
+    """Short fingerprint of path, size and change time of every file under ``paths``.
 
     Written tables and fitted state are keyed by it, so a changed input never
-    reuses results computed from an older one.
+    reuses results computed from an older one.  Files are listed through
+    Hadoop's file systems, so this holds for any store that Spark reads.
     """
+    spark = SparkSession.active()
     h = hashlib.sha1()
     for p in paths:
         h.update(p.encode())
-        local = p[len("file:"):] if p.startswith("file:") else p
-        if os.path.exists(local):
-            st = os.stat(local)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+        path = spark._jvm.org.apache.hadoop.fs.Path(p)
+        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not store.exists(path):
+            continue
+        files, found = store.listFiles(path, True), []
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+        h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 

@@ -1,7 +1,7 @@
 """Stream scoring: read arriving files, score with saved state, append results.
 
 Each job reads its raw table as a file stream with the declared schema,
-drops keys already seen in earlier micro-batches (streaming state), and
+drops repeated keys where the table has any, and
 writes every micro-batch into its own ``batch_id=N`` folder.  A batch that
 is replayed after a failure overwrites its own folder, and the checkpoint
 records which files and batches are done, so a stop and restart neither
@@ -50,13 +50,25 @@ def use_disk_state_store(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
-def run_to_completion(stream: DataFrame, root: str, per_batch: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
-    """Process everything available now, writing each output of each batch idempotently."""
+def run_to_completion(
+    stream: DataFrame,
+    root: str,
+    per_batch: Callable[[DataFrame], dict[str, DataFrame]],
+    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+) -> None:
+    """Process everything available now, writing each output of each batch idempotently.
+
+    ``prepare`` gets the batch and its number first; its result is computed
+    once, for all outputs.
+    """
     use_disk_state_store(stream.sparkSession)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        for name, out in per_batch(batch).items():
+        ready = prepare(batch, batch_id).persist() if prepare else batch
+        for name, out in per_batch(ready).items():
             out.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+        if prepare:
+            ready.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(each)
@@ -67,11 +79,12 @@ def run_to_completion(stream: DataFrame, root: str, per_batch: Callable[[DataFra
     query.awaitTermination()
 
 
-def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """The appended output table (all batches), or an empty table before the first batch."""
+def read_output(spark: SparkSession, root: str, name: str, schema: str, before: int | None = None) -> DataFrame:
+    """The appended output table, of batches ``before`` a number or of all; empty before the first batch."""
     st = T._parse_datatype_string(schema)
     try:
-        return spark.read.schema(st).parquet(f"{root}/{name}").select(*st.fieldNames())
+        rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/{name}")
+        return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*st.fieldNames())
     except AnalysisException:
         return spark.createDataFrame([], st)
 
@@ -132,7 +145,7 @@ def churn_stream(spark: SparkSession, base: str) -> DataFrame:
         s = churn.score(batch, state, model, ["customer_id"])
         return {"scored": s.select("customer_id", F.col("probability_1").alias("churn_probability"), F.col("predicted").alias("predicted_churn"))}
 
-    run_to_completion(stream_table(spark, base, "subscribers").dropDuplicates(["customer_id"]), root, per_batch)
+    run_to_completion(stream_table(spark, base, "subscribers"), root, per_batch)
     return read_output(spark, root, "scored", CHURN_SCHEMA)
 
 
@@ -148,7 +161,7 @@ def employee_stream(spark: SparkSession, base: str) -> DataFrame:
         s = employees.score(batch, state, model, ["employee_id"])
         return {"scored": s.select("employee_id", F.col("probability_1").alias("churn_probability"), F.col("predicted").alias("predicted_churn"))}
 
-    run_to_completion(stream_table(spark, base, "employees").dropDuplicates(["employee_id"]), root, per_batch)
+    run_to_completion(stream_table(spark, base, "employees"), root, per_batch)
     return read_output(spark, root, "scored", EMPLOYEE_SCHEMA)
 
 
@@ -162,15 +175,20 @@ QUARANTINE_SCHEMA = (
 def fraud_stream(spark: SparkSession, base: str) -> DataFrame:
     """Validate and score arriving transactions with the saved isolation forest.
 
-    Re-deliveries and copies of a txn_id already seen add nothing; late
+    Of several deliveries in a batch the earliest counts, as in the batch
+    ingestion; re-deliveries of a txn_id from an earlier batch add nothing; late
     transactions are scored like any other; invalid ones go to a quarantine
     table with the rule they failed.
     """
     state, model = pinned_forest(spark, base)
     root = _root(spark, "fraud_scoring", base, "transactions")
 
-    def per_batch(batch: DataFrame) -> dict[str, DataFrame]:
-        checked = fraud.check(batch)
+    def new_transactions(batch: DataFrame, batch_id: int) -> DataFrame:
+        done = [read_output(spark, root, name, "txn_id bigint", batch_id) for name in ("scored", "quarantine")]
+        first = fraud.first_delivery(batch)
+        return fraud.check(first.join(done[0].union(done[1]), "txn_id", "left_anti"))
+
+    def per_batch(checked: DataFrame) -> dict[str, DataFrame]:
         valid = checked.where(F.col("failed_rule").isNull()).select(*fraud.COLUMNS)
         bad = checked.where(F.col("failed_rule").isNotNull()).select(
             *[c for c in fraud.COLUMNS if c != "location_type"], F.col("raw_location_type").alias("location_type"), "failed_rule"
@@ -178,7 +196,7 @@ def fraud_stream(spark: SparkSession, base: str) -> DataFrame:
         scored = fraud.score_rows(valid, state, model, ["txn_id", "account_id", "event_time", "amount"])
         return {"scored": scored, "quarantine": bad}
 
-    run_to_completion(stream_table(spark, base, "transactions").dropDuplicates(["txn_id"]), root, per_batch)
+    run_to_completion(stream_table(spark, base, "transactions"), root, per_batch, new_transactions)
     return read_output(spark, root, "scored", FRAUD_SCHEMA)
 
 

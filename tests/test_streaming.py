@@ -62,3 +62,14 @@ def test_review_stream_equals_batch(spark, sf001):
     want = sorted(map(tuple, reviews.review_sentiment(spark, sf001).collect()))
     assert got == want
     assert scoring.review_stream(spark, sf001).count() == len(want)
+
+
+def test_fraud_stream_keeps_the_earliest_delivery(spark, odd):
+    """In one batch and in several, the stream accepts what the batch ingestion accepts."""
+    want = {r["txn_id"]: r["amount"] for r in fraud.ingest(spark, odd).select("txn_id", "amount").collect()}
+    for parts in (1, 3):
+        work, folder, slices = _growing_copy(odd, "transactions", parts)
+        for i, part in enumerate(slices):
+            pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
+            out = scoring.fraud_stream(spark, work)
+        assert {r["txn_id"]: r["amount"] for r in out.select("txn_id", "amount").collect()} == want
