@@ -139,8 +139,14 @@ def fit(good: np.ndarray, mixed: np.ndarray) -> QualityModel:
 
 
 def _bounded(rows: DataFrame, most: int) -> np.ndarray:
-    """Measures of at most ``most`` rows, drawn by a hash of the id."""
-    drawn = rows.orderBy(F.xxhash64(F.lit(3), "doc_id"), "doc_id").limit(most).select(*MEASURES)
+    """Measures of at most ``most`` rows, drawn by a hash of the id.
+
+    Most rows are passed over by their hash alone, so that no more than about
+    ``most`` are sorted or sent.
+    """
+    drawn_by = F.shiftrightunsigned(F.xxhash64(F.lit(3), "doc_id"), 11) / float(2**53)
+    share = 1.05 * most / max(1, rows.count())
+    drawn = rows.where(drawn_by < share).orderBy(drawn_by, "doc_id").limit(most).select(*MEASURES)
     return drawn.toPandas().to_numpy(dtype=float).reshape(-1, len(MEASURES))
 
 
