@@ -10,12 +10,13 @@ from quarry.sources.tables import read_table
 from quarry.streaming import scoring
 
 
-def _growing_copy(src_base, table, parts):
+def _growing_copy(src_base, table, parts, order=None):
     """A scratch folder where ``table`` is a folder of Parquet files, first part only."""
     work = tempfile.mkdtemp(prefix="quarry-stream-test-")
     folder = os.path.join(work, f"{table}.parquet")
     os.makedirs(folder)
     data = pq.read_table(os.path.join(src_base, f"{table}.parquet"))
+    data = data.sort_by(order) if order else data
     cut = [round(i * data.num_rows / parts) for i in range(parts + 1)]
     slices = [data.slice(cut[i], cut[i + 1] - cut[i]) for i in range(parts)]
     return work, folder, slices
@@ -65,10 +66,10 @@ def test_review_stream_equals_batch(spark, sf001):
 
 
 def test_fraud_stream_keeps_the_earliest_delivery(spark, odd):
-    """In one batch and in several, the stream accepts what the batch ingestion accepts."""
+    """In one batch in any order, and in several as they arrive, the stream accepts what the batch ingestion accepts."""
     want = {r["txn_id"]: r["amount"] for r in fraud.ingest(spark, odd).select("txn_id", "amount").collect()}
-    for parts in (1, 3):
-        work, folder, slices = _growing_copy(odd, "transactions", parts)
+    for parts, order in ((1, None), (3, "ingest_time")):
+        work, folder, slices = _growing_copy(odd, "transactions", parts, order)
         for i, part in enumerate(slices):
             pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
             out = scoring.fraud_stream(spark, work)
