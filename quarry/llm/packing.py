@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import cache
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,8 +27,9 @@ from quarry.session import ship_package
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 OPEN_SEQUENCES = 8192
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 600_000
 ROWS_OUT = 2000
+TEXTS_AT_ONCE = 1000
 
 
 class OpenSequences:
@@ -70,9 +73,9 @@ class Encoder:
 
     The ids are those of the byte-level BPE in a ``tokenizers`` JSON file;
     strings of special tokens in a text are ordinary text.  Such a tokenizer
-    never joins characters across a single space before a word, so the ids of
-    a text are those of its space-separated chunks, and frequent chunks are
-    remembered.  Texts with other white space next to a space are encoded whole.
+    never joins characters across a single space or line break between words,
+    so the ids of a text are those of its chunks, and chunks are remembered.
+    Texts with more white space in a row are encoded whole.
     """
 
     SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -91,25 +94,50 @@ class Encoder:
         byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
         ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self._encode = tiktoken.Encoding("bpe", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
-        self._uneven = re.compile(r" \s|\s ").search
+        self._uneven = re.compile(r"\s\s").search
         self._known: dict[str, bytes] = {}
+        self._mark = {m: self._ids(m) for m in ".,"}
+        self._break = ranks[b"\n"]
 
     def _ids(self, text: str) -> bytes:
         return self._encode(text).astype("<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        if self._uneven(text) or not text:
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        known, out = self._known, [self._ids(first)]
-        for chunk in rest:
-            ids = known.get(chunk)
-            if ids is None:
-                ids = self._ids(" " + chunk)
-                if len(known) < CACHED_CHUNKS and len(chunk) < 40:
-                    known[chunk] = ids
-            out.append(ids)
-        return b"".join(out)
+    def _learn(self, chunks: set[str]) -> None:
+        """Remember ``chunks``, encoded in two calls: those after a space, and those after a line break."""
+        known = self._known
+        # A closing mark after a letter or digit is a token of its own.
+        closed = {c for c in chunks if c[-1] in ".," and c[-2:-1].isalnum()}
+        new = (chunks - closed) | {w for c in closed if (w := c[:-1]) not in known}
+        lines = [c for c in new if c[0] == "\n"]
+        plain = [c for c in new if c[0] != "\n"]
+        for group, text, lead in ((plain, "".join(f"\n {c}" for c in plain), 1), (lines, "".join(lines), 0)):
+            ids = self._encode(text).astype("<u4")
+            starts = np.flatnonzero(ids == self._break).tolist()
+            data = ids.tobytes()
+            for chunk, start, end in zip(group, starts, [*starts[1:], len(ids)]):
+                known[chunk] = data[4 * (start + lead) : 4 * end]
+        for c in closed:
+            known[c] = known[c[:-1]] + self._mark[c[-1]]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of every text; texts that come together share the work for new chunks."""
+        if len(self._known) > CACHED_CHUNKS:
+            self._known.clear()
+        split = [None if self._whole(t) else t.replace("\n", " \n").split(" ") for t in texts]
+        self._learn({c for s in split if s for c in s[1:] if c not in self._known})
+        known = self._known.__getitem__
+        return [
+            self._ids(t) if s is None else self._ids(s[0]) + b"".join(map(known, s[1:])) for t, s in zip(texts, split)
+        ]
+
+    def _whole(self, text: str) -> bool:
+        return not text or text[0] == "\n" or text[-1].isspace() or self._uneven(text) is not None
+
+
+@cache
+def _encoder(path: str) -> Encoder:
+    """One encoder for each Python worker, which serves many tasks."""
+    return Encoder(path)
 
 
 def cut(total: int, length: int) -> list[tuple[int, int]]:
@@ -136,17 +164,20 @@ def pack(
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         open_ = OpenSequences(length, open_sequences, TaskContext.get().partitionId() << 36)
         rows: list[tuple] = []
         for batch in batches:
-            for doc, value in zip(batch["id"].array, batch["text"].array):
-                ids = encoder.encode(value if isinstance(value, str) else "") + end
-                for piece, (start, size) in enumerate(cut(len(ids) // 4, length)):
-                    rows.append((doc, piece, start, size, ids[4 * start : 4 * (start + size)], *open_.place(size)))
-                if len(rows) >= ROWS_OUT:
-                    yield pd.DataFrame(rows, columns=names)
-                    rows = []
+            for part in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.iloc[part : part + TEXTS_AT_ONCE]
+                encoded = encoder.encode_all([t if isinstance(t, str) else "" for t in some["text"].array])
+                for doc, ids in zip(some["id"].array, encoded):
+                    ids += end
+                    for piece, (start, size) in enumerate(cut(len(ids) // 4, length)):
+                        rows.append((doc, piece, start, size, ids[4 * start : 4 * (start + size)], *open_.place(size)))
+                    if len(rows) >= ROWS_OUT:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows = []
         if rows:
             yield pd.DataFrame(rows, columns=names)
 
