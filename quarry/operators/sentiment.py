@@ -10,9 +10,10 @@ compound = s / sqrt(s^2 + 15), rounded to 4 places.
 A lexicon word without a valence scores nothing but still counts as a
 word (it is not a modifier of the words after it).
 
-Scoring is a per-row expression over arrays (Spark higher-order
-functions), so it needs no shuffle.  The lexicon is inlined as a map when
-its size is within a checked bound; a larger lexicon is joined instead.
+Every token becomes a row with the three tokens before it, and the lexicon is
+joined to each of the four.  Spark broadcasts a small lexicon and shuffles a
+large one; the plan is the same, and a long text costs no more per word than
+a short one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_text
+from quarry.session import checkpointed
 
 # Rule constants of the scorer.
 BOOSTER_INCREMENT = 0.293
@@ -31,27 +33,6 @@ BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 NORMALIZATION_ALPHA = 15.0
 POSITIVE_AT, NEGATIVE_AT = 0.05, -0.05
 LABELS = ["Positive", "Negative", "Neutral"]
-MAX_INLINE_LEXICON = 50_000
-
-_SCORE_SQL = f"""
-aggregate(
-  transform(__info, (e, i) ->
-    CASE WHEN e.kind = 'word' THEN
-      aggregate(sequence(1, 3), e.valence, (v, d) ->
-        CASE WHEN i - d < 0 THEN v
-             WHEN coalesce(__info[i - d].kind, '') = 'word' THEN v
-             WHEN __info[i - d].kind = 'booster_up'
-               THEN v + {BOOSTER_INCREMENT}D * element_at(array({DISTANCE_FACTORS[0]}D, {DISTANCE_FACTORS[1]}D, {DISTANCE_FACTORS[2]}D), d) * signum(v)
-             WHEN __info[i - d].kind = 'booster_down'
-               THEN v - {BOOSTER_INCREMENT}D * element_at(array({DISTANCE_FACTORS[0]}D, {DISTANCE_FACTORS[1]}D, {DISTANCE_FACTORS[2]}D), d) * signum(v)
-             WHEN __info[i - d].kind = 'negator'
-               THEN CASE WHEN __toks[i - d] = 'never' AND __toks[i - d + 1] IN ('so', 'this') THEN v * {NEVER_SO_FACTOR}D
-                         ELSE v * {NEGATION_FACTOR}D END
-             ELSE v END)
-      * CASE WHEN __but = 0 THEN 1.0D WHEN i + 1 < __but THEN {BEFORE_BUT}D WHEN i + 1 > __but THEN {AFTER_BUT}D ELSE 1.0D END
-    END),
-  0.0D, (acc, x) -> acc + coalesce(x, 0.0D))
-"""
 
 
 def tokens(cleaned: Column) -> Column:
@@ -59,55 +40,45 @@ def tokens(cleaned: Column) -> Column:
     return F.filter(F.split(cleaned, " "), lambda t: F.length(t) > 1)
 
 
-def lexicon_map(lexicon: DataFrame, max_entries: int = MAX_INLINE_LEXICON) -> Column | None:
-    """The lexicon as a literal map token -> (kind, valence), or None when it is too large to inline."""
-    if lexicon.count() > max_entries:
-        return None
-    pairs = []
-    for r in lexicon.select("token", "kind", "valence").collect():
-        pairs += [F.lit(r["token"]), F.struct(F.lit(r["kind"]).alias("kind"), F.lit(r["valence"]).cast("double").alias("valence"))]
-    if not pairs:
-        return F.create_map().cast("map<string,struct<kind:string,valence:double>>")
-    return F.map_from_arrays(F.array(*pairs[0::2]), F.array(*pairs[1::2]))
-
-
-def _token_info_by_join(df: DataFrame, key: str, lexicon: DataFrame) -> DataFrame:
-    """__info for a lexicon too large to inline: explode tokens, join, regroup per row."""
-    lex = lexicon.select(F.col("token").alias("__t"), F.struct("kind", F.col("valence").cast("double").alias("valence")).alias("__e"))
-    hits = (
-        df.select(key, F.posexplode("__toks").alias("__p", "__t"))
-        .join(lex, "__t")
-        .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("__p", "__e"))).alias("__m"))
-    )
-    joined = df.join(hits, key, "left")
-    info = F.transform("__toks", lambda t, i: F.when(F.col("__m").isNotNull(), F.try_element_at(F.col("__m"), i)))
-    return joined.withColumn("__info", info).drop("__m")
+def _with_context(toks: Column) -> Column:
+    """Each token (t0) with the three before it (t1 to t3) and its weight by the place of the first "but"."""
+    but = F.array_position(toks, "but")
+
+    def place(t: Column, i: Column) -> Column:
+        weight = F.when((but == 0) | (but == i + 1), 1.0).when(but > i + 1, BEFORE_BUT).otherwise(AFTER_BUT)
+        return F.struct(t.alias("t0"), *[F.get(toks, i - d).alias(f"t{d}") for d in (1, 2, 3)], weight.alias("weight"))
+
+    return F.transform(toks, place)
+
+
+def word_sums(texts: DataFrame, key: str, cleaned: str, lexicon: DataFrame) -> DataFrame:
+    """``key`` and ``total``, the sum of adjusted valences, for every text with a lexicon word."""
+    toks = texts.select(key, tokens(F.col(cleaned)).alias("toks"))
+    rows = toks.select(key, F.explode(_with_context(F.col("toks"))).alias("c")).select(key, "c.*")
+    valence = F.col("valence").cast("double")
+    scoring = lexicon.where("kind = 'word'").select(F.col("token").alias("t0"), F.when(~F.isnan(valence), valence).alias("v"))
+    rows = rows.join(scoring, "t0")
+    for d, factor in enumerate(DISTANCE_FACTORS, 1):
+        modifiers = lexicon.where("kind <> 'word'").select(F.col("token").alias(f"t{d}"), F.col("kind").alias(f"k{d}"))
+        kind, step = F.col(f"k{d}"), BOOSTER_INCREMENT * factor
+        never_so = (F.col(f"t{d}") == "never") & F.col(f"t{d - 1}").isin("so", "this")
+        times = F.when(kind == "negator", F.when(never_so, NEVER_SO_FACTOR).otherwise(NEGATION_FACTOR)).otherwise(1.0)
+        plus = F.when(kind == "booster_up", step).when(kind == "booster_down", -step).otherwise(0.0)
+        rows = rows.join(modifiers, f"t{d}", "left").withColumn("v", F.col("v") * times + F.signum("v") * plus)
+    return rows.groupBy(key).agg(F.coalesce(F.sum(F.col("v") * F.col("weight")), F.lit(0.0)).alias("total"))
 
 
 def score_reviews(df: DataFrame, key: str, text: str, lexicon: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """(keep..., cleaned_text, compound, label) for each row of ``df``."""
+    """(keep..., cleaned_text, compound, label) for each row of ``df``; ``key`` tells the rows apart.
+
+    The cleaned texts are written once, for the words and for the result.
+    """
     keep = keep or [key]
-    cleaned = clean_text(text)
-    base = df.select(*keep, cleaned.alias("cleaned_text")).withColumn("__toks", tokens(F.col("cleaned_text")))
-    lex = lexicon_map(lexicon)
-    if lex is not None:
-        with_info = base.withColumn("__info", F.transform("__toks", lambda t: F.try_element_at(lex, t)))
-    else:
-        with_info = _token_info_by_join(base, key, lexicon)
-    with_info = with_info.withColumn("__but", F.array_position("__toks", "but"))
-    # The sum is its own column so that the compound formula, which uses it
-    # three times, does not walk the tokens three times.
-    summed = with_info.select(
-        *keep,
-        "cleaned_text",
-        F.expr(_SCORE_SQL).alias("__s"),
-        F.coalesce(F.exists("__info", lambda e: e["kind"] == "word"), F.lit(False)).alias("__has_words"),
-    )
-    s = F.col("__s")
-    compound = F.when(F.col("__has_words"), F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), 4)).otherwise(F.lit(0.0))
-    out = summed.select(*keep, "cleaned_text", compound.alias("compound"))
-    return out.withColumn("label", sentiment_label(F.col("compound")))
+    texts = checkpointed(df.select(*dict.fromkeys([key, *keep]), clean_text(text).alias("cleaned_text")))
+    scored = texts.join(word_sums(texts, key, "cleaned_text", lexicon), key, "left")
+    s = F.col("total")
+    compound = F.coalesce(F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), 4), F.lit(0.0))
+    return scored.select(*keep, "cleaned_text", compound.alias("compound")).withColumn("label", sentiment_label(F.col("compound")))
 
 
 def sentiment_label(c: Column) -> Column:

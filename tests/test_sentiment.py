@@ -93,14 +93,18 @@ def test_small_cases(spark):
     _check(got.values(), texts, lex)
 
 
-def test_join_path_matches_inline_map(spark, monkeypatch):
-    lexicon = spark.createDataFrame([("good", 2.0, "word"), ("not", None, "negator")], "token string, valence double, kind string")
-    df = spark.createDataFrame([(1, "not good"), (2, "good good"), (3, None), (4, "nothing here")], "review_id bigint, review_text string")
-    inline = sorted(map(tuple, sentiment.score_reviews(df, "review_id", "review_text", lexicon).collect()))
-    monkeypatch.setattr(sentiment, "MAX_INLINE_LEXICON", 0)
-    monkeypatch.setattr(sentiment.lexicon_map, "__defaults__", (0,))
-    joined = sorted(map(tuple, sentiment.score_reviews(df, "review_id", "review_text", lexicon).collect()))
-    assert inline == joined
+def test_planning_does_not_grow_with_the_lexicon(spark):
+    rows = [("good", 2.0, "word"), ("not", None, "negator"), ("odd", None, "word")]
+    filler = [(f"filler{i}", 1.0, "word") for i in range(20_000)]
+    df = spark.createDataFrame([(1, "not good"), (2, "good good"), (3, None), (4, "nothing here"), (5, "odd")], "review_id bigint, review_text string")
+    results, plans = [], []
+    for entries in (rows, rows + filler):
+        lexicon = spark.createDataFrame(entries, "token string, valence double, kind string")
+        scored = sentiment.score_reviews(df, "review_id", "review_text", lexicon)
+        plans.append(len(scored._jdf.queryExecution().optimizedPlan().toString()))
+        results.append(sorted(map(tuple, scored.collect())))
+    assert results[0] == results[1]
+    assert abs(plans[0] - plans[1]) < 200
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
