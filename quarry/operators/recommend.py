@@ -3,9 +3,10 @@
 Similarity is the cosine of item rating vectors (unrated counts as zero):
 the dot products come from a self-join of ratings on the user, with the
 item pair summed by partial aggregation inside the join's tasks, so what
-is shuffled is one row per (task, item pair), not one per user pair.  A
-user with very many ratings makes a skewed join partition; adaptive
-execution splits it.  Norms run over all raters of an item.
+is shuffled is one row per (task, item pair), not one per user pair.  The
+items of a user with very many ratings are dealt into blocks, and every pair
+of blocks is joined on its own, so that many tasks share the user's pairs.
+Norms run over all raters of an item.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SCORE_UNITS = 1e12
 MAX_BROADCAST_PAIRS = 5_000_000
 # Scored (user, candidate) rows aimed at per task.
 ROWS_PER_TASK = 2_000_000
+# Ratings of one user that are joined or scored together.
+BLOCK_RATINGS = 1_000
 
 
 def latest_ratings(log: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating", ts: str = "rated_at") -> DataFrame:
@@ -60,13 +63,31 @@ def sparsity(current: DataFrame, user: str = "user_id", item: str = "movie_id")
     )
 
 
-def item_similarity(current: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating") -> DataFrame:
+def with_blocks(ratings: DataFrame, block_ratings: int = BLOCK_RATINGS) -> DataFrame:
+    """Append ``blocks``, the number of blocks of the user ``u``, and ``block``, that of the item ``i``."""
+    counts = ratings.groupBy("u").agg(F.ceil(F.count(F.lit(1)) / block_ratings).cast("int").alias("blocks"))
+    heavy = join_stats(ratings, counts.where("blocks > 1"), ["u"], "left")
+    blocks = F.coalesce("blocks", F.lit(1))
+    return heavy.select(*ratings.columns, blocks.alias("blocks"), F.pmod(F.xxhash64("i"), blocks).cast("int").alias("block"))
+
+
+def item_similarity(
+    current: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating", block_ratings: int = BLOCK_RATINGS
+) -> DataFrame:
     """(item_a < item_b, similarity, n_common) for every pair with a common rater."""
     r = current.select(F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("r"))
     norms = r.groupBy("i").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm"))
-    a, b = r.alias("a"), r.alias("b")
+    # Each rating meets every block of its user once, in the cell (low, high) of the two blocks.
+    cells = (
+        with_blocks(r, block_ratings)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("u", "i", "r", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    a, b = cells.alias("a"), cells.alias("b")
+    same_cell = (F.col("a.u") == F.col("b.u")) & (F.col("a.low") == F.col("b.low")) & (F.col("a.high") == F.col("b.high"))
+    once = (F.col("a.low") == F.col("a.high")) | (F.col("a.block") != F.col("b.block"))
     dots = (
-        a.join(b, (F.col("a.u") == F.col("b.u")) & (F.col("a.i") < F.col("b.i")))
+        a.join(b, same_cell & (F.col("a.i") < F.col("b.i")) & once)
         .groupBy(F.col("a.i").alias("item_a"), F.col("b.i").alias("item_b"))
         .agg(F.sum(F.col("a.r") * F.col("b.r")).alias("dot"), F.count(F.lit(1)).alias("n_common"))
     )
@@ -89,56 +110,58 @@ def recommend(
     item: str = "movie_id",
     rating: str = "rating",
     max_broadcast_pairs: int = MAX_BROADCAST_PAIRS,
+    tie_digits: int | None = None,
 ) -> DataFrame:
     """Top-N items per user by summed similarity to the items they liked.
 
     Candidates are all rated items the user has not liked; items with no
-    common rater score 0 and fill the remaining places in item order.  Ties
-    go to the smaller item id.  Returns (user, rank, item, score).
-
-    Likes are grouped per user once; when the similarity table is within
-    ``max_broadcast_pairs`` rows it is broadcast, so scoring, the exclusion
-    of liked items and the per-user top-N all run inside that one
-    user-partitioned layout with no further shuffle.  A larger table is
-    joined by item with a shuffle instead.
+    common rater score 0 and fill the remaining places in item order.  Of equal
+    scores (after rounding to ``tie_digits`` decimals, if given) the smaller item id wins.
+    Returns (user, rank, item, score).
+
+    A similarity table within ``max_broadcast_pairs`` rows is broadcast; a
+    larger one is joined by item with a shuffle.  The likes of a user are dealt
+    over tasks in blocks, each of which adds up its scores before the shuffle.
     """
+    # Scores are summed as whole units of 1e-12 in 64-bit integers: exact and
+    # independent of summation order, so equal similarity sets tie exactly.
+    similarity = similarity.select("item_a", "item_b", F.round(F.col("similarity") * F.lit(SCORE_UNITS)).cast("bigint").alias("units"))
     liked = current.where(F.col(rating) >= like_threshold).select(F.col(user).alias("u"), F.col(item).alias("i"))
-    sym = similarity.select(F.col("item_a").alias("i"), F.col("item_b").alias("j"), "similarity").unionByName(
-        similarity.select(F.col("item_b").alias("i"), F.col("item_a").alias("j"), "similarity")
+    items = current.select(F.col(item).alias("j")).distinct()
+    # Every item is also its own neighbour: that row marks the items a user already likes.
+    neighbours = (
+        similarity.select(F.col("item_a").alias("i"), F.col("item_b").alias("j"), "units")
+        .unionByName(similarity.select(F.col("item_b").alias("i"), F.col("item_a").alias("j"), "units"))
+        .unionByName(items.select(F.col("j").alias("i"), "j", F.lit(None).cast("bigint").alias("units")))
     )
     # Partitions sized from the expected number of (user, liked, neighbour)
     # rows, with an explicit count so that adaptive execution does not merge
     # the small likes table into a few tasks before it expands.
     n_pairs = similarity.count()
-    n_items = max(1, current.select(item).distinct().count())
-    expansion = liked.count() * (2.0 * n_pairs / n_items)
-    spark = current.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(expansion / ROWS_PER_TASK))
-    per_user = liked.repartition(parts, "u").groupBy("u").agg(F.collect_set("i").alias("likes"))
-    exploded = per_user.select("u", "likes", F.explode("likes").alias("i"))
+    expansion = liked.count() * (2.0 * n_pairs / max(1, items.count()))
+    parts = max(current.sparkSession.sparkContext.defaultParallelism, math.ceil(expansion / ROWS_PER_TASK))
     if n_pairs <= max_broadcast_pairs:
-        sym = F.broadcast(sym)
-    pairs = exploded.join(sym, "i").where(~F.array_contains(F.col("likes"), F.col("j")))
-    # Summed as whole units of 1e-12 in 64-bit integers: exact and independent
-    # of summation order (equal similarity sets give exactly equal scores, so
-    # ties fall to the item id), at the speed of a long sum.
-    units = F.round(F.col("similarity") * F.lit(SCORE_UNITS)).cast("bigint")
-    positive = pairs.groupBy("u", "j").agg((F.sum(units) / F.lit(SCORE_UNITS)).alias("score"))
-    w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("j").asc())
-    # Written once to the checkpoint folder: the best candidates and the per-user counts reuse it.
-    best = checkpointed(
-        positive.withColumn("rank", F.row_number().over(w))
-        .withColumn("n_pos", F.count(F.lit(1)).over(Window.partitionBy("u")))
-        .where(F.col("rank") <= top_n)
+        neighbours = F.broadcast(neighbours)
+    positive = (
+        with_blocks(liked)
+        .repartition(parts, "u", "block")
+        .join(neighbours, "i")
+        .groupBy("u", "j")
+        .agg((F.sum("units") / F.lit(SCORE_UNITS)).alias("score"), F.max(F.col("i") == F.col("j")).alias("is_liked"))
+        .where(~F.col("is_liked"))
+        .drop("is_liked")
     )
+    by_score = F.col("score") if tie_digits is None else F.round("score", tie_digits)
+    w = Window.partitionBy("u").orderBy(by_score.desc(), F.col("j").asc())
+    # Written once to the checkpoint folder: the fillers and the result reuse it.
+    best = checkpointed(positive.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n))
 
     # Zero-score padding for users with fewer than top_n positive candidates:
     # the fillers are among the first (top_n + liked + positive) items in id order.
-    items = current.select(F.col(item).alias("j")).distinct()
     ranked_items = global_row_number(items, [("j", False)], "item_rank")
-    counts = per_user.select("u", F.size("likes").alias("n_liked")).join(
-        best.where(F.col("rank") == 1).select("u", "n_pos"), "u", "left"
-    ).select("u", "n_liked", F.coalesce("n_pos", F.lit(0)).alias("n_pos"))
+    n_liked = liked.groupBy("u").agg(F.count(F.lit(1)).cast("int").alias("n_liked"))
+    n_best = best.groupBy("u").agg(F.count(F.lit(1)).cast("int").alias("n_pos"))
+    counts = n_liked.join(n_best, "u", "left").select("u", "n_liked", F.coalesce("n_pos", F.lit(0)).alias("n_pos"))
     needy = counts.where(F.col("n_pos") < top_n).select(
         "u", F.explode(F.sequence(F.lit(1), F.lit(top_n) + F.col("n_liked") + F.col("n_pos"))).alias("item_rank")
     )
