@@ -89,6 +89,29 @@ def classification_report(counts: DataFrame, names: tuple[str, str], with_counts
     return counts.select(F.inline(entries))
 
 
+def multiclass_report(df: DataFrame, actual: str, predicted: str, classes: list[str]) -> DataFrame:
+    """Precision, recall, F1 and support per class, then accuracy, macro and weighted averages."""
+    a, p = F.col(actual), F.col(predicted)
+    counts = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if((a == c) & (p == c)).alias(f"tp{i}") for i, c in enumerate(classes)],
+        *[F.count_if(p == c).alias(f"predicted{i}") for i, c in enumerate(classes)],
+        *[F.count_if(a == c).alias(f"support{i}") for i, c in enumerate(classes)],
+    )
+    scores = []
+    for i in range(len(classes)):
+        tp, flagged, support = F.col(f"tp{i}"), F.col(f"predicted{i}"), F.col(f"support{i}")
+        scores.append((_div0(tp, flagged), _div0(tp, support), _div0(2 * tp, flagged + support), support))
+    n, null = F.col("n"), F.lit(None).cast("double")
+    right = sum((F.col(f"tp{i}") for i in range(len(classes))), F.lit(0))
+    rows = [(c, *s) for c, s in zip(classes, scores)]
+    rows.append(("accuracy", null, null, _div0(right, n), n))
+    rows.append(("macro avg", *[sum((s[k] for s in scores), F.lit(0.0)) / len(classes) for k in range(3)], n))
+    rows.append(("weighted avg", *[_div0(sum((s[k] * s[3] for s in scores), F.lit(0.0)), n) for k in range(3)], n))
+    names = ("precision", "recall", "f1", "support")
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(r[0]).alias("row_label"), *[v.alias(k) for k, v in zip(names, r[1:])]) for r in rows])))
+
+
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """One point per distinct score s: the shares of each class scoring >= s.
 

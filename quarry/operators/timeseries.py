@@ -52,6 +52,30 @@ def moving_average_forecast(
     return actual.unionByName(forecast)
 
 
+def moving_average_backtest(
+    ma: DataFrame, keys: list[str], day: str, value: str, ma_col: str = "moving_avg", horizon: int = 7, season: int = 7
+) -> DataFrame:
+    """Past errors of the moving-average forecast: n, mae, bias and naive_mae per series and horizon.
+
+    ``ma`` has one row per calendar day.  The forecast for a day, h days ahead,
+    is the moving average h days before it; the naive forecast is the value
+    ``season`` days before it.  Days without a value or a forecast don't count.
+    """
+    w = Window.partitionBy(*keys).orderBy(day)
+    forecasts = F.array(
+        *[F.struct(F.lit(h).alias("horizon"), F.lag(ma_col, h).over(w).alias("forecast")) for h in range(1, horizon + 1)]
+    )
+    rows = ma.select(*keys, F.col(value).alias("actual"), F.lag(value, season).over(w).alias("naive"), forecasts.alias("f"))
+    scored = rows.where(F.col("actual").isNotNull()).select(*keys, "actual", "naive", F.inline("f")).where(F.col("forecast").isNotNull())
+    error = F.col("forecast") - F.col("actual")
+    return scored.groupBy(*keys, "horizon").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mae"),
+    )
+
+
 def interpolate_gaps(df: DataFrame, keys: list[str], day: str, value: str, name: str = "filled") -> DataFrame:
     """Fill NULLs linearly over days between neighbours; leading and trailing gaps take the nearest value."""
     before = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)

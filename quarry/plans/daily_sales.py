@@ -6,31 +6,37 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import timeseries as ts
-from quarry.session import input_signature, materialize
-from quarry.sources.tables import read_table, table_path
+from quarry.session import input_signature, materialize, upserted
+from quarry.sources.tables import read_files, table_path
 
 KEYS = ["store_id"]
 
 
-def upsert_loads(current: DataFrame, loads: DataFrame) -> DataFrame:
+def upsert_loads(current: DataFrame | None, loads: DataFrame) -> DataFrame:
     """Apply a night's loads to the daily table: per (store, day) the latest load wins.
 
-    ``current`` and ``loads`` both carry (store_id, day, sales, loaded_at);
-    applying loads in any grouping gives the same table as resolving the
-    whole log at once.
+    ``current`` (None at first) and ``loads`` both carry (store_id, day, sales,
+    loaded_at); applying loads in any grouping gives the same table as
+    resolving the whole log at once.
     """
-    both = current.select("store_id", "day", "sales", "loaded_at").unionByName(loads.select("store_id", "day", "sales", "loaded_at"))
+    rows = loads.select("store_id", "day", "sales", "loaded_at")
+    if current is not None:
+        rows = current.select(*rows.columns).unionByName(rows)
     best = F.max_by(F.struct("sales", "loaded_at"), F.col("loaded_at"))
-    return both.groupBy("store_id", "day").agg(best.alias("b")).select("store_id", "day", "b.sales", "b.loaded_at")
+    return rows.groupBy("store_id", "day").agg(best.alias("b")).select("store_id", "day", "b.sales", "b.loaded_at")
+
+
+def daily_table(spark: SparkSession, base: str) -> DataFrame:
+    """One row per store and loaded day, after the loads that it does not hold yet are merged in."""
+    path = table_path(base, "daily_sales")
+    return upserted(spark, "daily_sales", path, lambda new: read_files(spark, "daily_sales", new), upsert_loads)
 
 
 def regularized(spark: SparkSession, base: str) -> DataFrame:
     """One sales value per store per calendar day from first to last load; missing days NULL."""
 
     def build() -> DataFrame:
-        raw = read_table(spark, base, "daily_sales")
-        latest = ts.latest_load(raw, KEYS, "day", "sales", "loaded_at")
-        return ts.regularize_daily(latest, KEYS, "day", "sales")
+        return ts.regularize_daily(daily_table(spark, base).select("store_id", "day", "sales"), KEYS, "day", "sales")
 
     return materialize(spark, "daily_sales_regularized", input_signature(table_path(base, "daily_sales")), build)
 
@@ -51,6 +57,11 @@ def decomposition(spark: SparkSession, base: str, period: int = 7) -> DataFrame:
     return ts.seasonal_decompose(regularized(spark, base), KEYS, "day", "sales", period)
 
 
+def forecast_backtest(spark: SparkSession, base: str, window: int = 7, horizon: int = 7) -> DataFrame:
+    """Error of the moving-average forecast per store and horizon, beside that of repeating last week."""
+    return ts.moving_average_backtest(moving_average(spark, base, window), KEYS, "day", "sales", "moving_avg", horizon)
+
+
 def weekday_profile(spark: SparkSession, base: str) -> DataFrame:
     """Average daily sales per weekday for each store, Monday first."""
     return ts.weekday_profile(regularized(spark, base), KEYS, "day", "sales")
@@ -89,6 +100,21 @@ SELECT store_id, (last_day + k * INTERVAL 1 DAY)::DATE AS day, 'Forecast' AS kin
 FROM last, range(1, 8) t(k)
 """
 
+FORECAST_BACKTEST_SQL = f"""
+WITH {REGULARIZED_CTE},
+ma AS (
+  SELECT store_id, day, sales,
+    CASE WHEN count(*) OVER w = 7 AND count(sales) OVER w = 7 THEN avg(sales) OVER w END AS moving_avg
+  FROM reg WINDOW w AS (PARTITION BY store_id ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT o.store_id, h::INT AS horizon, count(*) AS n, avg(abs(o.moving_avg - a.sales)) AS mae, avg(o.moving_avg - a.sales) AS bias,
+       avg(abs(p.sales - a.sales)) AS naive_mae
+FROM ma o CROSS JOIN range(1, 8) t(h)
+JOIN reg a ON a.store_id = o.store_id AND a.day = o.day + h::INT
+JOIN reg p ON p.store_id = o.store_id AND p.day = o.day + h::INT - 7
+WHERE o.moving_avg IS NOT NULL AND a.sales IS NOT NULL
+GROUP BY 1, 2
+"""
+
 WEEKDAY_PROFILE_SQL = f"""
 WITH {REGULARIZED_CTE},
 stores AS (SELECT DISTINCT store_id FROM reg),

@@ -125,6 +125,28 @@ def churn_report(spark: SparkSession, base: str) -> DataFrame:
     return metrics.classification_report(counts, REPORT_NAMES, with_counts=True)
 
 
+def churn_fairness(spark: SparkSession, base: str) -> DataFrame:
+    """Confusion counts and error rates of the forest on its test rows, per gender and marital status."""
+    groups = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("category")) for c in ("gender", "marital_status")])
+    people = employees(spark, base).select("employee_id", F.inline(groups))
+    churn, flag = F.col("churn") == 1, F.col("predicted") == 1
+    counts = test_predictions(spark, base).join(people, "employee_id").groupBy("attribute", "category").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(churn & flag).alias("tp"),
+        F.count_if(~churn & flag).alias("fp"),
+        F.count_if(churn & ~flag).alias("fn"),
+        F.count_if(~churn & ~flag).alias("tn"),
+    )
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    return counts.select(
+        "*",
+        F.try_divide(tp + fn, F.col("n")).alias("churn_rate"),
+        F.try_divide(tp + fp, F.col("n")).alias("flagged_rate"),
+        F.try_divide(tp, tp + fn).alias("recall"),
+        F.try_divide(fp, fp + tn).alias("false_positive_rate"),
+    )
+
+
 def roc_curve(spark: SparkSession, base: str) -> DataFrame:
     return metrics.roc_curve(test_predictions(spark, base), "churn", "probability_1").select("threshold", "fpr", "tpr")
 

@@ -9,6 +9,8 @@ exactly the batch model.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from quarry.functions.parsing import canonical_choice
 from quarry.operators import features as fx
 from quarry.operators import isolation_forest as iforest
 from quarry.operators import metrics, profile
+from quarry.operators.activity import recent_activity
+from quarry.operators.models import assemble, fit_forest, positive_probability
 from quarry.operators.quantiles import exact_quantile
-from quarry.operators.ranking import shuffle_rows
-from quarry.session import input_signature, load_json, materialize, read_if_written, save_json, state_path
+from quarry.operators.ranking import global_row_number, shuffle_rows
+from quarry.session import checkpointed, input_signature, load_json, materialize, read_if_written, save_json, state_path
 from quarry.sources.tables import read_table, table_path
 
 # Canonical location types.
@@ -93,7 +97,8 @@ def ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_transactions(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "transactions").dropDuplicates(["txn_id"])
+    """Each txn_id once, by its earliest delivery; invalid transactions included."""
+    return first_delivery(read_table(spark, base, "transactions"))
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
@@ -194,6 +199,64 @@ def anomaly_flag_by_score(spark: SparkSession, base: str, contamination: float =
     return scored.select("txn_id", "score", (F.col("score") < F.lit(offset)).cast("int").alias("is_anomaly"))
 
 
+def velocity(spark: SparkSession, base: str) -> DataFrame:
+    """Recent activity of the account before every clean transaction."""
+    return recent_activity(clean(spark, base).select("txn_id", "account_id", "event_time", "amount"), "account_id", "event_time", "amount").drop("amount")
+
+
+CLASSIFIER_FEATURES = ["amount", "v1", "v2", "v3", "txns_1h", "txns_24h", "amount_24h", "seconds_since_previous", "amount_ratio"]
+THRESHOLDS = range(10, 100, 10)
+TEST_SHARE = 0.25
+
+
+def classifier_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """Fraud probability of the latest quarter of transactions, by a forest fitted on the earlier ones.
+
+    The fitted preparation and the forest are saved for scoring.
+    """
+
+    def build() -> DataFrame:
+        rows = checkpointed(recent_activity(clean(spark, base), "account_id", "event_time", "amount").withColumn("event_seconds", event_seconds()))
+        n_train = rows.count() - math.ceil(TEST_SHARE * rows.count())
+        placed = checkpointed(global_row_number(rows, [("event_seconds", False), ("event_time", False), ("txn_id", False)], "place"))
+        train = placed.where(F.col("place") <= n_train)
+        state = {
+            "scaler": fx.fit_standardizer(train, CLASSIFIER_FEATURES),
+            "vocabulary": fx.fit_vocabulary(train, ["location_type"])["location_type"],
+        }
+        features = [(c, fx.standardized(c, state["scaler"][c])) for c in CLASSIFIER_FEATURES] + fx.one_hot("location_type", state["vocabulary"])
+        weights = fx.balanced_weights(train, "is_fraud")
+        weight = F.lit(1.0)
+        for label, w in weights.items():
+            weight = F.when(F.col("is_fraud") == label, float(w)).otherwise(weight)
+        model = fit_forest(assemble(train.withColumn("weight", weight), ["is_fraud", "weight"], features), "is_fraud", "weight", n_trees=50, max_depth=8, seed=SEED)
+        root = state_path(spark, "models", "fraud_classifier", _sig(base))
+        model.write().overwrite().save(f"{root}/model")
+        save_json(spark, f"{root}/state", state)
+        test = assemble(placed.where(F.col("place") > n_train), ["txn_id", "is_fraud"], features)
+        return positive_probability(model, test, ["txn_id", "is_fraud"])
+
+    return materialize(spark, "fraud_classifier_predictions", _sig(base), build)
+
+
+def classifier_training(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts, precision and recall of the fraud classifier on later transactions, per alert threshold."""
+    fraud = F.col("is_fraud") == 1
+    alert = lambda pct: F.col("probability_1") >= pct / 100
+    counts = classifier_predictions(spark, base).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(fraud).alias("n_fraud"),
+        *[F.count_if(alert(pct) & fraud).alias(f"tp{pct}") for pct in THRESHOLDS],
+        *[F.count_if(alert(pct) & ~fraud).alias(f"fp{pct}") for pct in THRESHOLDS],
+    )
+    rows = [F.struct(F.lit(pct).alias("threshold_pct"), "n_test", "n_fraud", F.col(f"tp{pct}").alias("tp"), F.col(f"fp{pct}").alias("fp")) for pct in THRESHOLDS]
+    return counts.select(F.inline(F.array(*rows))).select(
+        "*",
+        F.coalesce(F.try_divide("tp", F.col("tp") + F.col("fp")), F.lit(0.0)).alias("precision"),
+        F.coalesce(F.try_divide("tp", "n_fraud"), F.lit(0.0)).alias("recall"),
+    )
+
+
 # Reference SQL (DuckDB).
 _CLEAN_CTE = """
 d AS (SELECT * FROM transactions QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY ingest_time) = 1),
@@ -208,6 +271,16 @@ clean AS (
     AND v3 IS NOT NULL AND NOT isnan(v1) AND NOT isnan(v2) AND NOT isnan(v3) AND location_type IS NOT NULL)
 """
 
+VELOCITY_SQL = f"""
+WITH {_CLEAN_CTE}
+SELECT txn_id, account_id, event_time, count(*) OVER h AS txns_1h, count(*) OVER d AS txns_24h, coalesce(sum(amount) OVER d, 0) AS amount_24h,
+       epoch_us(event_time) / 1e6 - epoch_us(max(event_time) OVER e) / 1e6 AS seconds_since_previous, amount / avg(amount) OVER e AS amount_ratio
+FROM clean
+WINDOW h AS (PARTITION BY account_id ORDER BY event_time RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       d AS (PARTITION BY account_id ORDER BY event_time RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       e AS (PARTITION BY account_id ORDER BY event_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
 INGEST_SQL = f"WITH {_CLEAN_CTE} SELECT * FROM clean"
 
 CLASS_BALANCE_SQL = """

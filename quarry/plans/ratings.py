@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from quarry.operators import recommend as rec
 from quarry.operators.joins import join_stats
-from quarry.session import input_signature, materialize
-from quarry.sources.tables import read_table, table_path
+from quarry.session import input_signature, materialize, upserted
+from quarry.sources.tables import read_files, read_table, table_path
 
 
 def latest(spark: SparkSession, base: str) -> DataFrame:
-    """The current-ratings table, resolved from the whole log and written once."""
-    sig = input_signature(table_path(base, "ratings"))
-    return materialize(spark, "current_ratings", sig, lambda: rec.latest_ratings(read_table(spark, base, "ratings")))
+    """The current-ratings table, after the log files that it does not hold yet are merged in."""
+
+    def merge(current: DataFrame | None, newer: DataFrame) -> DataFrame:
+        return rec.latest_ratings(newer) if current is None else rec.upsert_ratings(current, newer)
+
+    return upserted(spark, "current_ratings", table_path(base, "ratings"), lambda new: read_files(spark, "ratings", new), merge)
 
 
 def sparsity(spark: SparkSession, base: str) -> DataFrame:

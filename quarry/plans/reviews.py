@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import sentiment
+from quarry.operators import metrics, sentiment
 from quarry.operators.ranking import seeded_sample
 from quarry.sources.tables import read_table
 
@@ -29,9 +29,21 @@ def sentiment_distribution(spark: SparkSession, base: str) -> DataFrame:
     return sentiment.label_distribution(review_sentiment(spark, base))
 
 
+def star_report(spark: SparkSession, base: str) -> DataFrame:
+    """Sentiment labels against the reviewers' stars: precision, recall and F1 per class, accuracy and averages."""
+    stars = F.col("stars")
+    actual = F.when(stars.isin(4, 5), "Positive").when(stars == 3, "Neutral").when(stars.isin(1, 2), "Negative")
+    rated = distinct_reviews(spark, base).select("*", actual.alias("actual")).where(F.col("actual").isNotNull())
+    labelled = sentiment.score_reviews(rated, "review_id", "review_text", lexicon(spark, base), ["review_id", "actual"])
+    return metrics.multiclass_report(labelled, "actual", "label", ["Positive", "Neutral", "Negative"])
+
+
 def review_sample(spark: SparkSession, base: str, n: int = 5, seed: int = 1) -> DataFrame:
     """A seeded sample of n distinct reviews, text unchanged."""
-    return seeded_sample(distinct_reviews(spark, base).select("review_id", "review_text"), "review_id", n, seed)
+    raw = read_table(spark, base, "reviews")
+    # The ids are drawn first, so that only the drawn texts are moved.
+    drawn = seeded_sample(raw.select("review_id").distinct(), "review_id", n, seed)
+    return raw.select("review_id", "review_text").join(F.broadcast(drawn), "review_id").dropDuplicates(["review_id"])
 
 
 def review_sample_scored(spark: SparkSession, base: str, n: int = 5, seed: int = 1) -> DataFrame:
@@ -105,6 +117,25 @@ labelled AS (
 
 REVIEW_SENTIMENT_SQL = f"WITH {SENTIMENT_CTE} SELECT review_id, product_id, cleaned_text, compound, label FROM labelled"
 
+STAR_REPORT_SQL = f"""
+WITH {SENTIMENT_CTE},
+p AS (
+  SELECT CASE WHEN stars >= 4 THEN 'Positive' WHEN stars = 3 THEN 'Neutral' ELSE 'Negative' END AS actual, label
+  FROM labelled JOIN r USING (review_id) WHERE stars BETWEEN 1 AND 5),
+k AS (
+  SELECT c, (SELECT count(*) FROM p WHERE actual = c AND label = c) AS tp, (SELECT count(*) FROM p WHERE label = c) AS np,
+         (SELECT count(*) FROM p WHERE actual = c) AS support
+  FROM (VALUES ('Positive'), ('Neutral'), ('Negative')) t(c)),
+m AS (
+  SELECT c AS row_label, coalesce(tp / nullif(np, 0), 0) AS precision, coalesce(tp / nullif(support, 0), 0) AS recall,
+         coalesce(2 * tp / nullif(np + support, 0), 0) AS f1, support, tp FROM k)
+SELECT row_label, precision, recall, f1, support FROM m
+UNION ALL SELECT 'accuracy', NULL, NULL, coalesce(sum(tp) / nullif(sum(support), 0), 0), sum(support) FROM m
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM m
+UNION ALL SELECT 'weighted avg', coalesce(sum(precision * support) / nullif(sum(support), 0), 0),
+  coalesce(sum(recall * support) / nullif(sum(support), 0), 0), coalesce(sum(f1 * support) / nullif(sum(support), 0), 0), sum(support) FROM m
+"""
+
 SENTIMENT_DISTRIBUTION_SQL = f"""
 WITH {SENTIMENT_CTE},
 labels AS (SELECT * FROM (VALUES ('Positive'), ('Negative'), ('Neutral')) t(label))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,26 +53,34 @@ def work_dir(spark: SparkSession) -> str:
     return (lasting or current).rstrip("/")
 
 
+def input_files(path: str) -> dict[str, str]:
+    """Size and change time of every file under ``path``, by file name.
+
+    Files are listed through Hadoop's file systems, so this holds for any
+    store that Spark reads.
+    """
+    spark = SparkSession.active()
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = {}
+    if store.exists(root):
+        files = store.listFiles(root, True)
+        while files.hasNext():
+            f = files.next()
+            found[f.getPath().toString()] = f"{f.getLen()}:{f.getModificationTime()}"
+    return found
+
+
 def input_signature(*paths: str) -> str:
     """Short fingerprint of path, size and change time of every file under ``paths``.
 
     Written tables and fitted state are keyed by it, so a changed input never
-    reuses results computed from an older one.  Files are listed through
-    Hadoop's file systems, so this holds for any store that Spark reads.
+    reuses results computed from an older one.
     """
-    spark = SparkSession.active()
     h = hashlib.sha1()
     for p in paths:
         h.update(p.encode())
-        path = spark._jvm.org.apache.hadoop.fs.Path(p)
-        store = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not store.exists(path):
-            continue
-        files, found = store.listFiles(path, True), []
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
-        h.update("\n".join(sorted(found)).encode())
+        h.update("\n".join(sorted(f"{name}:{state}" for name, state in input_files(p).items())).encode())
     return h.hexdigest()[:16]
 
 
@@ -130,6 +139,38 @@ def path_signature(*paths: str) -> str:
     return h.hexdigest()[:16]
 
 
+def upserted(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    read: Callable[[list[str]], DataFrame],
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+) -> DataFrame:
+    """A kept table that takes in the files that arrived under ``path`` since the last call.
+
+    ``read`` reads the new files alone and ``merge`` applies them to the kept
+    table (None at first).  Every change writes a new version and then records
+    which files it holds, so a run that fails half-way leaves the old version
+    in force; old versions stay in the folder.  If a file that was taken in has changed or gone, the table is
+    built anew from all files.
+    """
+    root = state_path(spark, "kept", name, path_signature(path))
+    files = {f: state for f, state in input_files(path).items() if not os.path.basename(f).startswith(("_", "."))}
+    kept = load_json(spark, f"{root}/current") or {"files": {}, "version": None}
+    current = None
+    if kept["version"] and kept["files"].items() <= files.items():
+        current = spark.read.parquet(f"{root}/{kept['version']}")
+        new = sorted(files.keys() - kept["files"].keys())
+        if not new:
+            return current
+    else:
+        new = sorted(files)
+    version = f"version-{uuid.uuid4().hex}"
+    merge(current, read(new or [path])).write.parquet(f"{root}/{version}")
+    save_json(spark, f"{root}/current", {"files": files, "version": version})
+    return spark.read.parquet(f"{root}/{version}")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint folder (created when unset) and read back.
 

@@ -60,6 +60,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(base, name))
 
 
+def read_files(spark: SparkSession, name: str, files: list[str]) -> DataFrame:
+    """Some files of one raw table, with its declared schema."""
+    return spark.read.schema(schema_of(name)).parquet(*files)
+
+
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one raw table: new files under ``<base>/<name>.parquet``.
 

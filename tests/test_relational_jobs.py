@@ -1,6 +1,6 @@
 import pytest
 
-from quarry.plans import daily_sales, experiments, ratings
+from quarry.plans import daily_sales, experiments, fraud, ratings, reviews
 from tests.compare import assert_same
 
 CASES = [
@@ -13,6 +13,9 @@ CASES = [
     (ratings.latest, ratings.LATEST_RATINGS_SQL),
     (ratings.sparsity, ratings.RATING_SPARSITY_SQL),
     (ratings.similarity, ratings.MOVIE_SIMILARITY_SQL),
+    (daily_sales.forecast_backtest, daily_sales.FORECAST_BACKTEST_SQL),
+    (fraud.velocity, fraud.VELOCITY_SQL),
+    (reviews.star_report, reviews.STAR_REPORT_SQL),
     (ratings.recommendations, ratings.MOVIE_RECOMMENDATIONS_SQL),
 ]
 
