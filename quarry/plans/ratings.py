@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import factors
 from quarry.operators import recommend as rec
 from quarry.operators.joins import join_stats
-from quarry.session import input_signature, materialize, upserted
+from quarry.operators.ranking import global_row_number
+from quarry.session import checkpointed, input_signature, materialize, save_json, state_path, upserted
 from quarry.sources.tables import read_files, read_table, table_path
 
 
@@ -40,6 +42,85 @@ def recommendations(spark: SparkSession, base: str, top_n: int = 7) -> DataFrame
     return join_stats(top, movies, ["movie_id"], "left").select("user_id", "rank", "movie_id", "title", "score")
 
 
+def hidden_movie_ranks(spark: SparkSession, base: str, top_n: int = 7) -> DataFrame:
+    """Each evaluated user's hidden movie and its rank by both methods (null if not recommended).
+
+    Of every user with two liked movies or more, the one liked last is hidden.
+    """
+
+    def build() -> DataFrame:
+        current = latest(spark, base)
+        last = F.max(F.struct("rated_at", "movie_id"))
+        several = current.where("rating >= 4").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), last.alias("last")).where("n > 1")
+        hidden = checkpointed(several.select("user_id", F.col("last.movie_id").alias("movie_id")))
+        rest = checkpointed(current.join(hidden, ["user_id", "movie_id"], "left_anti"))
+
+        similar = rec.recommend(rest, checkpointed(rec.item_similarity(rest)), top_n, tie_digits=9)
+        by_similarity = similar.select("user_id", "movie_id", F.col("rank").alias("item_similarity"))
+
+        # A movie's rank for a user is its place among all movies, less the better-placed ones that the user still likes.
+        popular = rest.groupBy("movie_id").agg(F.count_if(F.col("rating") >= 4).alias("likes"))
+        places = checkpointed(global_row_number(popular, [("likes", True), ("movie_id", False)], "place").select("movie_id", "place"))
+        wanted = join_stats(hidden, places, ["movie_id"])
+        liked = join_stats(rest.where("rating >= 4").select("user_id", "movie_id"), places, ["movie_id"]).select("user_id", F.col("place").alias("liked_place"))
+        better = F.count_if(F.col("liked_place") < F.col("place"))
+        by_popularity = (
+            wanted.join(liked, "user_id", "left").groupBy("user_id", "place").agg(better.alias("better"))
+            .select("user_id", (F.col("place") - F.col("better")).cast("int").alias("popularity"))
+            .where(F.col("popularity") <= top_n)
+        )
+        return hidden.join(by_similarity, ["user_id", "movie_id"], "left").join(by_popularity, "user_id", "left")
+
+    return materialize(spark, "hidden_movie_ranks", input_signature(table_path(base, "ratings")), build)
+
+
+def recommendation_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Hit rate and mean reciprocal rank of a hidden liked movie, by item similarity and by popularity."""
+    methods = F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("found")) for m in ("item_similarity", "popularity")])
+    ranks = hidden_movie_ranks(spark, base)
+    totals = ranks.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        *[F.struct(F.count(m).alias("hits"), F.sum(1 / F.col(m)).alias("inverse")).alias(m) for m in ("item_similarity", "popularity")],
+    )
+    return totals.select("n_users", F.inline(methods)).select(
+        "method",
+        "n_users",
+        "found.hits",
+        F.try_divide("found.hits", "n_users").alias("hit_rate"),
+        F.try_divide(F.coalesce("found.inverse", F.lit(0.0)), F.col("n_users")).alias("mean_reciprocal_rank"),
+    )
+
+
+def factor_training(spark: SparkSession, base: str, length: int = 10, penalty: float = 0.2) -> DataFrame:
+    """Matrix factorisation of the current ratings, with its error on each user's last rating.
+
+    The mean and the vectors are saved for scoring.
+    """
+    sig = input_signature(table_path(base, "ratings"))
+    current = latest(spark, base)
+    last = F.max(F.struct("rated_at", "movie_id"))
+    several = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), last.alias("last")).where("n > 1")
+    test_keys = several.select("user_id", F.col("last.movie_id").alias("movie_id"), F.lit(True).alias("in_test"))
+    split = checkpointed(
+        current.join(test_keys, ["user_id", "movie_id"], "left").select("user_id", "movie_id", "rating", F.coalesce("in_test", F.lit(False)).alias("in_test"))
+    )
+    train = split.where("NOT in_test")
+    mean = train.agg(F.avg("rating")).first()[0]
+
+    vectors = materialize(spark, "rating_factors", sig, lambda: factors.fit(train, mean, length, penalty))
+    save_json(spark, state_path(spark, "models", "rating_factors", sig), {"mean": mean})
+    scored = factors.predict(split, vectors, mean)
+    error, off = F.pow(F.col("rating") - F.col("predicted"), 2), F.pow(F.col("rating") - F.lit(mean), 2)
+    test = F.col("in_test")
+    return scored.agg(
+        F.count_if(~test).alias("n_train"),
+        F.count_if(test).alias("n_test"),
+        F.sqrt(F.avg(F.when(test, off))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.when(~test, error))).alias("train_rmse"),
+        F.sqrt(F.avg(F.when(test, error))).alias("test_rmse"),
+    )
+
+
 # Reference SQL (DuckDB).
 LATEST_CTE = """
 lr AS (

@@ -205,6 +205,55 @@ def fraud_stream_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return read_output(spark, root, "quarantine", QUARANTINE_SCHEMA)
 
 
+DELIVERY_SCHEMA = "txn_id bigint, ingest_time timestamp_ntz, hour timestamp_ntz, location_type string, amount decimal(28,8)"
+CHANGE_SCHEMA = "hour timestamp_ntz, location_type string, n bigint, amount decimal(38,8)"
+
+
+def hourly_totals_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Payments and amounts per hour and location type, kept up to date as transactions arrive.
+
+    Only a transaction's earliest delivery counts.  If it arrives after a later
+    one, the batch takes the later one out of its hour and puts the earlier one
+    in.  Each batch appends such changes; the totals are their sums.  Invalid
+    deliveries have no hour.
+    """
+    root = _root(spark, "hourly_totals", base, "transactions")
+    fields = ["ingest_time", "hour", "location_type", "amount"]
+
+    def earlier_deliveries(batch: DataFrame, batch_id: int) -> DataFrame:
+        valid = F.col("failed_rule").isNull()
+        new = fraud.check(fraud.first_delivery(batch)).select(
+            "txn_id",
+            "ingest_time",
+            F.when(valid, F.expr("timestampadd(HOUR, hour(event_time), CAST(CAST(event_time AS DATE) AS TIMESTAMP_NTZ))")).alias("hour"),
+            F.when(valid, F.col("location_type")).alias("location_type"),
+            F.when(valid, F.col("amount").try_cast("decimal(28,8)")).alias("amount"),
+        )
+        seen = read_output(spark, root, "deliveries", DELIVERY_SCHEMA, batch_id).join(new.select("txn_id"), "txn_id", "left_semi")
+        known = seen.groupBy("txn_id").agg(F.min_by(F.struct(*fields), "ingest_time").alias("known"))
+        joined = new.join(known, "txn_id", "left")
+        return joined.where(F.col("known").isNull() | (F.col("ingest_time") < F.col("known.ingest_time")))
+
+    def per_batch(changed: DataFrame) -> dict[str, DataFrame]:
+        moves = F.array(
+            F.struct("hour", "location_type", F.lit(1).cast("long").alias("n"), "amount"),
+            F.struct(
+                F.col("known.hour").alias("hour"), F.col("known.location_type").alias("location_type"),
+                F.lit(-1).cast("long").alias("n"), (-F.col("known.amount")).alias("amount"),
+            ),
+        )
+        changes = changed.select(F.inline(moves)).where(F.col("hour").isNotNull())
+        return {
+            "changes": changes.groupBy("hour", "location_type").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")),
+            "deliveries": changed.select("txn_id", *fields),
+        }
+
+    run_to_completion(stream_table(spark, base, "transactions", max_files_per_trigger), root, per_batch, earlier_deliveries)
+    changes = read_output(spark, root, "changes", CHANGE_SCHEMA)
+    totals = changes.groupBy("hour", "location_type").agg(F.sum("n").alias("n"), F.sum("amount").cast("double").alias("amount"))
+    return totals.where(F.col("n") > 0)
+
+
 REVIEW_SCHEMA = "review_id bigint, product_id bigint, cleaned_text string, compound double, label string"
 
 
