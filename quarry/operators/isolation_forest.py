@@ -164,8 +164,8 @@ def fit(
         for r in sorted(rows, key=lambda r: r["tree"])
     ]
     if len(trees) < n_trees or any(t["size"][0] < m for t in trees):
-        # The pool fell short for some tree (only possible by a freak draw): use every row.
-        return fit(df, key, features, n_trees, n, seed) if fraction < 1.0 else IsolationForestModel(features, m, trees, None)
+        # The pool fell short for some tree (only possible by a freak draw): draw another.
+        return fit(df, key, features, n_trees, max_samples, seed + 1) if fraction < 1.0 else IsolationForestModel(features, m, trees, None)
     return IsolationForestModel(features, m, trees, None)
 
 

@@ -88,6 +88,13 @@ def value_counts(df: DataFrame, cols: list[str], with_share: bool = False) -> Da
     return counts.select("column_name", "value", "n", share.alias("share"))
 
 
+def most_frequent(df: DataFrame, col: str):
+    """The most frequent non-null value, the smallest on ties; None without values."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+    top = counts.orderBy(F.col("__n").desc(), F.col(col).asc()).first()
+    return top[col] if top else None
+
+
 def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """count, mean, sample std, min, linear-interpolated quartiles and max per column.
 

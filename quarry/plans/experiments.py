@@ -16,17 +16,22 @@ from quarry.operators.hypothesis import chi_square_p, welch_t_test
 from quarry.operators.joins import join_stats
 from quarry.operators.profile import bin_number
 from quarry.operators.quantiles import grouped_quantiles
-from quarry.sources.tables import read_table
+from quarry.session import input_signature, materialize
+from quarry.sources.tables import read_table, table_path
 
 ARMS = ["Control", "Treatment"]
 
 
 def observations(spark: SparkSession, base: str) -> DataFrame:
-    """(experiment, arm, value) per distinct observation, canonical arm, value present."""
-    obs = read_table(spark, base, "experiment_obs").dropDuplicates(["obs_id"])
-    return obs.select(
-        "experiment", canonical_choice("arm", ARMS).alias("arm"), nan_to_null("value").alias("value")
-    ).where(F.col("arm").isNotNull() & F.col("value").isNotNull())
+    """(experiment, arm, value) per distinct observation, canonical arm, value present; written once for all jobs."""
+
+    def build() -> DataFrame:
+        obs = read_table(spark, base, "experiment_obs").dropDuplicates(["obs_id"])
+        return obs.select(
+            "experiment", canonical_choice("arm", ARMS).alias("arm"), nan_to_null("value").alias("value")
+        ).where(F.col("arm").isNotNull() & F.col("value").isNotNull())
+
+    return materialize(spark, "observations", input_signature(table_path(base, "experiment_obs")), build)
 
 
 def group_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -68,7 +68,7 @@ def check(df: DataFrame) -> DataFrame:
 
 
 def checked(spark: SparkSession, base: str) -> DataFrame:
-    return materialize(spark, "transactions_checked", _sig(base), lambda: check(first_delivery(read_table(spark, base, "transactions"))))
+    return materialize(spark, "transactions_checked", _sig(base), lambda: check(distinct_transactions(spark, base)))
 
 
 def clean(spark: SparkSession, base: str) -> DataFrame:
@@ -97,8 +97,8 @@ def ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_transactions(spark: SparkSession, base: str) -> DataFrame:
-    """Each txn_id once, by its earliest delivery; invalid transactions included."""
-    return first_delivery(read_table(spark, base, "transactions"))
+    """Each txn_id once, by its earliest delivery; invalid transactions included.  Written once for all jobs."""
+    return materialize(spark, "transactions_distinct", _sig(base), lambda: first_delivery(read_table(spark, base, "transactions")))
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:

@@ -6,8 +6,8 @@ filler email); floor amount at 0 and items at 1; replace impossible ages by
 the running median; cap amounts at the interquartile fences; mask invalid
 emails; derive month and weekday.
 
-Each statistic is a scalar aggregate (partial aggregation, one small
-result), applied back as a literal, so the recipe is a few column-pruned
+Each statistic is one small result (quantiles by a search with bounded
+memory, modes by counting per value), applied back as a literal, so the recipe is a few column-pruned
 scans of one written, de-duplicated table and never joins it to itself.
 """
 
@@ -28,6 +28,7 @@ from quarry.functions.parsing import (
     trim_ws,
 )
 from quarry.operators import profile
+from quarry.operators.quantiles import exact_quantile, exact_quantiles
 from quarry.session import input_signature, materialize, state_path
 from quarry.sources.export import write_csv
 from quarry.sources.tables import read_table, table_path
@@ -100,12 +101,12 @@ def _lit(v) -> Column:
 
 def _imputed(p: DataFrame) -> DataFrame:
     """Gaps filled: median age, mean amount, modal items and rating, filler email."""
-    s = p.agg(
-        F.median("age").alias("age_median"),
-        F.avg("purchase_amount").alias("amount_mean"),
-        F.mode("items_purchased", True).alias("items_mode"),
-        F.mode("rating", True).alias("rating_mode"),
-    ).first().asDict()
+    s = {
+        "age_median": exact_quantile(p, "age", 0.5),
+        "amount_mean": p.agg(F.avg("purchase_amount")).first()[0],
+        "items_mode": profile.most_frequent(p, "items_purchased"),
+        "rating_mode": profile.most_frequent(p, "rating"),
+    }
     return p.select(
         "transaction_id",
         "customer_id",
@@ -132,10 +133,9 @@ def _floored(imputed: DataFrame) -> DataFrame:
 
 def amount_fences(filled: DataFrame) -> dict:
     """Interquartile fences of the filled, floored amounts, with counts outside them."""
-    q = filled.agg(F.percentile("purchase_amount", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()["q"]
-    if q is None:
+    q1, q3 = exact_quantiles(filled, "purchase_amount", [0.25, 0.75])
+    if q1 is None:
         return {"q1": None, "q3": None, "iqr": None, "lower_bound": None, "upper_bound": None}
-    q1, q3 = q
     iqr = q3 - q1
     return {"q1": q1, "q3": q3, "iqr": iqr, "lower_bound": q1 - 1.5 * iqr, "upper_bound": q3 + 1.5 * iqr}
 
@@ -143,9 +143,9 @@ def amount_fences(filled: DataFrame) -> dict:
 def _clean(spark: SparkSession, base: str) -> DataFrame:
     p = parsed_purchases(spark, base)
     filled = _floored(_imputed(p))
-    over = filled.agg(F.median("age")).first()[0]
+    over = exact_quantile(filled, "age", 0.5)
     age_hi = F.when(F.col("age") > 100, _lit(over)).otherwise(F.col("age"))
-    under = filled.select(age_hi.alias("age")).agg(F.median("age")).first()[0]
+    under = exact_quantile(filled.select(age_hi.alias("age")), "age", 0.5)
     age = F.when(age_hi < 18, _lit(under)).otherwise(age_hi)
     fences = amount_fences(filled)
     a = F.col("purchase_amount")
@@ -175,12 +175,26 @@ def cleaned_purchases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purchases_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean the export, write the table, export it as CSV, and return it."""
+    """Clean the export, write the table, export it as CSV, and return it.
+
+    :func:`cleaning_report` tells how many copies were dropped.
+    """
     clean = cleaned_purchases(spark, base)
+    cleaning_report(spark, base)
     write_csv(clean, state_path(spark, "exports", "purchases_clean_csv", _signature(base)))
     return clean
 
 
+def cleaning_report(spark: SparkSession, base: str) -> DataFrame:
+    """One row, kept with the cleaned table: rows read, copies dropped and rows written."""
+
+    def build() -> DataFrame:
+        read, written = raw(spark, base).count(), cleaned_purchases(spark, base).count()
+        return spark.createDataFrame([(read, read - written, written)], "rows_read bigint, copies_dropped bigint, rows_written bigint")
+
+    return materialize(spark, "purchases_cleaning_report", _signature(base), build)
+
+
 def export_path(spark: SparkSession, base: str) -> str:
     return state_path(spark, "exports", "purchases_clean_csv", _signature(base))
 

@@ -1,8 +1,8 @@
 """Retail order exploration: trend, composition, distribution and correlation data.
 
 Orders are de-duplicated on order_id first (repeated order_id rows are
-copies), which is one shuffle on a single key; every job after that is a
-single aggregation with partial aggregation before its shuffle.
+copies) and written once; every job reads the columns it needs from that
+table and aggregates them within each task before its shuffle.
 """
 
 from __future__ import annotations
@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import profile
-from quarry.sources.tables import read_table
+from quarry.session import input_signature, materialize
+from quarry.sources.tables import read_table, table_path
 
 NUMERIC_COLUMNS = ["sales", "profit", "units_sold", "customer_age"]
 TEXT_COLUMNS = ["product_category", "region", "payment_method", "customer_segment"]
 
 
 def orders(spark: SparkSession, base: str) -> DataFrame:
-    """store_orders with each order once."""
-    return read_table(spark, base, "store_orders").dropDuplicates(["order_id"])
+    """store_orders with each order once, written once for all jobs."""
+    signature = input_signature(table_path(base, "store_orders"))
+    return materialize(spark, "orders", signature, lambda: read_table(spark, base, "store_orders").dropDuplicates(["order_id"]))
 
 
 def monthly_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -38,9 +38,9 @@ def test_no_python_evaluation_in_plan(spark, sf001, job):
 
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = plan_text(sales.monthly_totals(spark, sf001))
-    assert "ReadSchema: struct<order_id:bigint,order_ts:timestamp_ntz,sales:double>" in plan
+    assert "ReadSchema: struct<order_ts:timestamp_ntz,sales:double>" in plan and "order_id" not in plan
     plan = plan_text(experiments.group_summary(spark, sf001))
-    assert "ReadSchema: struct<obs_id:bigint,experiment:string,arm:string,value:double>" in plan
+    assert "ReadSchema: struct<experiment:string,arm:string,value:double>" in plan and "obs_id" not in plan
 
 
 def test_forest_scoring_runs_in_arrow_batches(spark, sf001):

@@ -182,3 +182,10 @@ def test_raw_profiles(spark, data_root):
     prev = purchases.preview(spark, base).collect()
     assert [r["rank"] for r in prev] == list(range(1, 11))
     assert [r["transaction_id"] for r in prev] == sorted(raw["transaction_id"])[:10]
+
+
+def test_cleaning_reports_dropped_copies(spark, odd):
+    raw = pd.read_parquet(os.path.join(odd, "purchases.parquet"))
+    report = purchases.cleaning_report(spark, odd).first()
+    kept = raw["transaction_id"].nunique()
+    assert tuple(report) == (len(raw), len(raw) - kept, kept)
