@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import metrics, sentiment
 from quarry.operators.ranking import seeded_sample
-from quarry.sources.tables import read_table
+from quarry.session import input_signature, materialize
+from quarry.sources.tables import read_table, table_path
 
 
 def distinct_reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -20,8 +21,13 @@ def lexicon(spark: SparkSession, base: str) -> DataFrame:
 
 
 def review_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned text, compound score and label for every review."""
-    return sentiment.score_reviews(distinct_reviews(spark, base), "review_id", "review_text", lexicon(spark, base), ["review_id", "product_id"])
+    """Cleaned text, compound score and label for every review, written once for all jobs."""
+
+    def build() -> DataFrame:
+        return sentiment.score_reviews(distinct_reviews(spark, base), "review_id", "review_text", lexicon(spark, base), ["review_id", "product_id"])
+
+    signature = input_signature(table_path(base, "reviews"), table_path(base, "sentiment_lexicon"))
+    return materialize(spark, "review_sentiment", signature, build)
 
 
 def sentiment_distribution(spark: SparkSession, base: str) -> DataFrame:
@@ -33,8 +39,8 @@ def star_report(spark: SparkSession, base: str) -> DataFrame:
     """Sentiment labels against the reviewers' stars: precision, recall and F1 per class, accuracy and averages."""
     stars = F.col("stars")
     actual = F.when(stars.isin(4, 5), "Positive").when(stars == 3, "Neutral").when(stars.isin(1, 2), "Negative")
-    rated = distinct_reviews(spark, base).select("*", actual.alias("actual")).where(F.col("actual").isNotNull())
-    labelled = sentiment.score_reviews(rated, "review_id", "review_text", lexicon(spark, base), ["review_id", "actual"])
+    rated = distinct_reviews(spark, base).select("review_id", actual.alias("actual")).where(F.col("actual").isNotNull())
+    labelled = review_sentiment(spark, base).select("review_id", "label").join(rated, "review_id")
     return metrics.multiclass_report(labelled, "actual", "label", ["Positive", "Neutral", "Negative"])
 
 
