@@ -71,11 +71,12 @@ class OpenSequences:
 class Encoder:
     """Token ids of a text, as packed little-endian 32-bit numbers.
 
-    The ids are those of the byte-level BPE in a ``tokenizers`` JSON file;
-    strings of special tokens in a text are ordinary text.  Such a tokenizer
-    never joins characters across a single space or line break between words,
-    so the ids of a text are those of its chunks, and chunks are remembered.
-    Texts with more white space in a row are encoded whole.
+    The ids are those of the byte-level BPE in a ``tokenizers`` JSON file.
+    An added token that is written out in a text gets its own id, and the
+    stretches around it are encoded by themselves.  Such a tokenizer never
+    joins characters across a single space or line break between words, so the
+    ids of a stretch are those of its chunks, and chunks are remembered.
+    Stretches with more white space in a row are encoded whole.
     """
 
     SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -87,12 +88,15 @@ class Encoder:
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"] for t in spec["added_tokens"]}
+        self._added = {t["content"]: t["id"].to_bytes(4, "little") for t in spec["added_tokens"]}
+        # Of added tokens that start at the same place, the longest counts.
+        any_added = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._stretches = re.compile(f"({any_added})").split if any_added else lambda text: [text]
         # Byte-level vocabularies write each byte as a printable character: itself, or one from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in plain}
         byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
-        ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in self._added}
         self._encode = tiktoken.Encoding("bpe", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
         self._uneven = re.compile(r"\s\s").search
         self._known: dict[str, bytes] = {}
@@ -121,6 +125,12 @@ class Encoder:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Ids of every text; texts that come together share the work for new chunks."""
+        split = [self._stretches(t) for t in texts]  # every second part is an added token
+        plain = iter(self._encode_plain([part for parts in split for part in parts[::2]]))
+        return [b"".join(self._added[part] if i % 2 else next(plain) for i, part in enumerate(parts)) for parts in split]
+
+    def _encode_plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without added tokens."""
         if len(self._known) > CACHED_CHUNKS:
             self._known.clear()
         split = [None if self._whole(t) else t.replace("\n", " \n").split(" ") for t in texts]

@@ -240,13 +240,17 @@ def test_backoff_scores_of_a_small_corpus(spark, docs, empty):
     assert ngram_scores.backoff_scores(empty).count() == 0
 
 
-def test_packing_round_trip(docs, empty):
+def test_packing_round_trip(spark, docs, empty):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = Tokenizer.from_file(path)
-    got = packing.pack(docs, path, length=64).toPandas()
-    for i, text in enumerate(TEXTS):
+    # Made-up texts that write out the tokenizer's added token.
+    marked = ["<|endoftext|>", "GPT-2 ends a text with <|endoftext|> .", "a  <|endoftext|><|endoftext|>\n\nb <|endoftext|"]
+    texts = [*TEXTS, *marked]
+    more = spark.createDataFrame([(len(TEXTS) + i, t) for i, t in enumerate(marked)], "doc_id long, text string")
+    got = packing.pack(docs.select("doc_id", "text").union(more), path, length=64).toPandas()
+    for i, text in enumerate(texts):
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4").tobytes()
         pieces = got[got["doc_id"] == i].sort_values("piece")
         assert zlib.crc32(b"".join(pieces["ids"])) == zlib.crc32(ids)
