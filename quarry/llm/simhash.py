@@ -5,8 +5,10 @@ the hashes of all shingles of a text.  Texts that share most shingles have
 fingerprints that differ in few bits.
 
 Fingerprints within ``distance`` bits meet in the middle: if each emits all
-variants of itself within half that distance, two fingerprints share a
-variant exactly if they are close.  A fingerprint has 2,081 variants within 2
+variants of itself within half that distance, rounded up, close fingerprints
+share a variant.  For an odd distance, some pairs that share one are a bit too
+far apart; so all that share a variant are linked to the one nearest to it,
+which is within reach of the others if any is.  A fingerprint has 2,081 variants within 2
 bits, too many to shuffle as rows.  So each is sent to the few groups of
 leading bits that its variants fall into, and a task makes the variants of
 its group there, in bounded portions.  The leading bits grow with the number
@@ -72,13 +74,13 @@ def with_fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", s
     return docs.selectExpr(f"`{id}` AS id", f"`{text}` AS text").mapInPandas(run, "doc_id long, simhash long")
 
 
-def _masks(bits: range, most: int) -> np.ndarray:
-    """All 64-bit masks with up to ``most`` of ``bits`` set."""
-    return np.array([sum(1 << b for b in c) for r in range(most + 1) for c in combinations(bits, r)], dtype=np.uint64)
+def _masks(bits: range, most: int, least: int = 0) -> np.ndarray:
+    """All 64-bit masks with ``least`` to ``most`` of ``bits`` set."""
+    return np.array([sum(1 << b for b in c) for r in range(least, most + 1) for c in combinations(bits, r)], dtype=np.uint64)
 
 
 def _collisions(marks: np.ndarray, left: np.ndarray, free: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of positions in ``marks`` that share a variant.
+    """Pairs of positions in ``marks`` that share a variant: the one nearest to it, and each of the others.
 
     ``marks`` agree above the lowest ``free`` bits, and each may still change
     ``left`` of those.  A portion that would be too large is split by the next
@@ -97,12 +99,15 @@ def _collisions(marks: np.ndarray, left: np.ndarray, free: int) -> Iterator[tupl
                 at = own | (left > 0)
                 pending.append((owner[at], (marks[at] & ~bit) | side, (left - ~own)[at], free - 1))
             continue
-        made = [(owner[left == k], marks[left == k], _masks(range(free), k)) for k in np.unique(left).tolist()]
+        # Those with most changes left come first, and the stable sort keeps them there.
+        changes = sorted(((k, r) for k in np.unique(left).tolist() for r in range(min(k, free) + 1)), key=lambda c: c[1] - c[0])
+        made = [(owner[left == k], marks[left == k], _masks(range(free), r, r)) for k, r in changes]
         variants = np.concatenate([(m[:, None] ^ masks).ravel() for _, m, masks in made])
         of = np.concatenate([np.repeat(o, len(masks)) for o, _, masks in made])
         order = np.argsort(variants, kind="stable")
-        same = np.flatnonzero(variants[order[1:]] == variants[order[:-1]])
-        yield of[order[same]], of[order[same + 1]]
+        new = np.concatenate(([True], variants[order[1:]] != variants[order[:-1]]))
+        others, firsts = np.flatnonzero(~new), np.flatnonzero(new)
+        yield of[order[firsts[np.searchsorted(firsts, others) - 1]]], of[order[others]]
 
 
 def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -122,9 +127,9 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 def close_fingerprints(marks: DataFrame, distance: int = 4, group_size: int = GROUP_SIZE) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``distance`` bits.
 
-    ``marks`` holds distinct values in ``simhash``.  All pairs that share a
-    variant are found and verified; a group then returns no more links than it
-    needs to connect them, so large families of copies stay small.
+    ``marks`` holds distinct values in ``simhash``.  Links are verified, and a
+    group returns no more of them than it needs to connect its fingerprints, so
+    large families of copies stay small.
     """
     ship_package(marks.sparkSession)
     half = (distance + 1) // 2

@@ -35,20 +35,21 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_close_fingerprints_equal_all_pairs(spark):
+@pytest.mark.parametrize("distance", [1, 3, 4])
+def test_close_fingerprints_equal_all_pairs(spark, distance):
     rng = np.random.default_rng(5)
     marks = rng.integers(-(2**63), 2**63, 300, dtype=np.int64)
     near = [int(np.int64(m) ^ np.array(sum(1 << int(b) for b in rng.choice(63, rng.integers(1, 7), replace=False)), dtype=np.int64)) for m in marks[:150]]
-    marks = sorted({*marks.tolist(), *near, 0, 1, -1})
+    marks = sorted({*marks.tolist(), *near, 0, 1, -1, *(2**40 + i for i in (1, 3, 4, 5))})
     df = spark.createDataFrame([(m,) for m in marks], "simhash long")
     for group in (1, 1024):  # many leading bits, and few
-        roots = {r["node"]: r["component"] for r in connected_components(simhash.close_fingerprints(df, 4, group)).collect()}
+        roots = {r["node"]: r["component"] for r in connected_components(simhash.close_fingerprints(df, distance, group)).collect()}
         root = {m: m for m in marks}
         for _ in marks:
             before = dict(root)
             for a in marks:
                 for b in marks:
-                    if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= 4:
+                    if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= distance:
                         root[a] = root[b] = min(root[a], root[b])
             if before == root:
                 break
