@@ -116,15 +116,18 @@ _DISGUISED = re.compile(
 )
 _DOTS = re.compile(rf"{_MARKED_DOT}|(?<=[A-Za-z0-9])[ ]+dot[ ]+(?=[A-Za-z0-9])", re.I)
 _MARKED = re.compile(r"[\[({<][ ]*(?:at|dot|punkt|point|punto)[ ]*[\])}>]", re.I)
-_NUMBER_TOKENS = frozenset(w + end for w in _NUMBER_WORDS for end in ("", ",", "."))
+_WORD = re.compile(r"\w+")
 
 
 def _spells_digits(lower: str) -> bool:
-    """Whether two words in a row are digits, at least the first of them spelled."""
-    tokens = lower.replace("-", " ").split()
-    if _NUMBER_TOKENS.isdisjoint(tokens):
+    """Whether two words in a row, whatever separates them, are digits and at least one is spelled."""
+    tokens = _WORD.findall(lower.replace("dot", " "))
+    if _NUMBER_WORDS.keys().isdisjoint(tokens):
         return False
-    return any(a in _NUMBER_TOKENS and (b in _NUMBER_TOKENS or b[0].isdigit() or b.startswith(("dot", "(dot"))) for a, b in zip(tokens, tokens[1:]))
+    return any(
+        (a in _NUMBER_WORDS and (b in _NUMBER_WORDS or b[0].isdigit())) or (b in _NUMBER_WORDS and a[0].isdigit())
+        for a, b in zip(tokens, tokens[1:])
+    )
 
 
 def _hides_marks(lower: str) -> bool:

@@ -86,6 +86,8 @@ def test_personal_data_in_disguise():
         "mail john.doe (at) example (dot) com now": ("email", "john.doe (at) example (dot) com"),
         "ｊａｎｅ＠example.com": ("email", "ｊａｎｅ＠example.com"),
         "at 192 dot 168 dot 1 dot 20 end": ("ip", "192 dot 168 dot 1 dot 20"),
+        "at one.two.three.four end": ("ip", "one.two.three.four"),
+        "at (10.0.0.seven) end": ("ip", "10.0.0.seven"),
         "call plus four nine one five one two three four five six": ("phone", "plus four nine one five one two three four five six"),
         "a​b@c​d.com": ("email", "a​b@c​d.com"),
     }
