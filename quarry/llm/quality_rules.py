@@ -34,38 +34,30 @@ KEEP, ABSTAIN, REJECT = 1, 0, -1
 def _repeated_words(w: Column) -> Column:
     """Words inside a 3-word window that occurs at least twice in the text.
 
-    Each window becomes one long: its position in the low bits, as many as
-    the text needs, and its hash in the others (over 50 bits for texts of up
-    to 10,000 words).  After sorting, equal windows are neighbours.
+    Each window becomes its 64-bit hash and its position.  After sorting, equal
+    windows are neighbours.
     """
 
-    def marked(low: Column) -> Column:
-        high = F.bitwise_not(low)
-
-        def covered(keys: Column) -> Column:
-            equal_next = F.filter(
-                F.sequence(F.lit(0), F.size(keys) - 2),
-                lambda i: F.get(keys, i).bitwiseXOR(F.get(keys, i + 1)).bitwiseAND(high) == 0,
-            )
-            position = lambda i: F.get(keys, i).bitwiseAND(low)
-            starts = let(
-                equal_next, lambda x: F.array_union(F.transform(x, position), F.transform(x, lambda i: position(i + 1)))
-            )
-            return let(
-                starts,
-                lambda at: F.size(
-                    F.array_union(F.array_union(at, F.transform(at, lambda p: p + 1)), F.transform(at, lambda p: p + 2))
-                ),
-            )
-
-        windows = F.transform(
-            F.sequence(F.lit(0), F.size(w) - 3),
-            lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(high).bitwiseOR(i.cast("long")),
+    def covered(keys: Column) -> Column:
+        equal_next = F.filter(
+            F.sequence(F.lit(0), F.size(keys) - 2), lambda i: F.get(keys, i)["hash"] == F.get(keys, i + 1)["hash"]
+        )
+        position = lambda i: F.get(keys, i)["at"]
+        starts = let(
+            equal_next, lambda x: F.array_union(F.transform(x, position), F.transform(x, lambda i: position(i + 1)))
+        )
+        return let(
+            starts,
+            lambda at: F.size(
+                F.array_union(F.array_union(at, F.transform(at, lambda p: p + 1)), F.transform(at, lambda p: p + 2))
+            ),
         )
-        return let(F.sort_array(windows), covered)
 
-    low_bits = F.pow(F.lit(2.0), F.ceil(F.log2(F.size(w).cast("double")))).cast("long") - 1
-    return F.when(F.size(w) < 4, F.lit(0)).otherwise(let(low_bits, marked))
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size(w) - 3),
+        lambda i: F.struct(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("hash"), i.alias("at")),
+    )
+    return F.when(F.size(w) < 4, F.lit(0)).otherwise(let(F.sort_array(windows), covered))
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:

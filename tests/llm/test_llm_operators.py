@@ -155,6 +155,12 @@ def test_quality_measures_and_votes(docs, empty):
     assert quality_rules.judge(quality_rules.with_measures(empty)).count() == 0
 
 
+def test_long_texts_repeat_only_equal_words(spark):
+    """Two windows whose hashes agree in the leading 47 bits are still different."""
+    text = " ".join(["19532339 a b", "39154388 a b", *(f"w{i}" for i in range(70_000))])
+    assert quality_rules.with_measures(spark.createDataFrame([(text,)], "text string")).first()["n_repeat_words"] == 0
+
+
 def test_quality_agrees_with_labels(spark, sf001):
     """Votes use no labels; the classifier is judged on documents that it never learned from."""
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
