@@ -14,7 +14,8 @@ affects speed, never results.
 
 Null vectors, and vectors with a null or non-finite component, take no part.
 Shorter vectors count as if filled up with zeros.  Equal scores go to the
-smaller id.  Empty tables give an empty result.
+smaller id.  Rows that share an id take one place: two ids score the largest
+product of any of their rows.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
@@ -52,7 +53,8 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
 class Block:
     """A block of queries with the best candidates seen for each."""
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, turn: np.ndarray, lead: int, k: int):
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, turn: np.ndarray, lead: int, k: int, repeats: bool):
+        self.repeats = repeats  # whether ids may occur on several rows
         self.ids, self.exact, self.k, self.lead, self.turn = ids, queries, k, lead, turn
         turned = queries @ turn
         self.head = turned[:, :lead]
@@ -84,6 +86,12 @@ class Block:
         query = np.concatenate([self.query, query])
         vector = np.concatenate([self.vector, vector])
         score = np.concatenate([self.score, score])
+        if self.repeats:  # only the best of the rows with the same id
+            order = np.lexsort((-score, vector, query))
+            query, vector, score = query[order], vector[order], score[order]
+            best = np.ones(len(query), dtype=bool)
+            best[1:] = (query[1:] != query[:-1]) | (vector[1:] != vector[:-1])
+            query, vector, score = query[best], vector[best], score[best]
         order = np.lexsort((vector, -score, query))
         query, vector, score = query[order], vector[order], score[order]
         rank = np.arange(len(query)) - np.searchsorted(query, query)
@@ -106,6 +114,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id: st
     )
     by_length = checkpointed(usable.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id"))
     n_queries, width = by_length.agg(F.count_if("is_query"), F.max(F.size("v"))).first()
+    repeats = not by_length.groupBy("id").count().where("count > 1").isEmpty()
     longest = by_length.orderBy(F.desc("length"), "id").limit(LONGEST).select("id", "v").toPandas()
     width = width or 0
     first = _matrix(longest["v"], width)
@@ -118,22 +127,24 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id: st
         of_block = F.pmod(F.xxhash64("id"), F.lit(blocks)) == i
         asked = by_length.where(F.col("is_query") & of_block).select("id", "v").toPandas()
         # Scores among the longest vectors, so that no task starts without a bound.
-        start = Block(asked["id"].to_numpy(dtype=np.int64), _matrix(asked["v"], width), turn, lead, k)
+        start = Block(asked["id"].to_numpy(dtype=np.int64), _matrix(asked["v"], width), turn, lead, k, repeats)
         for s in range(0, len(first), CANDIDATES_AT_ONCE):
             start.add(longest["id"].to_numpy(dtype=np.int64)[s : s + CANDIDATES_AT_ONCE], first[s : s + CANDIDATES_AT_ONCE])
         sent = spark.sparkContext.broadcast((start.ids, start.exact, start.least))
-        part = by_length.select("id", "v").mapInPandas(_search(sent, turn, lead, k, width), "query_id long, vec_id long, score long")
+        part = by_length.select("id", "v").mapInPandas(_search(sent, turn, lead, k, width, repeats), "query_id long, vec_id long, score long")
         found = part if found is None else found.union(part)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # Dealt by query first, so that both steps need one shuffle.
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return (
-        found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
     )
 
 
-def _search(sent, turn: np.ndarray, lead: int, k: int, width: int):
+def _search(sent, turn: np.ndarray, lead: int, k: int, width: int, repeats: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, queries, least = sent.value
-        block = Block(ids, queries, turn, lead, k)
+        block = Block(ids, queries, turn, lead, k, repeats)
         block.least = least.copy()
         for batch in batches:
             for s in range(0, len(batch), CANDIDATES_AT_ONCE):

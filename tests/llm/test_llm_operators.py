@@ -237,6 +237,23 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert top_products.top_inner_products(df.limit(0).select("vec_id", F.lit(None).cast("array<long>").alias("vector")), F.lit(True)).count() == 0
 
 
+def test_top_products_of_repeated_rows(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.integers(-50, 50, 4).tolist()) for i in range(60)]
+    other = [(i, rng.integers(-50, 50, 4).tolist()) for i in (0, 1, 20)]  # a second vector for the same id
+    df = spark.createDataFrame([*rows, *rows, *other], "vec_id long, vector array<long>")
+    found = top_products.top_inner_products(df, F.col("vec_id") % 20 == 0, k=5)
+    want = set()
+    for q in (0, 20, 40):
+        score = {}
+        for i, v in [*rows, *other]:
+            score[i] = max([score.get(i, -(10**9)), *(int(np.dot(u, v)) for j, u in [*rows, *other] if j == q)])
+        best = sorted((-s, i) for i, s in score.items() if i != q)[:5]
+        want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_backoff_scores_of_a_small_corpus(spark, docs, empty):
     df = spark.createDataFrame([(1, "a b a b"), (2, "a c"), (3, None)], "doc_id long, text string")
     got = {r["doc_id"]: r for r in ngram_scores.backoff_scores(df).collect()}
