@@ -28,6 +28,7 @@ TURN, BODY, END = "<|turn|>", "<|body|>", "<|end|>"
 CONTROL = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
 PART = "struct<kind:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
+ATTACHMENTS = ("image", "audio", "document")  # parts of any other kind become <|file|>
 PATCH = 14  # pixels on the side of an image patch, one token each
 AUDIO_TOKENS_PER_SECOND = 25
 TOKENS_PER_PAGE = 1024
@@ -63,9 +64,8 @@ def _is_text(part: Column) -> Column:
 
 def _flattened(part: Column) -> Column:
     """What stands for one part in the formatted text."""
-    return F.when(_is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), escape(part["kind"]), F.lit("|>"))
-    )
+    known = F.when(part["kind"].isin(*ATTACHMENTS), part["kind"]).otherwise("file")
+    return F.when(_is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit("<|"), known, F.lit("|>")))
 
 
 def _tokens(part: Column) -> Column:

@@ -99,23 +99,35 @@ _NUMBER_WORDS = {
 _ANY_NUMBER = "|".join(sorted(_NUMBER_WORDS, key=len, reverse=True))
 #: Digits, some of them spelled, in a run of four or more; a plus may be spelled too.
 _SPELLED = re.compile(
-    rf"(?<!\w)(?:plus[ -]+)?(?:(?:{_ANY_NUMBER}|[0-9]+)(?:[ ,.-]+|[ ]*(?:\(dot\)|dot)[ ]*)){{3,}}(?:{_ANY_NUMBER}|[0-9]+)(?!\w)", re.I
+    rf"(?<!\w)(?:plus[ -]++)?(?:(?:{_ANY_NUMBER}|[0-9]++)(?:[ ,.-]++|[ ]*+(?:\(dot\)|dot)[ ]*+)){{3,}}(?:{_ANY_NUMBER}|[0-9]++)(?!\w)", re.I
 )
-_SPELLED_ONE = re.compile(rf"(?<!\w)(?:plus[ -]+|{_ANY_NUMBER})(?!\w)|(?<=[a-z]),?[ ]+(?={_ANY_NUMBER})|plus[ -]+", re.I)
-
-_MARKED_AT = r"[ ]*[\[({<][ ]*at[ ]*[\])}>][ ]*"
-_MARKED_DOT = r"[ ]*[\[({<][ ]*(?:dot|punkt|point|punto)[ ]*[\])}>][ ]*"
-_NAME = r"[A-Za-z0-9._%+-]+"
-_LABEL = r"[A-Za-z0-9-]+"
-_ANY_DOT = rf"(?:{_MARKED_DOT}|[ ]+dot[ ]+|\.)"
-#: An address with a marked at, or with plain "at" and at least one spelled dot.
+_SPELLED_ONE = re.compile(rf"(?<!\w)(?:plus[ -]++|{_ANY_NUMBER})(?!\w)|(?<=[a-z]),?[ ]++(?={_ANY_NUMBER})|plus[ -]++", re.I)
+
+# A run of blanks is only tried from its start, and never given back, so long ones cost nothing.
+_BLANKS = r"(?<![ ])[ ]*+"
+_MARKED_AT = rf"{_BLANKS}[\[({{<][ ]*+at[ ]*+[\])}}>][ ]*+"
+_MARKED_DOT = rf"{_BLANKS}[\[({{<][ ]*+(?:dot|punkt|point|punto)[ ]*+[\])}}>][ ]*+"
+_SPOKEN_DOT = r"(?<=[A-Za-z0-9])[ ]++dot[ ]++(?=[A-Za-z0-9])"
+_LABEL = r"[A-Za-z0-9-]++"
+_ANY_DOT = rf"(?:{_MARKED_DOT}|{_SPOKEN_DOT}|\.)"
+#: A domain whose last part is made of letters.
+_DOMAIN_AHEAD = rf"(?={_LABEL}(?:{_ANY_DOT}{_LABEL})*+(?<=[A-Za-z][A-Za-z]))"
+#: Words that often stand before "at" in ordinary text, besides those that end in -ed or -ing.
+_BEFORE_AT = frozenset(
+    """look looks arrive arrives stay stays work works live lives meet meets met shop shops buy buys bought sold
+    eat eats ate sit sits sat stand stands stood found seen made held kept left be is are was were am been it me us
+    you him her them they he she we i one all not only here there now then today open online free back home up out
+    available time people anyone someone everyone good better best bad even or and""".split()
+)
+#: A marked at, an @ between blanks, or a plain "at" before a domain with a spelled dot.
 _DISGUISED = re.compile(
-    rf"(?P<at>{_MARKED_AT}|[ ]*@[ ]*)(?={_LABEL}{_ANY_DOT}{_LABEL})"
-    rf"|(?P<plain>[ ]+at[ ]+)(?={_LABEL}(?:\.{_LABEL})*(?:{_MARKED_DOT}|[ ]+dot[ ]+){_LABEL})",
+    rf"(?:(?P<marked>{_MARKED_AT})|(?<=[A-Za-z0-9])[ ]++@[ ]++){_DOMAIN_AHEAD}(?={_LABEL}{_ANY_DOT})"
+    rf"|(?P<plain>(?<=[A-Za-z0-9])[ ]++at[ ]++){_DOMAIN_AHEAD}(?={_LABEL}(?:\.{_LABEL})*+(?:{_MARKED_DOT}|{_SPOKEN_DOT}))",
     re.I,
 )
-_DOTS = re.compile(rf"{_MARKED_DOT}|(?<=[A-Za-z0-9])[ ]+dot[ ]+(?=[A-Za-z0-9])", re.I)
-_MARKED = re.compile(r"[\[({<][ ]*(?:at|dot|punkt|point|punto)[ ]*[\])}>]", re.I)
+_DOTS = re.compile(rf"{_MARKED_DOT}|{_SPOKEN_DOT}", re.I)
+_NAME_END = re.compile(r"[A-Za-z0-9._%+-]{1,64}\Z")
+_MARKED = re.compile(r"[\[({<][ ]*+(?:at|dot|punkt|point|punto)[ ]*+[\])}>]", re.I)
 _WORD = re.compile(r"\w+")
 
 
@@ -130,9 +142,16 @@ def _spells_digits(lower: str) -> bool:
     )
 
 
+def _names_someone(text: str, at: int) -> bool:
+    """Whether what stands before the blanks at ``at`` can be the name in an address, not a word of the sentence."""
+    name = _NAME_END.search(text, max(0, at - 64), at)
+    word = name.group().lower() if name else ""
+    return bool(word) and not (word in _BEFORE_AT or word.endswith(("ed", "ing")))
+
+
 def _hides_marks(lower: str) -> bool:
     """Whether a disguised at or dot may be there."""
-    return " dot " in lower or "@ " in lower or " @" in lower or bool(_MARKED.search(lower))
+    return " dot " in lower or " @ " in lower or bool(_MARKED.search(lower))
 
 
 class Normalised:
@@ -197,7 +216,8 @@ def normalise(text: str) -> Normalised | None:
                 edits.append((m.start(), m.end(), _NUMBER_WORDS.get(word) or ("+" if word.startswith("plus") else " ")))
         out.replace(edits)
     if _hides_marks(out.text.lower()):
-        out.replace([(m.start(), m.end(), "@") for m in _DISGUISED.finditer(out.text)])
+        ats = (m for m in _DISGUISED.finditer(out.text) if not m["plain"] or _names_someone(out.text, m.start()))
+        out.replace([(m.start(), m.end(), "@") for m in ats])
         out.replace([(m.start(), m.end(), ".") for m in _DOTS.finditer(out.text)])
     return None if out.text == text else out
 

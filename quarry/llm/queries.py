@@ -44,9 +44,11 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Where every document holds personal data: counts of plain identifiers, their digest, and all spans."""
     found = checkpointed(pii.find_personal_data(_table(spark, base, "documents")))
 
+    def of_kind(kind: str, keep) -> Column:
+        return F.transform(F.filter(kind, keep), lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
     def joined(keep) -> Column:
-        kinds = [F.transform(F.filter(k, keep), lambda s, k=k: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in pii.KINDS]
-        return F.array_join(F.concat(*kinds), ",")
+        return F.array_join(F.concat(*[of_kind(k, keep) for k in pii.KINDS]), ",")
 
     plain = lambda s: ~s["disguised"]
     return found.select(
