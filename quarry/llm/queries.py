@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    exact_dedup,
     ngram_scores,
     packing,
     pii,
@@ -20,6 +21,7 @@ from quarry.llm import (
     quality_rules,
     sharding,
     simhash,
+    token_alignment,
     top_products,
 )
 from quarry.llm.mixing import mix
@@ -121,3 +123,16 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def identical_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Which document stays of those with the same text, for every document."""
+    return exact_dedup.exact_copies(_table(spark, base, "documents"))
+
+
+def token_alignment_report(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(_table(spark, base, "documents"), *paths, hashed=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
