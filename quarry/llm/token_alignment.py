@@ -27,8 +27,8 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import json
 import math
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -41,11 +41,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.packing import Encoder
 from quarry.session import ship_package, work_dir
 
 PARTS = 128
 CHARS_PER_RUN = 12_000_000
 DOCS_PER_RUN = 100_000
+DOCS_AT_ONCE = 500
 CACHED_STRETCHES = 300_000
 RUNS_PER_MERGE = 64
 BYTES_BEFORE_MERGE = 64 << 20
@@ -77,29 +79,39 @@ class Tokenizers:
 
     def __init__(self, byte_path: str, piece_path: str):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._a = Tokenizer.from_file(byte_path)
-        self._a.encode_special_tokens = True
+        with open(byte_path, encoding="utf-8") as f:
+            spec = json.load(f)
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         # Byte-level vocabularies write each byte as a printable character: itself, or one from U+0100 on.
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = (b for b in range(256) if b not in plain)
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-        self._a_bytes = {i: bytes(byte_of[c] for c in t if c in byte_of) for t, i in self._a.get_vocab().items()}
+        special = {t["content"] for t in spec["added_tokens"]}
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
+        self._a = tiktoken.Encoding("bytes", pat_str=Encoder.SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._a_bytes = {i: b for b, i in ranks.items()}
         pieces = map(self._b.id_to_piece, range(self._b.get_piece_size()))
         self._b_bytes = [
             bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces
         ]
         self.size_a, self.size_b = max(self._a_bytes) + 1, len(self._b_bytes)
+        self._a_length = np.array([len(self._a_bytes.get(i, b"")) for i in range(self.size_a)])
+        self._b_length = np.array([len(b) for b in self._b_bytes])
+        self._a_mark = next(i for i, b in self._a_bytes.items() if b == b"\0")
+        self._b_mark = self._b_bytes.index(b"\0")
+        self._most = max(self.size_a, self.size_b)
+        self._written = [f"{i}{end}" for end in ",|;" for i in range(self._most)]
+        #: White space at an end, the mark itself, and the character that B writes for a space.
+        self._needs_own_call = re.compile(r"\A\s|\s\Z|[\0▁]|\A\Z").search
         self._runs_of_blanks = re.compile(r" \s|\s | \Z").search
         self._borders = re.compile(r"(?<=\S)(?= \S)").split
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.counts: list[tuple[int, ...]] = []  # as COUNTS, and whether the bytes are those of the stretch
+        self.counts: list[tuple[int, ...]] = []  # as COUNTS
         self.groups: list[str] = []
         self.pairs: list[bytes] = []
 
@@ -110,41 +122,60 @@ class Tokenizers:
         return text.split(" ")
 
     def learn(self, stretches: set[str]) -> None:
+        """Remember ``stretches``.  They are encoded as one text, with a mark between them that joins nothing."""
         new = [s for s in stretches if s not in self.place]
-        if not new:
-            return
-        encoded = self._a.encode_batch([" " + s for s in new], add_special_tokens=False)
-        for stretch, a, b in zip(new, encoded, self._b.encode(new, num_threads=1)):
-            self.place[stretch] = len(self.counts)
-            self._align(" " + stretch, a.ids, b)
-
-    def _align(self, stretch: str, a: list[int], b: list[int]) -> None:
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == stretch.encode():
-            self.counts.append((0, 0, 0, 0, 0))
-            self.groups.append("")
-            self.pairs.append(b"")
-            return
-        groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-        ahead = len(a_bytes[0]) - len(b_bytes[0])  # bytes by which token i of A ends after token j of B
-        while True:
-            links.append(a[i] * self.size_b + b[j])
-            if ahead == 0:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                from_i, from_j = i, j
-                if i == len(a):
-                    break
-                ahead = len(a_bytes[i]) - len(b_bytes[j])
-            elif ahead > 0:
-                j += 1
-                ahead -= len(b_bytes[j])
-            else:
-                i += 1
-                ahead += len(a_bytes[i])
-        self.counts.append((len(a), len(b), len(groups), len(links), 1))
-        self.groups.append(";".join(groups))
-        self.pairs.append(np.array(links, dtype="<i8").tobytes())
+        odd = [s for s in new if self._needs_own_call(s)]
+        if odd:
+            new = [s for s in new if not self._needs_own_call(s)]
+        if new and not self._align(new):
+            odd += new
+        for stretch in odd:
+            if not self._align([stretch], mark=""):
+                self._remember([stretch], [(0, 0, 0, 0)], [""], [b""])
+
+    def _remember(self, stretches: list[str], counts: list, groups: list[str], pairs: list[bytes]) -> None:
+        self.place.update(zip(stretches, range(len(self.counts), len(self.counts) + len(stretches))))
+        self.counts += counts
+        self.groups += groups
+        self.pairs += pairs
+
+    def _align(self, stretches: list[str], mark: str = "\0") -> bool:
+        """Encode and remember ``stretches``; False if the tokens don't give back their bytes."""
+        text = "".join(f" {s}{mark}" for s in stretches)
+        a, b = self._a.encode_to_numpy(text).astype(np.int64), self._b.encode(text[1:], num_threads=1)
+        if not b"".join(map(self._a_bytes.__getitem__, a.tolist())) == b"".join(map(self._b_bytes.__getitem__, b)) == text.encode():
+            return False
+        b = np.array(b)
+        a_ends, b_ends = np.cumsum(self._a_length[a]), np.cumsum(self._b_length[b])
+        # Between two neighbouring ends of any token lies one link; where both have an end, a group ends.
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        ends = ends[np.diff(ends, append=-1) != 0]
+        of_a, of_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        links = a[of_a] * self.size_b + b[of_b]
+        group_ends = ends[(a_ends[of_a] == ends) & (b_ends[of_b] == ends)]
+        a_group, b_group = np.searchsorted(group_ends, a_ends), np.searchsorted(group_ends, b_ends)
+
+        # All ids as text, those of A before those of B in each group; the last of each carries the mark that follows it.
+        written = np.concatenate([a + (np.diff(a_group, append=-1) != 0) * self._most, b + (np.diff(b_group, append=-1) != 0) * 2 * self._most])
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        written = list(map(self._written.__getitem__, written[order].tolist()))
+
+        if mark:
+            borders = [np.flatnonzero(x == m) for x, m in ((a, self._a_mark), (b, self._b_mark), (links, self._a_mark * self.size_b + self._b_mark))]
+            a_last, b_last, link_last = borders
+            if any(len(x) != len(stretches) for x in borders):
+                return False
+            counts = [np.diff(x, prepend=-1) - 1 for x in (a_last, b_last, a_group[a_last], link_last)]
+        else:
+            counts = [np.array([n]) for n in (len(a), len(b), len(group_ends), len(links))]
+            link_last = np.array([len(links)])
+        n_written = counts[0] + counts[1]
+        at = np.cumsum(n_written + 2 * len(mark)) - n_written - 2 * len(mark)
+        groups = ["".join(written[s:e])[:-1] for s, e in zip(at.tolist(), (at + n_written).tolist())]
+        data = links.astype("<i8").tobytes()
+        pairs = [data[s:e] for s, e in zip((8 * (link_last - counts[3])).tolist(), (8 * link_last).tolist())]
+        self._remember(stretches, list(zip(*(c.tolist() for c in counts))), groups, pairs)
+        return True
 
 
 @cache
@@ -183,19 +214,21 @@ def _runs(docs: DataFrame, paths: tuple[str, str], id: str, text: str, hashed: b
         if len(known.place) > CACHED_STRETCHES:
             known.forget()
         places, groups = [], []
-        for _, value in held:
-            cut = known.stretches(value) if value else []
-            known.learn({s for s in cut if s not in known.place})
-            found = np.fromiter(map(known.place.__getitem__, cut), dtype=np.int64, count=len(cut))
-            if not all(map(known.groups.__getitem__, set(found.tolist()))):
-                found = found[:0]  # some stretch isn't given back exactly
-            lined_up = ";".join(map(known.groups.__getitem__, found.tolist()))
-            groups.append(hashlib.sha256(lined_up.encode()).hexdigest() if hashed and lined_up else lined_up)
-            places.append(found)
+        for first in range(0, len(held), DOCS_AT_ONCE):
+            cuts = [known.stretches(value) if value else [] for _, value in held[first : first + DOCS_AT_ONCE]]
+            known.learn(set().union(*cuts))
+            for cut in cuts:
+                found = list(map(known.place.__getitem__, cut))
+                lined_up = list(map(known.groups.__getitem__, found))
+                if "" in lined_up:  # some stretch isn't given back exactly
+                    found, lined_up = [], []
+                text = ";".join(lined_up)
+                groups.append(hashlib.sha256(text.encode()).hexdigest() if hashed and text else text)
+                places.append(np.array(found, dtype=np.int64))
         used, of_used = np.unique(np.concatenate(places), return_inverse=True)
         n = len(held)
         doc = np.repeat(np.arange(n), [len(p) for p in places])
-        counts = np.array([known.counts[i] for i in used.tolist()], dtype=np.int64).reshape(-1, 5)
+        counts = np.array([known.counts[i] for i in used.tolist()], dtype=np.int64).reshape(-1, 4)
         stats = [sums_by(doc, counts[of_used, c], n) for c in range(4)]
         known_of_docs = pa.RecordBatch.from_arrays(
             [pa.concat_arrays([i for i, _ in held]), *map(pa.array, stats), pa.array(groups, pa.string())], names=["id", *COUNTS, "groups"]
