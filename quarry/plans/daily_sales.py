@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import timeseries as ts
@@ -26,10 +26,50 @@ def upsert_loads(current: DataFrame | None, loads: DataFrame) -> DataFrame:
     return rows.groupBy("store_id", "day").agg(best.alias("b")).select("store_id", "day", "b.sales", "b.loaded_at")
 
 
+def month_number() -> Column:
+    """Months since the year 0.  A night's loads fall in few months, so few parts of a kept table change."""
+    return F.year("day") * 12 + F.month("day")
+
+
 def daily_table(spark: SparkSession, base: str) -> DataFrame:
     """One row per store and loaded day, after the loads that it does not hold yet are merged in."""
     path = table_path(base, "daily_sales")
-    return upserted(spark, "daily_sales", path, lambda new: read_files(spark, "daily_sales", new), upsert_loads)
+    return upserted(spark, "daily_sales", path, lambda new: read_files(spark, "daily_sales", new), upsert_loads, month_number())
+
+
+def nightly_loads(current: DataFrame | None, loads: DataFrame) -> DataFrame:
+    """The last load of each night for every store-day, with the kept ones of ``current``."""
+    rows = loads.select("store_id", "day", F.to_date("loaded_at").alias("night"), "sales", "loaded_at")
+    if current is not None:
+        rows = current.select(*rows.columns).unionByName(rows)
+    last = F.max_by(F.struct("sales", "loaded_at"), F.col("loaded_at"))
+    return rows.groupBy("store_id", "day", "night").agg(last.alias("l")).select("store_id", "day", "night", "l.sales", "l.loaded_at")
+
+
+def as_known(spark: SparkSession, base: str) -> DataFrame:
+    """Each store-day's sales as known on any night, one row for every unbroken run of nights with the same value.
+
+    The history of loads is a kept table, which each night's files extend.
+    """
+    path = table_path(base, "daily_sales")
+    history = upserted(spark, "daily_sales_history", path, lambda new: read_files(spark, "daily_sales", new), nightly_loads, month_number())
+    nights = Window.partitionBy("store_id", "day").orderBy("night")
+    new_value = F.row_number().over(nights).eqNullSafe(1) | ~F.col("sales").eqNullSafe(F.lag("sales").over(nights))
+    runs = history.withColumn("__new", new_value).where("__new")
+    return runs.select(
+        "store_id", "day", F.col("night").alias("known_from"), F.date_sub(F.lead("night").over(nights), 1).alias("known_to"), "sales"
+    )
+
+
+def sales_known_on(runs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (``store_id``, ``day``, ``night``) with ``known`` and ``sales``: what was known that night.
+
+    ``runs`` comes from :func:`as_known`.  ``known`` is false before the first load.
+    """
+    in_force = (F.col("known_from") <= F.col("night")) & (F.col("known_to").isNull() | (F.col("night") <= F.col("known_to")))
+    w, r = wanted.alias("w"), runs.alias("r")
+    same_day = (F.col("w.store_id") == F.col("r.store_id")) & (F.col("w.day") == F.col("r.day"))
+    return w.join(r, same_day & in_force, "left").select("w.*", F.col("known_from").isNotNull().alias("known"), "r.sales")
 
 
 def regularized(spark: SparkSession, base: str) -> DataFrame:
@@ -178,3 +218,14 @@ SELECT store_id, min(day) AS first_day, max(day) AS last_day, count(sales) AS n_
        regr_slope(sales, t) AS slope_per_day, regr_intercept(sales, t) AS intercept
 FROM x GROUP BY 1
 """
+
+AS_KNOWN_SQL = """
+WITH nightly AS (
+  SELECT store_id, day, loaded_at::DATE AS night, sales FROM daily_sales
+  QUALIFY row_number() OVER (PARTITION BY store_id, day, loaded_at::DATE ORDER BY loaded_at DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR sales IS DISTINCT FROM lag(sales) OVER w AS fresh
+  FROM nightly WINDOW w AS (PARTITION BY store_id, day ORDER BY night))
+SELECT store_id, day, night AS known_from, (lead(night) OVER (PARTITION BY store_id, day ORDER BY night) - 1)::DATE AS known_to, sales
+FROM marked WHERE fresh
+"""

@@ -12,6 +12,8 @@ from quarry.operators.ranking import global_row_number
 from quarry.session import checkpointed, input_signature, materialize, save_json, state_path, upserted
 from quarry.sources.tables import read_files, read_table, table_path
 
+USER_PARTS = 64
+
 
 def latest(spark: SparkSession, base: str) -> DataFrame:
     """The current-ratings table, after the log files that it does not hold yet are merged in."""
@@ -19,7 +21,8 @@ def latest(spark: SparkSession, base: str) -> DataFrame:
     def merge(current: DataFrame | None, newer: DataFrame) -> DataFrame:
         return rec.latest_ratings(newer) if current is None else rec.upsert_ratings(current, newer)
 
-    return upserted(spark, "current_ratings", table_path(base, "ratings"), lambda new: read_files(spark, "ratings", new), merge)
+    by_user = F.pmod(F.hash("user_id"), F.lit(USER_PARTS))
+    return upserted(spark, "current_ratings", table_path(base, "ratings"), lambda new: read_files(spark, "ratings", new), merge, by_user)
 
 
 def sparsity(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
@@ -145,30 +145,36 @@ def upserted(
     path: str,
     read: Callable[[list[str]], DataFrame],
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    part: Column,
 ) -> DataFrame:
     """A kept table that takes in the files that arrived under ``path`` since the last call.
 
     ``read`` reads the new files alone and ``merge`` applies them to the kept
-    table (None at first).  Every change writes a new version and then records
-    which files it holds, so a run that fails half-way leaves the old version
-    in force; old versions stay in the folder.  If a file that was taken in has changed or gone, the table is
-    built anew from all files.
+    rows (None at first).  ``part`` gives every row, kept or new, a whole
+    number that merging never changes; only the parts that new rows fall in
+    are read and written again.  A record of files and parts is saved last, so
+    a run that fails half-way leaves the old state in force.  If a file that
+    was taken in has changed or gone, the table is built anew from all files.
     """
-    root = state_path(spark, "kept", name, path_signature(path))
+    root = state_path(spark, "kept", f"{name}-parts", path_signature(path))
     files = {f: state for f, state in input_files(path).items() if not os.path.basename(f).startswith(("_", "."))}
-    kept = load_json(spark, f"{root}/current") or {"files": {}, "version": None}
-    current = None
-    if kept["version"] and kept["files"].items() <= files.items():
-        current = spark.read.parquet(f"{root}/{kept['version']}")
-        new = sorted(files.keys() - kept["files"].keys())
-        if not new:
-            return current
-    else:
-        new = sorted(files)
-    version = f"version-{uuid.uuid4().hex}"
-    merge(current, read(new or [path])).write.parquet(f"{root}/{version}")
-    save_json(spark, f"{root}/current", {"files": files, "version": version})
-    return spark.read.parquet(f"{root}/{version}")
+    kept = load_json(spark, f"{root}/current")
+    if kept is None or not kept["files"].items() <= files.items():
+        kept = {"files": {}, "parts": {}, "empty": None}
+    new = sorted(files.keys() - kept["files"].keys())
+    if new or not kept["empty"]:
+        rows = read(new or [path])
+        touched = {str(r[0]) for r in rows.select(part).distinct().collect()}
+        held = [folder for p, folder in kept["parts"].items() if p in touched]
+        merged = merge(spark.read.parquet(*held) if held else None, rows)
+        version = f"{root}/version-{uuid.uuid4().hex}"
+        # Rebalancing gives each part few files and splits large parts over tasks.
+        merged.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(f"{version}/rows")
+        merged.limit(0).write.parquet(f"{version}/empty")
+        parts = kept["parts"] | {p: f"{version}/rows/part={p}" for p in touched}
+        kept = {"files": files, "parts": parts, "empty": f"{version}/empty"}
+        save_json(spark, f"{root}/current", kept)
+    return spark.read.parquet(*(kept["parts"].values() or [kept["empty"]]))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
