@@ -209,6 +209,18 @@ THRESHOLDS = range(10, 100, 10)
 TEST_SHARE = 0.25
 
 
+def by_age(spark: SparkSession, base: str) -> DataFrame:
+    """Clean transactions with ``in_test``, true for the latest quarter, on which the classifier is tested."""
+
+    def build() -> DataFrame:
+        rows = clean(spark, base).withColumn("event_seconds", event_seconds())
+        placed = global_row_number(rows, [("event_seconds", False), ("event_time", False), ("txn_id", False)], "place")
+        n = rows.count()
+        return placed.select(*COLUMNS, (F.col("place") > n - math.ceil(TEST_SHARE * n)).alias("in_test"))
+
+    return materialize(spark, "transactions_by_age", _sig(base), build)
+
+
 def classifier_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Fraud probability of the latest quarter of transactions, by a forest fitted on the earlier ones.
 

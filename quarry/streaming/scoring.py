@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -53,20 +53,22 @@ def use_disk_state_store(spark: SparkSession) -> None:
 def run_to_completion(
     stream: DataFrame,
     root: str,
-    per_batch: Callable[[DataFrame], dict[str, DataFrame]],
+    per_batch: Callable[[DataFrame, int], dict[str, DataFrame]],
     prepare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> None:
     """Process everything available now, writing each output of each batch idempotently.
 
     ``prepare`` gets the batch and its number first; its result is computed
-    once, for all outputs.
+    once, for all outputs.  Outputs with a column ``part`` are laid out by it,
+    so that later batches can read the parts that they need.
     """
     use_disk_state_store(stream.sparkSession)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ready = prepare(batch, batch_id).persist() if prepare else batch
-        for name, out in per_batch(ready).items():
-            out.write.mode("overwrite").parquet(f"{root}/{name}/batch_id={batch_id}")
+        for name, out in per_batch(ready, batch_id).items():
+            layout = ["part"] if "part" in out.columns else []
+            out.write.mode("overwrite").partitionBy(*layout).parquet(f"{root}/{name}/batch_id={batch_id}")
         if prepare:
             ready.unpersist()
 
@@ -79,14 +81,37 @@ def run_to_completion(
     query.awaitTermination()
 
 
-def read_output(spark: SparkSession, root: str, name: str, schema: str, before: int | None = None) -> DataFrame:
-    """The appended output table, of batches ``before`` a number or of all; empty before the first batch."""
-    st = T._parse_datatype_string(schema)
+def read_output(
+    spark: SparkSession, root: str, name: str, schema: str, before: int | None = None, parts: list[int] | None = None
+) -> DataFrame:
+    """The appended output table; empty before the first batch.
+
+    ``before`` takes only batches before that number, ``parts`` only files of
+    those parts.
+    """
+    st, layout = map(T._parse_datatype_string, (schema, "batch_id bigint, part bigint"))
     try:
-        rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{root}/{name}")
-        return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*st.fieldNames())
+        rows = spark.read.schema(T.StructType([*st, *(f for f in layout if f.name not in st.names)])).parquet(f"{root}/{name}")
     except AnalysisException:
         return spark.createDataFrame([], st)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    if parts is not None:
+        rows = rows.where(F.col("part").isin(parts))
+    return rows.select(*st.fieldNames())
+
+
+#: Transactions are numbered about as they arrive, so a batch and its re-deliveries fall in few ranges of ids.
+IDS_PER_PART = 1 << 18
+
+
+def id_part() -> Column:
+    return F.floor(F.col("txn_id") / IDS_PER_PART)
+
+
+def parts_of(batch: DataFrame, part: Column) -> list[int]:
+    """The parts that a batch touches."""
+    return [r[0] for r in batch.select(part).distinct().collect()]
 
 
 def _root(spark: SparkSession, job: str, base: str, table: str) -> str:
@@ -141,7 +166,7 @@ def churn_stream(spark: SparkSession, base: str) -> DataFrame:
     state, model = pinned_churn_model(spark, base)
     root = _root(spark, "churn_scoring", base, "subscribers")
 
-    def per_batch(batch: DataFrame) -> dict[str, DataFrame]:
+    def per_batch(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         s = churn.score(batch, state, model, ["customer_id"])
         return {"scored": s.select("customer_id", F.col("probability_1").alias("churn_probability"), F.col("predicted").alias("predicted_churn"))}
 
@@ -157,7 +182,7 @@ def employee_stream(spark: SparkSession, base: str) -> DataFrame:
     state, model = pinned_employee_model(spark, base)
     root = _root(spark, "employee_scoring", base, "employees")
 
-    def per_batch(batch: DataFrame) -> dict[str, DataFrame]:
+    def per_batch(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         s = employees.score(batch, state, model, ["employee_id"])
         return {"scored": s.select("employee_id", F.col("probability_1").alias("churn_probability"), F.col("predicted").alias("predicted_churn"))}
 
@@ -184,17 +209,18 @@ def fraud_stream(spark: SparkSession, base: str) -> DataFrame:
     root = _root(spark, "fraud_scoring", base, "transactions")
 
     def new_transactions(batch: DataFrame, batch_id: int) -> DataFrame:
-        done = [read_output(spark, root, name, "txn_id bigint", batch_id) for name in ("scored", "quarantine")]
+        touched = parts_of(batch, id_part())
+        done = [read_output(spark, root, name, "txn_id bigint", batch_id, touched) for name in ("scored", "quarantine")]
         first = fraud.first_delivery(batch)
         return fraud.check(first.join(done[0].union(done[1]), "txn_id", "left_anti"))
 
-    def per_batch(checked: DataFrame) -> dict[str, DataFrame]:
+    def per_batch(checked: DataFrame, _: int) -> dict[str, DataFrame]:
         valid = checked.where(F.col("failed_rule").isNull()).select(*fraud.COLUMNS)
         bad = checked.where(F.col("failed_rule").isNotNull()).select(
             *[c for c in fraud.COLUMNS if c != "location_type"], F.col("raw_location_type").alias("location_type"), "failed_rule"
         )
         scored = fraud.score_rows(valid, state, model, ["txn_id", "account_id", "event_time", "amount"])
-        return {"scored": scored, "quarantine": bad}
+        return {"scored": scored.withColumn("part", id_part()), "quarantine": bad.withColumn("part", id_part())}
 
     run_to_completion(stream_table(spark, base, "transactions"), root, per_batch, new_transactions)
     return read_output(spark, root, "scored", FRAUD_SCHEMA)
@@ -209,6 +235,15 @@ DELIVERY_SCHEMA = "txn_id bigint, ingest_time timestamp_ntz, hour timestamp_ntz,
 CHANGE_SCHEMA = "hour timestamp_ntz, location_type string, n bigint, amount decimal(38,8)"
 
 
+def with_known(new: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of ``new`` that came before what is known of their ``txn_id``, with that as ``known``."""
+    fields = [c for c in new.columns if c != "txn_id"]
+    seen = deliveries.join(new.select("txn_id"), "txn_id", "left_semi")
+    known = seen.groupBy("txn_id").agg(F.min_by(F.struct(*fields), "ingest_time").alias("known"))
+    joined = new.join(known, "txn_id", "left")
+    return joined.where(F.col("known").isNull() | (F.col("ingest_time") < F.col("known.ingest_time")))
+
+
 def hourly_totals_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Payments and amounts per hour and location type, kept up to date as transactions arrive.
 
@@ -229,12 +264,9 @@ def hourly_totals_stream(spark: SparkSession, base: str, max_files_per_trigger:
             F.when(valid, F.col("location_type")).alias("location_type"),
             F.when(valid, F.col("amount").try_cast("decimal(28,8)")).alias("amount"),
         )
-        seen = read_output(spark, root, "deliveries", DELIVERY_SCHEMA, batch_id).join(new.select("txn_id"), "txn_id", "left_semi")
-        known = seen.groupBy("txn_id").agg(F.min_by(F.struct(*fields), "ingest_time").alias("known"))
-        joined = new.join(known, "txn_id", "left")
-        return joined.where(F.col("known").isNull() | (F.col("ingest_time") < F.col("known.ingest_time")))
+        return with_known(new, read_output(spark, root, "deliveries", DELIVERY_SCHEMA, batch_id, parts_of(batch, id_part())))
 
-    def per_batch(changed: DataFrame) -> dict[str, DataFrame]:
+    def per_batch(changed: DataFrame, _: int) -> dict[str, DataFrame]:
         moves = F.array(
             F.struct("hour", "location_type", F.lit(1).cast("long").alias("n"), "amount"),
             F.struct(
@@ -245,7 +277,7 @@ def hourly_totals_stream(spark: SparkSession, base: str, max_files_per_trigger:
         changes = changed.select(F.inline(moves)).where(F.col("hour").isNotNull())
         return {
             "changes": changes.groupBy("hour", "location_type").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")),
-            "deliveries": changed.select("txn_id", *fields),
+            "deliveries": changed.select("txn_id", *fields, id_part().alias("part")),
         }
 
     run_to_completion(stream_table(spark, base, "transactions", max_files_per_trigger), root, per_batch, earlier_deliveries)
@@ -262,7 +294,7 @@ def review_stream(spark: SparkSession, base: str) -> DataFrame:
     lex = pinned_lexicon(spark, base)
     root = _root(spark, "review_sentiment", base, "reviews")
 
-    def per_batch(batch: DataFrame) -> dict[str, DataFrame]:
+    def per_batch(batch: DataFrame, _: int) -> dict[str, DataFrame]:
         return {"scored": sentiment.score_reviews(batch, "review_id", "review_text", lex, ["review_id", "product_id"])}
 
     run_to_completion(stream_table(spark, base, "reviews").dropDuplicates(["review_id"]), root, per_batch)
