@@ -8,9 +8,11 @@ model, so batch and stream scoring apply exactly the fitted state.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.parsing import nan_to_null
 from quarry.operators import features as fx
 from quarry.operators import metrics, profile
 from quarry.operators.models import assemble, fit_penalized_logistic, positive_probability
@@ -141,6 +143,63 @@ def scoring(spark: SparkSession, base: str) -> DataFrame:
     return s.select("customer_id", F.col("probability_1").alias("churn_probability"), F.col("predicted").alias("predicted_churn"))
 
 
+def retention_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Kaplan-Meier estimate of the share of subscribers still there after each month, per contract.
+
+    Subscribers who haven't left count as at risk up to their last known
+    month.  Only counts per contract and month are joined and summed.
+    """
+    months = F.greatest(F.ceil(nan_to_null("tenure")), F.lit(1)).cast("int")
+    counts = (
+        subscribers(spark, base)
+        .where(nan_to_null("tenure").isNotNull())
+        .select(fx.known_category("contract", KNOWN["contract"]).alias("contract"), months.alias("month"), "churn")
+        .where("contract IS NOT NULL")
+        .groupBy("contract", "month")
+        .agg(F.count(F.lit(1)).alias("ended"), F.count_if(F.col("churn") == 1).alias("churned"))
+    )
+    every = counts.groupBy("contract").agg(F.max("month").alias("last")).select("contract", F.explode(F.sequence(F.lit(1), "last")).alias("month"))
+    onwards = Window.partitionBy("contract").orderBy("month")
+    at_risk = F.sum("ended").over(onwards.rowsBetween(0, Window.unboundedFollowing))
+    table = every.join(counts, ["contract", "month"], "left").fillna(0, ["ended", "churned"]).withColumn("at_risk", at_risk)
+    so_far = onwards.rowsBetween(Window.unboundedPreceding, 0)
+    stayed = F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far)
+    spread = F.sum(F.try_divide("churned", F.col("at_risk") * (F.col("at_risk") - F.col("churned")))).over(so_far)
+    return table.withColumn("retained", stayed).select(
+        "contract", "month", "at_risk", "churned", "retained",
+        F.when(F.col("retained") > 0, F.col("retained") * F.sqrt(spread)).otherwise(0.0).alias("std_error"),
+    )
+
+
+def calibration(spark: SparkSession, base: str) -> IsotonicRegressionModel:
+    """Correction of churn probabilities, fitted on the test rows, which the model hasn't seen; saved for scoring.
+
+    Equal probabilities are put together first, so what is sorted and fitted
+    is one row for each distinct probability.
+    """
+    path = f"{_root(spark, base)}/calibration"
+    if load_json(spark, f"{path}/done") is None:
+        fit_calibration(test_predictions(spark, base)).write().overwrite().save(f"{path}/model")
+        save_json(spark, f"{path}/done", {"fitted_on": "test rows"})
+    return IsotonicRegressionModel.load(f"{path}/model")
+
+
+def fit_calibration(rows: DataFrame) -> IsotonicRegressionModel:
+    """The rising function of ``probability_1`` that is nearest to ``churn`` by squared differences."""
+    shares = rows.groupBy("probability_1").agg(F.avg(F.col("churn").cast("double")).alias("share"), F.count(F.lit(1)).cast("double").alias("n"))
+    fitted = IsotonicRegression(featuresCol="probability_1", labelCol="share", weightCol="n", predictionCol="calibrated")
+    return fitted.fit(shares)
+
+
+def calibrated(spark: SparkSession, base: str) -> DataFrame:
+    """Churn probability of every subscriber, as scored and corrected to observed rates."""
+    scored = scoring(spark, base).withColumnRenamed("churn_probability", "probability_1").join(split(spark, base), "customer_id")
+    return calibration(spark, base).transform(scored).select(
+        "customer_id", F.col("in_test").alias("used_for_fit"), F.col("probability_1").alias("churn_probability"),
+        F.col("calibrated").alias("calibrated_probability"),
+    )
+
+
 def dummies(spark: SparkSession, base: str) -> DataFrame:
     """0/1 indicators (first known category dropped) and the gender code, long form."""
     subs = subscribers(spark, base)
@@ -292,3 +351,20 @@ SELECT c AS column_name, median, avg(v) AS mean, stddev_pop(v) AS std,
        CASE WHEN stddev_pop(v) IS NULL OR stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS scale
 FROM f GROUP BY c, median
 """
+
+RETENTION_CURVE_SQL = """
+WITH s AS (
+  SELECT CASE lower(regexp_replace(contract, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))
+              WHEN 'month-to-month' THEN 'Month-to-month' WHEN 'one year' THEN 'One year' WHEN 'two year' THEN 'Two year' END AS contract,
+         greatest(ceil(tenure), 1)::INT AS month, churn
+  FROM subscribers WHERE tenure IS NOT NULL AND NOT isnan(tenure)),
+months AS (SELECT contract, unnest(range(1, max(month) + 1))::INT AS month FROM s WHERE contract IS NOT NULL GROUP BY 1),
+c AS (
+  SELECT m.contract, m.month, count(*) AS at_risk, count(*) FILTER (s.churn = 1 AND s.month = m.month) AS churned
+  FROM months m JOIN s ON s.contract = m.contract AND s.month >= m.month GROUP BY 1, 2),
+r AS (
+  SELECT *, product(1 - churned / at_risk) OVER w AS retained,
+         sum(CASE WHEN at_risk > churned THEN churned / (at_risk * (at_risk - churned)) END) OVER w AS spread
+  FROM c WINDOW w AS (PARTITION BY contract ORDER BY month))
+SELECT contract, month, at_risk, churned, retained, CASE WHEN retained > 0 THEN retained * sqrt(spread) ELSE 0 END AS std_error FROM r
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators import series
 from quarry.operators import timeseries as ts
-from quarry.session import input_signature, materialize, upserted
+from quarry.session import checkpointed, input_signature, materialize, upserted
 from quarry.sources.tables import read_files, table_path
 
 KEYS = ["store_id"]
@@ -102,6 +103,17 @@ def forecast_backtest(spark: SparkSession, base: str, window: int = 7, horizon:
     return ts.moving_average_backtest(moving_average(spark, base, window), KEYS, "day", "sales", "moving_avg", horizon)
 
 
+def smoothing_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next seven days of each store from its running level, trend and weekly season, with the method's past errors."""
+    return series.smoothing_forecast(series.in_rows(regularized(spark, base), KEYS, "day", F.col("sales")), "store_id")
+
+
+def change_points(spark: SparkSession, base: str) -> DataFrame:
+    """Stretches between lasting changes of each store's sales, apart from their weekly pattern."""
+    steady = decomposition(spark, base).where("seasonal IS NOT NULL")
+    return series.change_points(checkpointed(series.in_rows(steady, KEYS, "day", F.col("value") - F.col("seasonal"))), "store_id")
+
+
 def weekday_profile(spark: SparkSession, base: str) -> DataFrame:
     """Average daily sales per weekday for each store, Monday first."""
     return ts.weekday_profile(regularized(spark, base), KEYS, "day", "sales")
