@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import canonical_choice, nan_to_null
+from quarry.operators.bootstrap import median_difference_intervals
 from quarry.operators.hypothesis import chi_square_p, welch_t_test
 from quarry.operators.joins import join_stats
 from quarry.operators.profile import bin_number
@@ -23,15 +24,15 @@ ARMS = ["Control", "Treatment"]
 
 
 def observations(spark: SparkSession, base: str) -> DataFrame:
-    """(experiment, arm, value) per distinct observation, canonical arm, value present; written once for all jobs."""
+    """(experiment, arm, user_id, value) per distinct observation, canonical arm, value present; written once for all jobs."""
 
     def build() -> DataFrame:
         obs = read_table(spark, base, "experiment_obs").dropDuplicates(["obs_id"])
         return obs.select(
-            "experiment", canonical_choice("arm", ARMS).alias("arm"), nan_to_null("value").alias("value")
+            "experiment", canonical_choice("arm", ARMS).alias("arm"), "user_id", nan_to_null("value").alias("value")
         ).where(F.col("arm").isNotNull() & F.col("value").isNotNull())
 
-    return materialize(spark, "observations", input_signature(table_path(base, "experiment_obs")), build)
+    return materialize(spark, "observations_of_users", input_signature(table_path(base, "experiment_obs")), build)
 
 
 def group_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -81,6 +82,26 @@ def test_results(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFra
     )
 
 
+def bootstrap_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """Difference of the arms' medians per experiment, with a 95% interval over resampled users.
+
+    The interval is null when an arm has fewer than two users.
+    """
+    obs = observations(spark, base)
+    users = obs.groupBy("experiment").agg(
+        *[F.count_distinct(F.when(F.col("arm") == a, F.col("user_id"))).alias(f"users_{a.lower()}") for a in ARMS]
+    )
+    medians = group_summary(spark, base).groupBy("experiment").agg(
+        *[F.max(F.when(F.col("arm") == a, F.col("median"))).alias(a) for a in ARMS]
+    )
+    intervals = median_difference_intervals(obs, "experiment", "arm", tuple(ARMS), "user_id", "value")
+    enough = F.least("users_control", "users_treatment") >= 2
+    return users.join(medians, "experiment").join(intervals, "experiment", "left").select(
+        "experiment", "users_control", "users_treatment", (F.col("Treatment") - F.col("Control")).alias("median_difference"),
+        *[F.when(enough, F.col(c)).alias(c) for c in ("low", "high")],
+    )
+
+
 # 2 * (z(0.975) + z(0.8)) ** 2, for a two-sided test at significance 0.05 with 80% power.
 POWER_CONSTANT = 15.6977595
 
