@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import factors
+from quarry.operators import baskets, factors
 from quarry.operators import recommend as rec
 from quarry.operators.joins import join_stats
 from quarry.operators.ranking import global_row_number
@@ -45,6 +45,12 @@ def recommendations(spark: SparkSession, base: str, top_n: int = 7) -> DataFrame
     return join_stats(top, movies, ["movie_id"], "left").select("user_id", "rank", "movie_id", "title", "score")
 
 
+def association_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Sets of movies that at least ten users and 2% of those who like any movie like together, as rules."""
+    likes = latest(spark, base).where("rating >= 4")
+    return baskets.association_rules(likes, "user_id", "movie_id", 10, 0.02).withColumnRenamed("n", "n_users")
+
+
 def hidden_movie_ranks(spark: SparkSession, base: str, top_n: int = 7) -> DataFrame:
     """Each evaluated user's hidden movie and its rank by both methods (null if not recommended).
 
