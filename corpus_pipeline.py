@@ -19,11 +19,16 @@ from quarry.llm.words import word_count
 from quarry.session import work_dir
 
 
+def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` packed into a column ``__row``, beside ``text`` and ``columns``, so that new columns can't replace others."""
+    return docs.select(F.struct("*").alias("__row"), "text", *columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop the documents that the quality rules, taken together, reject."""
     measured = f"{work_dir(spark)}/measured-{uuid.uuid4().hex}"
-    quality_rules.with_measures(docs).write.parquet(measured)
-    return quality_rules.judge(spark.read.parquet(measured)).where("kept").select(*docs.columns)
+    quality_rules.with_measures(whole_rows(docs)).write.parquet(measured)
+    return quality_rules.judge(spark.read.parquet(measured)).where("kept").select("__row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -47,8 +52,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights."""
-    mixed = mix(docs.withColumn("__size", word_count(F.col("text"))), size="__size")
-    return repeated(mixed).select(*docs.columns)
+    mixed = mix(whole_rows(docs, "doc_id", "source").withColumn("size", word_count(F.col("text"))).drop("text"))
+    return repeated(mixed).select("__row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -75,8 +75,10 @@ def mix(
     ``size`` names a column with the words of each document.  The last
     document of a source is taken if at least half of it fits, so each source
     misses its target by half a document at most.  Reruns give the same mix.
+    Columns of ``docs`` with the names of the new ones are replaced.
     """
     key = F.xxhash64(F.lit(seed), F.col(id))
+    docs = docs.drop("source_size", "target", "copies")
     # A joinable form of the source, null included.
     label = F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(""))
     narrow = checkpointed(docs.select(F.col(source).alias("source"), label.alias("__of"), key.alias("__key"), F.col(size).alias("size")))

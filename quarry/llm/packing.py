@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -173,23 +173,27 @@ def pack(
     ship_package(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def placed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(v), t) for v, t in zip(zip(*rows), types)], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         open_ = OpenSequences(length, open_sequences, TaskContext.get().partitionId() << 36)
         rows: list[tuple] = []
         for batch in batches:
-            for part in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.iloc[part : part + TEXTS_AT_ONCE]
-                encoded = encoder.encode_all([t if isinstance(t, str) else "" for t in some["text"].array])
-                for doc, ids in zip(some["id"].array, encoded):
+            for part in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(part, TEXTS_AT_ONCE)
+                encoded = encoder.encode_all([t or "" for t in some.column("text").to_pylist()])
+                for doc, ids in zip(some.column("id").to_pylist(), encoded):
                     ids += end
                     for piece, (start, size) in enumerate(cut(len(ids) // 4, length)):
                         rows.append((doc, piece, start, size, ids[4 * start : 4 * (start + size)], *open_.place(size)))
                     if len(rows) >= ROWS_OUT:
-                        yield pd.DataFrame(rows, columns=names)
+                        yield placed(rows)
                         rows = []
         if rows:
-            yield pd.DataFrame(rows, columns=names)
+            yield placed(rows)
 
     names = [x.split()[0] for x in PIECES.split(", ")]
-    return docs.selectExpr(f"`{id}` AS id", f"`{text}` AS text").mapInPandas(run, PIECES)
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+    return docs.selectExpr(f"`{id}` AS id", f"`{text}` AS text").mapInArrow(run, PIECES)

@@ -17,7 +17,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quarry.session import ship_package
@@ -252,34 +252,38 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text")
     """``doc_id`` and, for each kind, the spans found, ordered by start."""
     ship_package(docs.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("disguised", pa.bool_())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: dict[str, list] = {k: [] for k in KINDS}
-            for value in batch["text"].array:
-                value = value if isinstance(value, str) else ""
+            for value in batch.column("text").to_pylist():
+                value = value or ""
                 plain = find(value)
                 more = disguised(value, plain)
                 for k in KINDS:
                     spans = sorted([(s, e, False) for s, e in plain[k]] + [(s, e, True) for s, e in more[k]])
                     columns[k].append([{"start": s, "end": e, "disguised": d} for s, e, d in spans])
-            yield pd.DataFrame({"doc_id": batch["id"], **columns})
+            found = [pa.array(columns[k], span) for k in KINDS]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *found], names=["doc_id", *KINDS])
 
-    return docs.selectExpr(f"`{id}` AS id", f"`{text}` AS text").mapInPandas(run, SCHEMA)
+    return docs.selectExpr(f"`{id}` AS id", f"`{text}` AS text").mapInArrow(run, SCHEMA)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every identifier in ``text`` replaced by its kind, such as ``<EMAIL>``; null stays null."""
     ship_package(docs.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            at = batch.schema.get_field_index(text)
             clean = []
-            for value in batch[text].array:
-                if isinstance(value, str):
+            for value in batch.column(at).to_pylist():
+                if value:
                     plain = find(value)
                     more = disguised(value, plain)
                     value = mask(value, {k: plain[k] + more[k] for k in KINDS})
                 clean.append(value)
-            yield batch.assign(**{text: pd.Series(clean, index=batch.index, dtype="object")})
+            yield batch.set_column(at, batch.schema.field(at), pa.array(clean, batch.schema.field(at).type))
 
-    return docs.mapInPandas(run, docs.schema)
+    return docs.mapInArrow(run, docs.schema)

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,15 +59,13 @@ def with_text_measures(docs: DataFrame, id: str = "doc_id", text: str = "text")
     """``doc_id`` and the measures of every text, one column each."""
     ship_package(docs.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [measure(t if isinstance(t, str) else None) for t in batch["text"].array]
-            out = pd.DataFrame(rows, columns=list(MEASURES), dtype=float)
-            out.insert(0, "doc_id", batch["id"].to_numpy())
-            yield out
+            rows = np.array([measure(t) for t in batch.column("text").to_pylist()], dtype=float).reshape(-1, len(MEASURES))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, rows.T.copy())], names=["doc_id", *MEASURES])
 
     schema = "doc_id long, " + ", ".join(f"{m} double" for m in MEASURES)
-    return docs.selectExpr(f"`{id}` AS id", f"`{text}` AS text").mapInPandas(run, schema)
+    return docs.selectExpr(f"`{id}` AS id", f"`{text}` AS text").mapInArrow(run, schema)
 
 
 @dataclass

@@ -61,7 +61,10 @@ def _repeated_words(w: Column) -> Column:
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with one long column for each measure that the rules vote on."""
+    """``docs`` with one long column for each measure that the rules vote on.
+
+    Columns of ``docs`` with the names of measures are replaced.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 

@@ -27,6 +27,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,12 +67,12 @@ def with_fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", s
     """``doc_id`` and ``simhash`` of every document."""
     ship_package(docs.sparkSession)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [fingerprint(t if isinstance(t, str) else None, shingle) for t in batch["text"].array]
-            yield pd.DataFrame({"doc_id": batch["id"], "simhash": pd.Series(marks, dtype="int64")})
+            marks = [fingerprint(t, shingle) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(marks, pa.int64())], names=["doc_id", "simhash"])
 
-    return docs.selectExpr(f"`{id}` AS id", f"`{text}` AS text").mapInPandas(run, "doc_id long, simhash long")
+    return docs.selectExpr(f"`{id}` AS id", f"`{text}` AS text").mapInArrow(run, "doc_id long, simhash long")
 
 
 def _masks(bits: range, most: int, least: int = 0) -> np.ndarray:
