@@ -1,55 +1,74 @@
 """How well a corpus predicts each of its documents, word by word.
 
-Stupid backoff (Brants et al., 2007) over word pairs.  A word after another
-scores count(pair) / count(first word); if the pair is rarer than
-``min_count``, it scores ``backoff`` times the word's share of the corpus.
-All counts come from the whole corpus, as tables partitioned by hash.  As the
-score depends on the pair alone, it is worked out once for each distinct
-pair; the pairs of all documents are then joined to those scores and summed.
-
-Counting adds up within each task first, so frequent words and pairs cost no
+Stupid backoff (Brants et al., 2007).  A word scores count(n-gram) /
+count(context) for the longest n-gram that it ends and that occurs at least
+``min_count`` times; each word that the context is shortened by costs a factor
+``backoff``, and a word alone scores its share of the corpus.  All counts come
+from the whole corpus, one table for each length, partitioned by hash.  As a
+score depends on the n-gram alone, it is worked out once for each distinct
+one, from the table of the next shorter length; the n-grams of all documents
+are then joined to those scores and summed.
+
+Counting adds up within each task first, so frequent words and n-grams cost no
 more than rare ones; the joins are left to adaptive execution, which splits
 skewed keys.  A null or empty text has no words and a null score.  Repeated
-rows with the same id count as one longer document.
+rows with the same id count as one longer document.  Only the id and text
+columns are read, texts of any length whole; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import let, words
 from quarry.session import checkpointed
 
+START = "\n"  # stands for the words before the first one; no word holds it
+
+
+def ngrams(docs: DataFrame, length: int, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and, for each word, hashes of the n-gram that ends there (``gram``), of that
+    without its last word (``context``) and of that without its first (``rest``)."""
+    start = F.xxhash64(F.lit(START))
+    padding = F.array_repeat(start, length - 1)
+    hashed = F.concat(padding, F.transform(words(F.lower(text)), lambda w: F.xxhash64(w)))
+
+    def ending_at(h: Column, i: Column) -> Column:
+        last = [F.get(h, i + k) for k in range(length)]
+        of = lambda part: F.xxhash64(*part) if part else F.lit(0).cast("long")
+        return F.struct(of(last).alias("gram"), of(last[:-1]).alias("context"), of(last[1:]).alias("rest"))
+
+    places = lambda h: F.filter(F.sequence(F.lit(0), F.size(h)), lambda i: i <= F.size(h) - length)
+    found = let(hashed, lambda h: F.transform(places(h), lambda i: ending_at(h, i)))
+    return docs.select(F.col(id).alias("doc_id"), F.inline(found))
+
 
-def word_pairs(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and the hashes of each word (``word``) and the one before it (``before``).
+def backoff_scores(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", order: int = 3, backoff: float = 0.4, min_count: int = 2
+) -> DataFrame:
+    """``doc_id``, ``n_words`` and ``score``, the mean natural logarithm of its words' scores.
 
-    The first word of a document follows a mark of its own.
+    ``order`` is the number of words in the longest n-grams.
     """
-    hashed = F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))
-    start = F.xxhash64(F.lit("\n"))
-    pairs = let(hashed, lambda h: F.transform(h, lambda w, i: F.struct(F.coalesce(F.get(h, i - 1), start).alias("before"), w.alias("word"))))
-    return docs.select(F.col(id).alias("doc_id"), F.explode(pairs).alias("p")).select("doc_id", "p.before", "p.word")
-
-
-def backoff_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", backoff: float = 0.4, min_count: int = 2) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``score``, the mean natural logarithm of its words' scores."""
-    pairs = word_pairs(docs, id, text)
-    singles = checkpointed(
-        pairs.select("word").union(pairs.where(F.col("before") == F.xxhash64(F.lit("\n"))).select("before"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("total"))
-    )
-    n = singles.where(F.col("word") != F.xxhash64(F.lit("\n"))).agg(F.sum("total")).first()[0] or 1
-    counts = pairs.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
-    seen = F.col("n") >= min_count
-    # A pair that counts needs the total of its first word, any other that of its second.
-    scored = (
-        counts.withColumn("of", F.when(seen, F.col("before")).otherwise(F.col("word")))
-        .join(singles.withColumnRenamed("word", "of"), "of")
-        .select("before", "word", F.log(F.when(seen, F.col("n") / F.col("total")).otherwise(backoff * F.col("total") / n)).alias("log"))
-    )
-    summed = pairs.join(scored, ["before", "word"]).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_words"), F.avg("log").alias("score"))
+    scores = None
+    for length in range(1, order + 1):
+        counts = ngrams(docs, length, id, text).groupBy("gram", "context", "rest").agg(F.count(F.lit(1)).alias("n"))
+        if scores is None:
+            counts = checkpointed(counts)
+            total = counts.agg(F.sum("n")).first()[0] or 1
+            scores = counts.select("gram", F.log(F.col("n") / total).alias("log"))
+            continue
+        # A context counts as often as a word follows it.
+        contexts = counts.groupBy("context").agg(F.sum("n").alias("of"))
+        seen = counts.where(F.col("n") >= min_count).join(contexts, "context").select("gram", F.log(F.col("n") / F.col("of")).alias("log"))
+        rare = counts.where(F.col("n") < min_count).select("gram", F.col("rest").alias("shorter"))
+        shorter = scores.select(F.col("gram").alias("shorter"), (F.col("log") + F.log(F.lit(backoff))).alias("log"))
+        scores = seen.union(rare.join(shorter, "shorter").select("gram", "log"))
+        if length < order:
+            scores = checkpointed(scores)
+    summed = ngrams(docs, order, id, text).join(scores, "gram").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_words"), F.avg("log").alias("score"))
     ids = docs.select(F.col(id).alias("doc_id")).distinct()
-    return ids.join(summed, "doc_id", "left").select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
+    known = ids.join(summed, ids["doc_id"].eqNullSafe(summed["doc_id"]), "left")
+    return known.select(ids["doc_id"], F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")

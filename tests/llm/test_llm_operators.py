@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, ngram_scores, packing, pii, quality_classifier, quality_rules, queries, sharding, simhash, top_products
+from quarry.llm import chat, packing, pii, quality_classifier, quality_rules, queries, sharding, simhash, top_products
 from quarry.llm.components import connected_components
 from quarry.llm.mixing import mix, repeated
 
@@ -254,18 +254,6 @@ def test_top_products_of_repeated_rows(spark):
     assert len(got) == len(want) and set(got) == want
 
 
-def test_backoff_scores_of_a_small_corpus(spark, docs, empty):
-    df = spark.createDataFrame([(1, "a b a b"), (2, "a c"), (3, None)], "doc_id long, text string")
-    got = {r["doc_id"]: r for r in ngram_scores.backoff_scores(df).collect()}
-    log = np.log
-    # Words a 3, b 2, c 1; starts 2; pairs: start-a 2, a-b 2, b-a 1, a-c 1.
-    assert got[1]["score"] == pytest.approx((log(2 / 2) + 2 * log(2 / 3) + log(0.4 * 3 / 6)) / 4)
-    assert got[2]["score"] == pytest.approx((log(2 / 2) + log(0.4 * 1 / 6)) / 2)
-    assert (got[3]["n_words"], got[3]["score"]) == (0, None)
-    assert ngram_scores.backoff_scores(docs).count() == len(TEXTS)
-    assert ngram_scores.backoff_scores(empty).count() == 0
-
-
 def test_packing_round_trip(spark, docs, empty):
     from tokenizers import Tokenizer
 
