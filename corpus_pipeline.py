@@ -27,7 +27,7 @@ def whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop the documents that the quality rules, taken together, reject."""
     measured = f"{work_dir(spark)}/measured-{uuid.uuid4().hex}"
-    quality_rules.with_measures(whole_rows(docs)).write.parquet(measured)
+    quality_rules.with_measures(whole_rows(docs)).drop("text").write.parquet(measured)
     return quality_rules.judge(spark.read.parquet(measured)).where("kept").select("__row.*")
 
 

@@ -45,10 +45,10 @@ from quarry.llm.packing import Encoder
 from quarry.session import ship_package, work_dir
 
 PARTS = 128
-CHARS_PER_RUN = 12_000_000
+CHARS_PER_RUN = 5_000_000
 DOCS_PER_RUN = 100_000
 DOCS_AT_ONCE = 500
-CACHED_STRETCHES = 300_000
+CACHED_STRETCHES = 120_000
 RUNS_PER_MERGE = 64
 BYTES_BEFORE_MERGE = 64 << 20
 RUNS_PER_TASK = 512
