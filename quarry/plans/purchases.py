@@ -226,7 +226,9 @@ def email_validation(spark: SparkSession, base: str) -> DataFrame:
 
 def amount_iqr_bounds(spark: SparkSession, base: str) -> DataFrame:
     """The interquartile fences that cap amounts, with how many purchases lie outside each."""
-    filled = _floored(_imputed(parsed_purchases(spark, base)))
+    amounts = parsed_purchases(spark, base).select("purchase_amount")
+    amount = F.coalesce("purchase_amount", _lit(amounts.agg(F.avg("purchase_amount")).first()[0]))
+    filled = amounts.select(F.when(amount < 0, 0.0).otherwise(amount).alias("purchase_amount"))
     f = amount_fences(filled)
     lo, hi = _lit(f["lower_bound"]), _lit(f["upper_bound"])
     return filled.agg(
