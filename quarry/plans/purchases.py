@@ -29,7 +29,7 @@ from quarry.functions.parsing import (
 )
 from quarry.operators import profile
 from quarry.operators.quantiles import exact_quantile, exact_quantiles
-from quarry.session import input_signature, materialize, state_path
+from quarry.session import checkpointed, input_signature, materialize, state_path
 from quarry.sources.export import write_csv
 from quarry.sources.tables import read_table, table_path
 
@@ -595,6 +595,31 @@ FROM c GROUP BY 1, 2, 3
 """
 
 
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Customers who come back, and what they spend, per month since the month of their first purchase.
+
+    Purchases are summed per customer and month before anything else, so a
+    customer with many of them costs no more than others.
+    """
+    dated = purchases_clean(spark, base).where("purchase_date IS NOT NULL")
+    month = F.trunc("purchase_date", "month").alias("month")
+    active = checkpointed(dated.groupBy("customer_id", month).agg(F.sum("purchase_amount").alias("amount")))
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    found = checkpointed(
+        active.join(first, "customer_id")
+        .groupBy("cohort_month", since)
+        .agg(F.count(F.lit(1)).alias("n_active"), F.sum("amount").alias("amount"))
+    )
+    last = F.lit(active.agg(F.max("month")).first()[0]).cast("date")
+    ages = F.sequence(F.lit(0), F.months_between(last, "cohort_month").cast("int"))
+    cohorts = found.where("months_since = 0").select("cohort_month", F.col("n_active").alias("cohort_size"), F.explode(ages).alias("months_since"))
+    return cohorts.join(found, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", F.coalesce("n_active", F.lit(0)).alias("n_active"),
+        (F.coalesce("n_active", F.lit(0)) / F.col("cohort_size")).alias("retention"), F.coalesce("amount", F.lit(0.0)).alias("amount"),
+    )
+
+
 def customer_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per customer: purchases, total and mean cleaned amount, favourite category and how many categories.
 
