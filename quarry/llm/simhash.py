@@ -12,7 +12,9 @@ which is within reach of the others if any is.  A fingerprint has 2,081 variants
 bits, too many to shuffle as rows.  So each is sent to the few groups of
 leading bits that its variants fall into, and a task makes the variants of
 its group there, in bounded portions.  The leading bits grow with the number
-of fingerprints, so groups stay about as large.
+of fingerprints, so groups stay about as large.  A family of copies that differ
+a little can still crowd one group; such groups are divided by further bits
+until each is small enough for one task.
 
 Equal fingerprints count once, before anything is compared.  A null, empty or
 blank text has fingerprint 0, and such documents link like any others.
@@ -32,11 +34,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.operators.joins import join_stats
 from quarry.session import checkpointed, ship_package
 
 HASH_SEED = 42
 GROUP_SIZE = 1024  # fingerprints for each value of the leading bits
 PORTION = 2_000_000  # variants held at once
+GROUP_VARIANTS = 16_000_000  # variants that one group may make before it is divided
+BITS_AT_ONCE = 8  # by which it is divided
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -125,6 +130,45 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         root = new
 
 
+def _by_more_bits(sent: DataFrame, bits: int, more: int, half: int) -> DataFrame:
+    """``sent`` dealt to groups of ``bits + more`` leading bits.
+
+    ``__lead`` holds the leading bits of a group and ``__left`` how many bits a
+    fingerprint may still change after those that brought it there.
+    """
+    changes = F.array(*[F.struct(F.lit(int(m)).alias("mask"), F.lit(int(m).bit_count()).alias("n")) for m in _masks(range(more), half)])
+    own = F.shiftrightunsigned("simhash", 64 - bits - more).bitwiseAND(F.lit((1 << more) - 1))
+    return (
+        sent.withColumn("__change", F.explode(changes))
+        .where("__change.n <= __left")
+        .select(
+            "simhash",
+            F.shiftleft("__lead", more).bitwiseOR(own.bitwiseXOR(F.col("__change.mask"))).alias("__lead"),
+            (F.col("__left") - F.col("__change.n")).alias("__left"),
+        )
+    )
+
+
+def _dealt(marks: DataFrame, half: int, lead: int) -> DataFrame:
+    """``marks`` sent to the groups ``__bits``, ``__lead`` that their variants fall into, ``lead`` bits or more."""
+    start = marks.select("simhash", F.lit(0).cast("long").alias("__lead"), F.lit(half).alias("__left"))
+    sent, bits, done = _by_more_bits(start, 0, lead, half), lead, []
+    while bits < 64:
+        variants = sum(F.when(F.col("__left") >= r, math.comb(64 - bits, r)).otherwise(0) for r in range(half + 1))
+        crowded = checkpointed(sent.groupBy("__lead").agg(F.sum(variants).alias("__made")).where(F.col("__made") > GROUP_VARIANTS))
+        if crowded.isEmpty():
+            break
+        told = join_stats(sent, crowded, ["__lead"], "left")
+        done.append(told.where("__made IS NULL").select("simhash", F.lit(bits).alias("__bits"), "__lead"))
+        more = min(BITS_AT_ONCE, 64 - bits)
+        sent = checkpointed(_by_more_bits(told.where("__made IS NOT NULL"), bits, more, half))
+        bits += more
+    groups = sent.select("simhash", F.lit(bits).alias("__bits"), "__lead")
+    for others in done:
+        groups = groups.union(others)
+    return groups
+
+
 def close_fingerprints(marks: DataFrame, distance: int = 4, group_size: int = GROUP_SIZE) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``distance`` bits.
 
@@ -135,15 +179,15 @@ def close_fingerprints(marks: DataFrame, distance: int = 4, group_size: int = GR
     ship_package(marks.sparkSession)
     half = (distance + 1) // 2
     lead = min(40, max(4, math.ceil(math.log2(max(2, marks.count() / group_size)))))
-    masks = [int(m) for m in _masks(range(lead), half)]
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         marks = np.unique(group["simhash"].to_numpy()).view(np.uint64)
-        prefix = np.uint64(int(group["__lead"].iloc[0]) << (64 - lead))
-        low = np.uint64((1 << (64 - lead)) - 1)
+        free = 64 - int(group["__bits"].iloc[0])
+        prefix = np.uint64((int(group["__lead"].iloc[0]) << free) % (1 << 64))
+        low = np.uint64((1 << free) - 1)
         left = half - np.bitwise_count((marks ^ prefix) & ~low).astype(np.int64)
         root = np.arange(len(marks))
-        for a, b in _collisions((marks & low) | prefix, left, 64 - lead):
+        for a, b in _collisions((marks & low) | prefix, left, free):
             pairs = np.unique(np.minimum(a, b) * len(marks) + np.maximum(a, b))
             a, b = pairs // len(marks), pairs % len(marks)
             near = np.bitwise_count(marks[a] ^ marks[b]) <= distance
@@ -152,9 +196,7 @@ def close_fingerprints(marks: DataFrame, distance: int = 4, group_size: int = GR
         linked = np.flatnonzero(root != np.arange(len(marks)))
         return pd.DataFrame({"a": marks[linked].view(np.int64), "b": marks[root[linked]].view(np.int64)})
 
-    own = F.shiftrightunsigned("simhash", 64 - lead)
-    sent = marks.select("simhash", F.explode(F.transform(F.array(*map(F.lit, masks)), lambda m: own.bitwiseXOR(m))).alias("__lead"))
-    return sent.groupBy("__lead").applyInPandas(link, "a long, b long")
+    return _dealt(marks, half, lead).groupBy("__bits", "__lead").applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:

@@ -35,8 +35,10 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-@pytest.mark.parametrize("distance", [1, 3, 4])
-def test_close_fingerprints_equal_all_pairs(spark, distance):
+@pytest.mark.parametrize("distance, crowd", [(1, None), (3, None), (4, None), (3, 60_000), (4, 60_000)])
+def test_close_fingerprints_equal_all_pairs(spark, monkeypatch, distance, crowd):
+    if crowd:  # groups count as crowded early, and are divided
+        monkeypatch.setattr(simhash, "GROUP_VARIANTS", crowd)
     rng = np.random.default_rng(5)
     marks = rng.integers(-(2**63), 2**63, 300, dtype=np.int64)
     near = [int(np.int64(m) ^ np.array(sum(1 << int(b) for b in rng.choice(63, rng.integers(1, 7), replace=False)), dtype=np.int64)) for m in marks[:150]]
