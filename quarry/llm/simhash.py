@@ -40,8 +40,8 @@ from quarry.session import checkpointed, ship_package
 HASH_SEED = 42
 GROUP_SIZE = 1024  # fingerprints for each value of the leading bits
 PORTION = 2_000_000  # variants held at once
-GROUP_VARIANTS = 16_000_000  # variants that one group may make before it is divided
-BITS_AT_ONCE = 8  # by which it is divided
+GROUP_VARIANTS = 64_000_000  # variants that one group may make before it is divided
+BITS_AT_ONCE = 4  # by which it is divided
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
