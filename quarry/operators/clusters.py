@@ -22,7 +22,7 @@ def fit_clusters(rows: DataFrame, key: str, cols: list[str], k: int, seed: int =
     Rows are dealt and ordered by ``key``, so their order in ``rows`` has no influence.
     """
     found = rows.agg(*[F.struct(F.avg(c), F.stddev_pop(c), F.min(c) < F.max(c)).alias(c) for c in cols]).first()
-    state = {"scaling": {c: [found[c][0], found[c][1] if found[c][2] else None] for c in cols}, "centres": []}
+    state = {"scaling": [[c, found[c][0], found[c][1] if found[c][2] else None] for c in cols], "centres": []}
     if found[cols[0]][0] is None:
         return state
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -30,7 +30,7 @@ def fit_clusters(rows: DataFrame, key: str, cols: list[str], k: int, seed: int =
     points = dealt.select(array_to_vector(F.array(*_scaled(state))).alias("features")).persist()
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-4).fit(points)
+        return KMeans(k=k, seed=seed + start, maxIter=100, tol=1e-4, initSteps=4).fit(points)
 
     with ThreadPool(starts) as pool:  # side by side, as each pass is short
         models = pool.map(fit, range(starts))
@@ -42,7 +42,7 @@ def fit_clusters(rows: DataFrame, key: str, cols: list[str], k: int, seed: int =
 
 def _scaled(state: dict) -> list[Column]:
     """Standardised values; a constant column counts as 0."""
-    return [(F.col(c) - mean) / std if std else F.lit(0.0) for c, (mean, std) in state["scaling"].items()]
+    return [(F.col(c) - mean) / std if std else F.lit(0.0) for c, mean, std in state["scaling"]]
 
 
 def nearest_centre(state: dict) -> Column:

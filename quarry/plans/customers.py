@@ -51,7 +51,7 @@ def customer_segments(spark: SparkSession, base: str) -> DataFrame:
     """Every customer's buying habits and segment; the fitted segments are saved for assigning new customers."""
     signature = input_signature(table_path(base, "purchases"))
     habits = materialize(spark, "buying_habits", signature, lambda: buying_habits(purchases_clean(spark, base)))
-    path = state_path(spark, "models", "customer_segments", signature)
+    path = state_path(spark, "models", "customer_segment_centres", signature)
     state = load_json(spark, path)
     if state is None:
         state = fit_segments(habits)

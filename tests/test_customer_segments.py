@@ -29,7 +29,9 @@ def least_cost(x, k, restarts=40):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_segments_are_tight_and_ordered(spark, folder, request):
     base = request.getfixturevalue(folder)
-    got = customers.customer_segments(spark, base).toPandas()
+    first = customers.customer_segments(spark, base).toPandas()
+    got = customers.customer_segments(spark, base).toPandas()  # by the saved segments
+    assert first.sort_values("customer_id").to_numpy().tolist() == got.sort_values("customer_id").to_numpy().tolist()
     dated = customers.purchases_clean(spark, base).where("purchase_date IS NOT NULL").toPandas()
     by_customer = dated.groupby("customer_id")
     got = got.set_index("customer_id").loc[by_customer.size().index]
