@@ -8,32 +8,33 @@ access to the training data.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import canonical_choice, nan_to_null
-from quarry.operators.quantiles import grouped_quantiles
+from quarry.operators.quantiles import MAX_EXACT_DISTINCT, exact_quantile
 
 
 def fit_standardizer(df: DataFrame, cols: list[str]) -> dict:
     """Median fill, then mean and population std of the filled columns; a zero std scales by 1."""
-    # Medians from the bounded-memory exact search (columns may be continuous, e.g. epoch seconds).
-    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("k"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in cols])))
-    found = {r["k"]: r["q0"] for r in grouped_quantiles(stacked, "v", ["k"], [0.5]).collect()}
-    medians = {c: found.get(c) for c in cols}
-    filled = [F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(medians[c]).cast("double")).alias(c) for c in cols]
-    moments = df.select(*filled).agg(
-        *[F.avg(c).alias(f"mean_{c}") for c in cols], *[F.stddev_pop(c).alias(f"std_{c}") for c in cols]
-    ).first().asDict()
+    values = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    each = [F.struct(F.count(c), F.avg(c), F.stddev_pop(c), F.approx_count_distinct(c)) for c in cols]
+    rows, *moments = values.agg(F.count(F.lit(1)), *each).first()
+    found = dict(zip(cols, moments))
+    # Columns with few distinct values share one pass; continuous ones (epoch seconds, say) get the search with bounded memory.
+    short = [c for c in cols if found[c][3] <= MAX_EXACT_DISTINCT]
+    medians = values.agg(*[F.percentile(c, 0.5).alias(c) for c in short]).first().asDict() if short else {}
     state = {}
     for c in cols:
-        std = moments[f"std_{c}"]
-        state[c] = {
-            "median": medians[c],
-            "mean": moments[f"mean_{c}"],
-            "std": std,
-            "scale": std if std else 1.0,
-        }
+        n, mean, std, _ = found[c]
+        median = medians[c] if c in medians else exact_quantile(values, c, 0.5)
+        if n:  # the missing values join as copies of the median
+            share = n / rows
+            std = math.sqrt(share * std**2 + share * (1 - share) * (mean - median) ** 2) if n < rows else std
+            mean = share * mean + (1 - share) * median
+        state[c] = {"median": median, "mean": mean, "std": std, "scale": std if std else 1.0}
     return state
 
 

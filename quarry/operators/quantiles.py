@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import MAX_BROADCAST_ROWS
+from quarry.session import checkpointed
+
 MAX_COLLECT = 200_000
 ACCURACY = 100_000
 
@@ -132,110 +135,67 @@ MAX_EXACT_DISTINCT = 1_000_000
 def grouped_quantiles(df: DataFrame, value: str, by: list[str], probs: list[float]) -> DataFrame:
     """Exact linear-interpolation quantiles per group, with bounded memory per task.
 
-    1. One aggregation per group: its size and sketch values just below and
-       above each wanted probability (a sketch has bounded size, unlike an
-       exact percentile buffer that holds every distinct value).  This small
-       table (one row per group) is written once.
-    2. One counting pass over the rows, joined to it, finds how many values
-       lie below each bracket and checks that the wanted rank falls inside.
-    3. Values inside the brackets are counted per (group, rank, value), so
-       ties collapse, and a running count within each small bracket picks
-       the exact order statistic.
-    A group whose bracket check fails (never for a correct sketch) falls
-    back to Spark's exact percentile for that group only.  When every group
-    has at most MAX_EXACT_DISTINCT distinct values (a HyperLogLog estimate),
-    Spark's exact percentile is used directly: its buffer is then small.
-    Returns (by..., n, q0, q1, ...) with q_i the probs[i] quantile.
-    """
-    from pyspark.sql import Window
+    When every group has at most MAX_EXACT_DISTINCT distinct values (a
+    HyperLogLog estimate), Spark's exact percentile does it: its buffer, which
+    holds a group's distinct values, is then small.  Otherwise:
 
-    from quarry.operators.joins import MAX_BROADCAST_ROWS
-    from quarry.session import checkpointed
+    1. A sketch of each group, of bounded size, gives a value just below and
+       one just above each quantile.  These cut the group into segments, and
+       counting them tells which segments hold the wanted ranks.
+    2. Only rows of those segments go on, once for each distinct value.  They
+       are dealt to tasks by ranges of values, so a long segment spans many.
+    3. Counts per range locate each rank in one range, which is sorted.
 
+    The sketch decides only how many rows go on, never the result.  Null keys
+    are a group like any other.  Returns (by..., n, q0, q1, ...) with q_i the
+    probs[i] quantile; null and NaN values don't count.
+    """
     x = F.col("__v")
-    rows = df.select(*by, F.col(value).cast("double").alias("__v")).where(x.isNotNull() & ~F.isnan(x))
-    k = len(probs)
-    # An exact percentile buffer holds a group's distinct values; when a
-    # HyperLogLog estimate shows they are few, that buffer is small and is used.
-    most = rows.groupBy(*by).agg(F.approx_count_distinct(x).alias("__d")).agg(F.max("__d")).first()[0]
+    rows = df.select(F.struct(*by).alias("__g"), F.col(value).cast("double").alias("__v")).where(x.isNotNull() & ~F.isnan(x))
+    most = rows.groupBy("__g").agg(F.approx_count_distinct(x).alias("d")).agg(F.max("d")).first()[0]
     if most is None or most <= MAX_EXACT_DISTINCT:
-        return rows.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile(x, F.array(*[F.lit(float(p)) for p in probs])).alias("__q")
-        ).select(*by, "n", *[F.col("__q")[i].alias(f"q{i}") for i in range(k)])
-    eps = 3.0 / GROUP_ACCURACY
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - eps), min(1.0, p + eps)]
-    sk = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx(x, edges, GROUP_ACCURACY).alias("__e"),
-        F.min(x).alias("__min"),
-        F.max(x).alias("__max"),
-    )
-    cols = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("__n") - 1)
-        cols += [
-            F.floor(pos).cast("bigint").alias(f"__ra{i}"),
-            F.ceil(pos).cast("bigint").alias(f"__rb{i}"),
-            (pos - F.floor(pos)).alias(f"__f{i}"),
-            (F.col("__min") if p - eps <= 0 else F.col("__e")[2 * i]).alias(f"__lo{i}"),
-            (F.col("__max") if p + eps >= 1 else F.col("__e")[2 * i + 1]).alias(f"__hi{i}"),
-        ]
-    brackets = checkpointed(sk.select(*by, "__n", *cols))
-    small = brackets.count() <= MAX_BROADCAST_ROWS
-
-    def attach(big: DataFrame, table: DataFrame, on: list[str]) -> DataFrame:
-        return big.join(F.broadcast(table) if small else table, on)
-
-    bracket_cols = [c for c in brackets.columns if c not in by]
-    counted = attach(rows, brackets, by).groupBy(*by).agg(
-        *[F.first(c).alias(c) for c in bracket_cols],
-        *[F.count_if(x < F.col(f"__lo{i}")).alias(f"__b{i}") for i in range(k)],
-        *[F.count_if((x >= F.col(f"__lo{i}")) & (x <= F.col(f"__hi{i}"))).alias(f"__m{i}") for i in range(k)],
-    )
-    ok = F.lit(True)
-    for i in range(k):
-        b, m = F.col(f"__b{i}"), F.col(f"__m{i}")
-        ok = ok & (b <= F.col(f"__ra{i}")) & (F.col(f"__rb{i}") < b + m)
-    checked = checkpointed(counted.withColumn("__ok", ok))
-    good = checked.where("__ok")
-
-    inside = attach(rows, good.select(*by, *[f"__lo{i}" for i in range(k)], *[f"__hi{i}" for i in range(k)]), by)
-    tagged = inside.select(
-        *by,
-        x,
-        F.explode(F.array(*[F.when((x >= F.col(f"__lo{i}")) & (x <= F.col(f"__hi{i}")), F.lit(i)) for i in range(k)])).alias("__j"),
-    ).where(F.col("__j").isNotNull())
-    per_value = tagged.groupBy(*by, "__j", "__v").agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*by, "__j").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_value.withColumn("__cum", F.sum("__c").over(w))
-    targets = good.select(
-        *by,
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("j"), (F.col(f"__ra{i}") - F.col(f"__b{i}")).alias("a"),
-                     (F.col(f"__rb{i}") - F.col(f"__b{i}")).alias("b"))
-            for i in range(k)
-        ])).alias("__t"),
-    ).select(*by, F.col("__t.j").alias("__j"), F.col("__t.a").alias("__a"), F.col("__t.b").alias("__bb"))
-    # The value at 0-based offset a inside a bracket is the first whose running count exceeds a.
-    picked = attach(cum, targets, by + ["__j"]).groupBy(*by, "__j").agg(
-        F.min(F.when(F.col("__cum") > F.col("__a"), F.col("__v"))).alias("__va"),
-        F.min(F.when(F.col("__cum") > F.col("__bb"), F.col("__v"))).alias("__vb"),
-    )
-    wide = picked.groupBy(*by).agg(
-        *[F.max(F.when(F.col("__j") == i, F.col("__va"))).alias(f"__va{i}") for i in range(k)],
-        *[F.max(F.when(F.col("__j") == i, F.col("__vb"))).alias(f"__vb{i}") for i in range(k)],
-    )
-    exact = attach(wide, good.select(*by, "__n", *[f"__f{i}" for i in range(k)]), by).select(
-        *by,
-        F.col("__n").alias("n"),
-        *[(F.col(f"__va{i}") + (F.col(f"__vb{i}") - F.col(f"__va{i}")) * F.col(f"__f{i}")).alias(f"q{i}") for i in range(k)],
-    )
-    bad = checked.where(~F.col("__ok")).select(*by)
-    if bad.count() == 0:
-        return exact
-    fallback = attach(rows, bad, by).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(x, F.array(*[F.lit(float(p)) for p in probs])).alias("__q")
-    ).select(*by, "n", *[F.col("__q")[i].alias(f"q{i}") for i in range(k)])
-    return exact.unionByName(fallback)
+        found = rows.groupBy("__g").agg(F.count(x).alias("n"), F.percentile(x, F.array(*map(F.lit, map(float, probs)))).alias("q"))
+    else:
+        found = _ranged_quantiles(rows, probs)
+    return found.select("__g.*", "n", *[F.col("q")[i].alias(f"q{i}") for i in range(len(probs))])
+
+
+def _ranged_quantiles(rows: DataFrame, probs: list[float]) -> DataFrame:
+    """``__g``, ``n`` and the array ``q`` of quantiles of ``__v``, by segments and ranges of values."""
+    x = F.col("__v")
+    slack = 3.0 / GROUP_ACCURACY
+    around = [min(1.0, max(0.0, p + d)) for p in probs for d in (-slack, slack)]
+    cuts = checkpointed(rows.groupBy("__g").agg(F.count(x).alias("n"), F.percentile_approx(x, around, GROUP_ACCURACY).alias("cuts")))
+    few = cuts.count() <= MAX_BROADCAST_ROWS
+
+    def attach(big: DataFrame, per_group: DataFrame, on: list[str]) -> DataFrame:
+        return big.join(F.broadcast(per_group) if few else per_group, on)
+
+    def located(wanted: DataFrame, counts: DataFrame, on: list[str], part: str) -> DataFrame:
+        """The part that holds each wanted rank, which becomes the rank within that part."""
+        upto = Window.partitionBy(*on).orderBy(part)
+        ends = counts.withColumn("end", F.sum("m").over(upto))
+        held = (F.col("rank") < F.col("end")) & (F.col("rank") >= F.col("end") - F.col("m"))
+        return attach(ends, wanted, on).where(held).withColumn("rank", F.col("rank") - F.col("end") + F.col("m")).drop("m", "end")
+
+    segment = sum((x > F.col("cuts")[i]).cast("int") for i in range(len(around)))
+    in_segments = attach(rows, cuts.select("__g", "cuts"), ["__g"]).select("__g", segment.alias("segment"), "__v")
+    # Each quantile lies between the values at two neighbouring ranks.
+    place = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = [F.struct(F.lit(i).alias("i"), F.lit(up).alias("up"), f(at).alias("rank")) for i, at in enumerate(place) for up, f in ((0, F.floor), (1, F.ceil))]
+    wanted = checkpointed(located(cuts.select("__g", F.inline(F.array(*ranks))), in_segments.groupBy("__g", "segment").agg(F.count(x).alias("m")), ["__g"], "segment"))
+
+    going_on = attach(in_segments, wanted.select("__g", "segment").distinct(), ["__g", "segment"])
+    values = going_on.groupBy("__g", "segment", "__v").agg(F.count(x).alias("m"))
+    values = checkpointed(values.repartitionByRange("__g", "segment", "__v").withColumn("range", F.spark_partition_id()))
+    within = ["__g", "segment"]
+    wanted = checkpointed(located(wanted, values.groupBy(*within, "range").agg(F.sum("m").alias("m")), within, "range"))
+
+    within.append("range")
+    ranged = attach(values, wanted.select(*within).distinct(), within)
+    upto = ranged.withColumn("end", F.sum("m").over(Window.partitionBy(*within).orderBy("__v")))
+    picked = attach(upto, wanted, within).where("rank < end").groupBy("__g", "i", "up").agg(F.min(x).alias("v"))
+    at = lambda i, up: F.max(F.when((F.col("i") == i) & (F.col("up") == up), F.col("v")))
+    pairs = picked.groupBy("__g").agg(F.array(*[F.struct(at(i, 0).alias("a"), at(i, 1).alias("b")) for i in range(len(probs))]).alias("p"))
+    between = [F.col("p")[i]["a"] + (F.col("p")[i]["b"] - F.col("p")[i]["a"]) * (at_ - F.floor(at_)) for i, at_ in enumerate(place)]
+    return attach(pairs, cuts, ["__g"]).select("__g", "n", F.array(*between).alias("q"))

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from quarry.operators import quantiles
+from quarry.operators import features, quantiles
 from quarry.operators.isolation_forest import average_path_length, grow_tree
 from quarry.operators.ranking import global_row_number, seeded_sample, shuffle_rows
 from quarry.plans import fraud
@@ -114,12 +114,14 @@ def test_sample_rows_by_fraction_and_with_replacement(spark):
         sample_rows(df, "k", 7)
 
 
-@pytest.mark.parametrize("exact_limit", [0, 1_000_000], ids=["sketch_search", "exact_buffer"])
+@pytest.mark.parametrize("exact_limit", [0, 1_000_000], ids=["ranges", "exact_buffer"])
 def test_grouped_quantiles_exact_with_ties_and_tiny_groups(spark, monkeypatch, exact_limit):
     monkeypatch.setattr(quantiles, "MAX_EXACT_DISTINCT", exact_limit)
     rng = np.random.default_rng(1)
     rows = [("a", float(v)) for v in rng.integers(0, 30, 20000)] + [("b", float(v)) for v in rng.normal(size=5000)]
     rows += [("c", 1.0), ("d", 1.0), ("d", 3.0), ("e", None), ("e", float("nan")), ("e", 2.0)]
+    # Half of the rows on each of two values, with many others between them; and a group without a name.
+    rows += [("f", v) for v in (0.0, 1.0) for _ in range(3000)] + [("f", v) for v in rng.random(999).tolist()] + [(None, 4.0), (None, 7.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r["g"]: r for r in quantiles.grouped_quantiles(df, "v", ["g"], [0.25, 0.5, 0.75]).collect()}
     groups = {}
@@ -130,3 +132,18 @@ def test_grouped_quantiles_exact_with_ties_and_tiny_groups(spark, monkeypatch, e
     for g, vals in groups.items():
         assert got[g]["n"] == len(vals)
         assert [got[g][f"q{i}"] for i in range(3)] == pytest.approx(list(np.percentile(vals, [25, 50, 75])), abs=1e-12)
+
+
+def test_standardizer_fills_before_it_scales(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = [None if i % 7 == 0 else float(v) for i, v in enumerate(rng.exponential(50, 4000))]
+    df = spark.createDataFrame([(v, 5.0 if i % 2 else None, None) for i, v in enumerate(x)], "x double, same double, none double")
+    known = np.array([v for v in x if v is not None])
+    filled = np.array([np.median(known) if v is None else v for v in x])
+    for limit in (0, 1_000_000):  # by search, and in one pass
+        monkeypatch.setattr(features, "MAX_EXACT_DISTINCT", limit)
+        got = features.fit_standardizer(df, ["x", "same", "none"])
+        want = {"median": np.median(known), "mean": filled.mean(), "std": filled.std(), "scale": filled.std()}
+        assert got["x"] == pytest.approx(want, rel=1e-12)
+        assert got["same"] == {"median": 5.0, "mean": 5.0, "std": 0.0, "scale": 1.0}
+        assert got["none"] == {"median": None, "mean": None, "std": None, "scale": 1.0}
