@@ -40,9 +40,8 @@ def tokens(cleaned: Column) -> Column:
     return F.filter(F.split(cleaned, " "), lambda t: F.length(t) > 1)
 
 
-def _with_context(toks: Column) -> Column:
-    """Each token (t0) with the three before it (t1 to t3) and its weight by the place of the first "but"."""
-    but = F.array_position(toks, "but")
+def _with_context(toks: Column, but: Column) -> Column:
+    """Each token (t0) with the three before it (t1 to t3) and its weight by ``but``, the place of the first "but"."""
 
     def place(t: Column, i: Column) -> Column:
         weight = F.when((but == 0) | (but == i + 1), 1.0).when(but > i + 1, BEFORE_BUT).otherwise(AFTER_BUT)
@@ -54,7 +53,9 @@ def _with_context(toks: Column) -> Column:
 def word_sums(texts: DataFrame, key: str, cleaned: str, lexicon: DataFrame) -> DataFrame:
     """``key`` and ``total``, the sum of adjusted valences, for every text with a lexicon word."""
     toks = texts.select(key, tokens(F.col(cleaned)).alias("toks"))
-    rows = toks.select(key, F.explode(_with_context(F.col("toks"))).alias("c")).select(key, "c.*")
+    # The place of "but" is a column of its own, found once a text and not again for every token.
+    placed = toks.withColumn("but", F.array_position("toks", F.lit("but")))
+    rows = placed.select(key, F.explode(_with_context(F.col("toks"), F.col("but"))).alias("c")).select(key, "c.*")
     valence = F.col("valence").cast("double")
     scoring = lexicon.where("kind = 'word'").select(F.col("token").alias("t0"), F.when(~F.isnan(valence), valence).alias("v"))
     rows = rows.join(scoring, "t0")

@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import time
 
 import pandas as pd
 import pytest
@@ -121,3 +122,13 @@ def test_tables_match_python_rules(spark, data_root, folder):
     assert set(dist) == {"Positive", "Negative", "Neutral"}
     assert sum(r["n"] for r in dist.values()) == len(got)
     assert abs(sum(r["share"] for r in dist.values()) - 1) < 1e-9
+
+
+def test_long_text_takes_no_longer_per_word(spark):
+    """A made-up review of 200,000 words; looking for "but" again at every word would take minutes."""
+    lexicon = spark.createDataFrame([("good", 2.0, "word")], "token string, valence double, kind string")
+    reviews_ = spark.createDataFrame([(1, "plain " * 200_000 + "good")], "review_id long, review_text string")
+    start = time.monotonic()
+    row = sentiment.score_reviews(reviews_, "review_id", "review_text", lexicon).first()
+    assert row["compound"] == round(2 / math.sqrt(19), 4)
+    assert time.monotonic() - start < 30
