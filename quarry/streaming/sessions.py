@@ -13,15 +13,18 @@ into their payments again.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans import fraud
-from quarry.session import path_signature, state_path
+from quarry.session import checkpointed, path_signature, state_path
 from quarry.sources.tables import stream_table, table_path
 from quarry.streaming.scoring import id_part, parts_of, read_output, run_to_completion, with_known
 
 GAP_MINUTES = 30
+ROWS_PER_TASK = 500_000  # sessions that one task puts in order
 VALUES = "account_id bigint, event_time timestamp_ntz, amount decimal(28,8)"
 DELIVERIES = f"txn_id bigint, ingest_time timestamp_ntz, {VALUES}"
 PAYMENTS = f"txn_id bigint, {VALUES}, sign int"
@@ -42,11 +45,20 @@ def standing(log: DataFrame, columns: list[str]) -> DataFrame:
     return log.groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign > 0").drop("sign")
 
 
-def single(payments: DataFrame) -> DataFrame:
-    """Each payment as a session of its own."""
-    return payments.select(
-        "account_id", F.col("event_time").alias("session_start"), F.col("event_time").alias("session_end"),
-        F.lit(1).cast("long").alias("n"), F.col("amount").cast("decimal(38,8)").alias("amount"),
+def half_hours(payments: DataFrame) -> DataFrame:
+    """The payments of an account within the same ``GAP_MINUTES`` of the clock as one session.
+
+    None of them is further than that from the next, so they belong together.
+    However many payments an account has, few rows of it are left to be put in order.
+    """
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', event_time)")
+    return (
+        payments.groupBy("account_id", F.floor(micros / (GAP_MINUTES * 60_000_000)).alias("slot"))
+        .agg(
+            F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
+            F.count(F.lit(1)).alias("n"), F.sum("amount").cast("decimal(38,8)").alias("amount"),
+        )
+        .select(*SESSION)
     )
 
 
@@ -56,6 +68,9 @@ def joined_up(sessions: DataFrame) -> DataFrame:
     Rows have ``kept``, true for sessions that were there before.  The result
     is a log: merged sessions, and the kept ones that they replace.
     """
+    rows = checkpointed(sessions)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_TASK))
+    sessions = rows.repartition(tasks, "account_id")
     in_order = Window.partitionBy("account_id").orderBy("session_start", "session_end")
     so_far = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.when(so_far.isNull() | (F.col("session_start") > later(so_far)), 1).otherwise(0)
@@ -92,7 +107,7 @@ def payment_sessions(spark: SparkSession, base: str, max_files_per_trigger: int
         near = [r[0] for r in payments.select(F.explode(F.array(*[month(later(F.col("event_time"), m)) for m in (-GAP_MINUTES, GAP_MINUTES)]))).distinct().collect()]
         sessions = standing(read_output(spark, root, "sessions", SESSIONS, batch_id, near), SESSION)
         gone = payments.where("sign < 0")
-        came = single(payments.where("sign > 0")).withColumn("kept", F.lit(False))
+        came = half_hours(payments.where("sign > 0")).withColumn("kept", F.lit(False))
         log = None
         if not gone.isEmpty():
             broken = sessions.join(
@@ -105,7 +120,7 @@ def payment_sessions(spark: SparkSession, base: str, max_files_per_trigger: int
                 broken.alias("b"), F.expr("p.account_id = b.account_id AND p.event_time BETWEEN b.session_start AND b.session_end"), "left_semi"
             )
             left = standing(held.unionByName(gone), ["txn_id", *values])
-            came = came.union(single(left).withColumn("kept", F.lit(False)))
+            came = came.union(half_hours(left).withColumn("kept", F.lit(False)))
             log = broken.select(*SESSION, F.lit(-1).alias("sign"))
             sessions = sessions.exceptAll(broken)
         new = joined_up(sessions.withColumn("kept", F.lit(True)).union(came))

@@ -40,3 +40,13 @@ def test_batches_in_odd_order(spark, sf001):
     os.makedirs(f"{work}/whole")
     os.symlink(f"{work}/all.parquet", f"{work}/whole/transactions.parquet")
     assert_same(got, f"{work}/whole", sessions.PAYMENT_SESSIONS_SQL, digits=5)
+
+
+def test_busy_account(spark):
+    """An account that pays every second of a day leaves a row for each half hour to be put in order."""
+    payments = spark.range(86_400).selectExpr(
+        "7L AS account_id", "timestampadd(SECOND, id, TIMESTAMP_NTZ '1969-12-31 12:00:00') AS event_time", "CAST(1 AS decimal(28,8)) AS amount"
+    )
+    slots = sessions.half_hours(payments).collect()
+    assert len(slots) == 48
+    assert all((s["session_end"] - s["session_start"]).seconds == 1799 and s["n"] == s["amount"] == 1800 for s in slots)
