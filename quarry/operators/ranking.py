@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import join_stats
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 200_000  # small enough that tasks get similar shares of wide rows
 MAX_BUCKETS = 1 << 16  # bucket totals stay a small table
 
 

@@ -1,12 +1,14 @@
 """Exact quantiles, isolation-forest laws, seeded shuffles and samples."""
 
+import math
 import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import features, quantiles
-from quarry.operators.isolation_forest import average_path_length, grow_tree
+from quarry.operators.isolation_forest import _pack, average_path_length, grow_tree, mean_path_length
 from quarry.operators.ranking import global_row_number, seeded_sample, shuffle_rows
 from quarry.plans import fraud
 
@@ -147,3 +149,33 @@ def test_standardizer_fills_before_it_scales(spark, monkeypatch):
         assert got["x"] == pytest.approx(want, rel=1e-12)
         assert got["same"] == {"median": 5.0, "mean": 5.0, "std": 0.0, "scale": 1.0}
         assert got["none"] == {"median": None, "mean": None, "std": None, "scale": 1.0}
+
+
+@pytest.mark.parametrize("rows", [1, 2, 5, 256])
+def test_path_lengths_equal_a_walk_down_each_tree(rows):
+    rng = np.random.default_rng(4)
+    trees = [grow_tree(rng.normal(size=(rows, 3)), rng, math.ceil(math.log2(rows))) for _ in range(20)]
+    x = rng.normal(size=(200, 3))
+
+    def walk(tree, row):
+        node = 0
+        while tree["feature"][node] >= 0:
+            node = tree["left" if row[tree["feature"][node]] <= tree["threshold"][node] else "right"][node]
+        return tree["depth"][node] + average_path_length([tree["size"][node]])[0]
+
+    want = [np.mean([walk(t, row) for t in trees]) for row in x]
+    assert np.allclose(mean_path_length(x, _pack(trees)), want, rtol=1e-12)
+
+
+def test_ranking_is_shared_by_many_tasks(spark):
+    """No task gets most of a million rows; the numbers stay right across the pieces."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        rows = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("x"))
+        ranked = global_row_number(rows, [("x", False)], "place").groupBy(F.spark_partition_id().alias("task"))
+        got = ranked.agg(F.count("*").alias("n"), F.min("place").alias("lo"), F.max("place").alias("hi")).collect()
+    finally:
+        spark.conf.unset(merging)
+    assert min(r["lo"] for r in got) == 1 and max(r["hi"] for r in got) == sum(r["n"] for r in got) == 1_000_000
+    assert max(r["n"] for r in got) < 900_000
