@@ -91,43 +91,42 @@ class IsolationForestModel:
 
 
 def _pack(trees: list[dict]) -> dict:
-    """Stack trees into padded 2-D arrays for vectorised traversal."""
-    width = max(len(t["feature"]) for t in trees)
-
-    def pad(key, fill, dtype):
-        out = np.full((len(trees), width), fill, dtype=dtype)
-        for i, t in enumerate(trees):
-            out[i, : len(t[key])] = t[key]
-        return out
-
-    return {
-        "feature": pad("feature", -1, "int64"),
-        "threshold": pad("threshold", 0.0, "float64"),
-        "left": pad("left", 0, "int64"),
-        "right": pad("right", 0, "int64"),
-        "leaf_h": pad("depth", 0, "float64") + average_path_length(pad("size", 0, "float64")),
-        "max_depth": int(max(max(t["depth"]) for t in trees)),
-    }
+    """Trees as complete binary ones, so that the children of node i are 2i + 1 and 2i + 2.
+
+    A leaf above the last level hands its path length down to all places below it.
+    """
+    depth = int(max(max(t["depth"]) for t in trees))
+    feature = np.zeros((len(trees), (1 << depth) - 1), dtype="int64")
+    threshold = np.zeros(feature.shape)
+    leaf_h = np.zeros((len(trees), 1 << depth))
+    for i, t in enumerate(trees):
+        lengths = np.asarray(t["depth"], dtype="float64") + average_path_length(t["size"])
+        stack = [(0, 0)]
+        while stack:
+            node, place = stack.pop()
+            if t["feature"][node] >= 0:
+                feature[i, place], threshold[i, place] = t["feature"][node], t["threshold"][node]
+                stack += [(t["left"][node], 2 * place + 1), (t["right"][node], 2 * place + 2)]
+            else:
+                below = 1 << (depth - t["depth"][node])
+                first = (place + 1) * below - (1 << depth)
+                leaf_h[i, first : first + below] = lengths[node]
+    return {"feature": feature, "threshold": threshold, "leaf_h": leaf_h, "max_depth": depth}
 
 
 def mean_path_length(x: np.ndarray, packed: dict) -> np.ndarray:
-    n = len(x)
+    n, width = x.shape
+    values, starts = np.ascontiguousarray(x).ravel(), np.arange(n) * width
     total = np.zeros(n)
-    rows = np.arange(n)
-    for t in range(packed["feature"].shape[0]):
-        feat, thr = packed["feature"][t], packed["threshold"][t]
-        left, right = packed["left"][t], packed["right"][t]
+    for feature, threshold, leaf_h in zip(packed["feature"], packed["threshold"], packed["leaf_h"]):
         node = np.zeros(n, dtype="int64")
         for _ in range(packed["max_depth"]):
-            f = feat[node]
-            internal = f >= 0
-            if not internal.any():
-                break
-            xv = x[rows, np.where(internal, f, 0)]
-            nxt = np.where(xv <= thr[node], left[node], right[node])
-            node = np.where(internal, nxt, node)
-        total += packed["leaf_h"][t][node]
-    return total / packed["feature"].shape[0]
+            go_left = values.take(feature.take(node) + starts) <= threshold.take(node)
+            node += node
+            node += 2
+            node -= go_left
+        total += leaf_h.take(node - len(feature))
+    return total / len(packed["feature"])
 
 
 def fit(
