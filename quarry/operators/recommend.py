@@ -120,8 +120,8 @@ def recommend(
     Returns (user, rank, item, score).
 
     A similarity table within ``max_broadcast_pairs`` rows is broadcast; a
-    larger one is joined by item with a shuffle.  The likes of a user are dealt
-    over tasks in blocks, each of which adds up its scores before the shuffle.
+    larger one is joined by item with a shuffle.  Very many likes of one user are
+    dealt over tasks in blocks, each of which adds up its scores before the shuffle.
     """
     # Scores are summed as whole units of 1e-12 in 64-bit integers: exact and
     # independent of summation order, so equal similarity sets tie exactly.
@@ -142,19 +142,25 @@ def recommend(
     parts = max(current.sparkSession.sparkContext.defaultParallelism, math.ceil(expansion / ROWS_PER_TASK))
     if n_pairs <= max_broadcast_pairs:
         neighbours = F.broadcast(neighbours)
-    positive = (
-        with_blocks(liked)
-        .repartition(parts, "u", "block")
-        .join(neighbours, "i")
-        .groupBy("u", "j")
-        .agg((F.sum("units") / F.lit(SCORE_UNITS)).alias("score"), F.max(F.col("i") == F.col("j")).alias("is_liked"))
-        .where(~F.col("is_liked"))
-        .drop("is_liked")
-    )
     by_score = F.col("score") if tie_digits is None else F.round("score", tie_digits)
     w = Window.partitionBy("u").orderBy(by_score.desc(), F.col("j").asc())
+
+    def best_of(likes: DataFrame, *together: str) -> DataFrame:
+        scores = (
+            likes.repartition(parts, *together)
+            .join(neighbours, "i")
+            .groupBy("u", "j")
+            .agg((F.sum("units") / F.lit(SCORE_UNITS)).alias("score"), F.max(F.col("i") == F.col("j")).alias("is_liked"))
+            .where(~F.col("is_liked"))
+            .drop("is_liked")
+        )
+        return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+
+    # The likes of most users make one block: their scores are summed and ranked where they are, without a shuffle.
+    placed = with_blocks(liked)
+    whole, divided = best_of(placed.where("blocks = 1"), "u"), best_of(placed.where("blocks > 1"), "u", "block")
     # Written once to the checkpoint folder: the fillers and the result reuse it.
-    best = checkpointed(positive.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n))
+    best = checkpointed(whole.union(divided))
 
     # Zero-score padding for users with fewer than top_n positive candidates:
     # the fillers are among the first (top_n + liked + positive) items in id order.

@@ -27,3 +27,14 @@ def test_heavy_user_keeps_all_pairs(spark):
         assert (r["similarity"], r["n_common"]) == (pytest.approx(similarity), n)
     blocks = recommend.with_blocks(current.selectExpr("user_id u", "movie_id i"), 7).where("u = 1")
     assert blocks.select("block").distinct().count() > 5
+
+
+def test_one_user_with_many_likes_beside_one_with_few(spark):
+    # Made-up ratings: user 1 likes 1,100 movies, which takes several blocks; movie i is like movie 1100 + i % 10.
+    liked = [(1, i, 5.0) for i in range(1100)] + [(2, 0, 5.0), (2, 10, 5.0)]
+    current = spark.createDataFrame(liked + [(3, 1100 + k, 1.0) for k in range(10)], "user_id long, movie_id long, rating double")
+    similar = spark.createDataFrame([(i, 1100 + i % 10, 0.5) for i in range(1100)], "item_a long, item_b long, similarity double")
+    want = {(1, k + 1, 1100 + k, 55.0) for k in range(7)} | {(2, 1, 1100, 1.0)} | {(2, k + 1, k, 0.0) for k in range(1, 7)}
+    for pairs in (5_000_000, 0):  # by broadcast and by shuffle
+        got = recommend.recommend(current, similar, max_broadcast_pairs=pairs).collect()
+        assert len(got) == len(want) and set(map(tuple, got)) == want
