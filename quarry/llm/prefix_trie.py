@@ -287,4 +287,7 @@ def prefix_trie(
     )
     hung = grouped.unionByName(single.where("NOT parent_alone").drop("parent_alone"))
     above = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return join_stats(hung, above, ["parent"], "left").select(inner.columns).unionByName(inner)
+    # A parent that isn't grouped provably has one member, which is then the node's own.
+    found_above = F.when(F.col("parent").isNotNull(), F.coalesce("parent_conv_id", "conv_id"))
+    outer = join_stats(hung, above, ["parent"], "left").withColumn("parent_conv_id", found_above)
+    return outer.select(inner.columns).unionByName(inner)

@@ -33,7 +33,7 @@ def expected(conversations):
     return sorted(rows, key=repr)
 
 
-@pytest.mark.parametrize("width", [1, 64, 1 << 20])
+@pytest.mark.parametrize("width", [1, 64, 512, 1024, 1 << 20])
 def test_tree_of_random_conversations(spark, width):
     """A sketch of any width gives the same tree; one of a single counter proves nothing."""
     rng = np.random.default_rng(9)
