@@ -13,6 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_WORTH_A_TASK = 5_000
+
 
 def assemble(df: DataFrame, keep: list[str], features: list[tuple[str, Column]]) -> DataFrame:
     """Feature columns as doubles plus a ``features`` vector, keeping ``keep``."""
@@ -20,6 +22,17 @@ def assemble(df: DataFrame, keep: list[str], features: list[tuple[str, Column]])
     return VectorAssembler(inputCols=[n for n, _ in features], outputCol="features", handleInvalid="error").transform(cols)
 
 
+def spread(train: DataFrame, rows: int) -> DataFrame:
+    """``train`` dealt evenly over the cluster's cores, if its ``rows`` are worth it.
+
+    A fit costs far more time per byte than what adaptive execution sizes
+    partitions for, and passes over the rows many times: a table of a few
+    megabytes would keep one core busy and the others idle.
+    """
+    parts = min(train.sparkSession.sparkContext.defaultParallelism, rows // ROWS_WORTH_A_TASK)
+    return train.repartition(parts) if parts > 1 else train
+
+
 def fit_penalized_logistic(train: DataFrame, label: str, c: float = 1.0, weight: str | None = None) -> LogisticRegressionModel:
     """L2-penalised logistic regression minimising sum(log loss) + ||w||^2 / (2C).
 
@@ -70,7 +83,7 @@ def fit_forest(
     )
     if weight:
         rf.setWeightCol(weight)
-    return rf.fit(train.withColumn(label, F.col(label).cast("double")))
+    return rf.fit(spread(train, train.count()).withColumn(label, F.col(label).cast("double")))
 
 
 def positive_probability(model, features: DataFrame, keep: list[str], threshold: float = 0.5) -> DataFrame:

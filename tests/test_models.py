@@ -7,7 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quarry.operators import metrics
+from pyspark.sql import functions as F
+
+from quarry.operators import metrics, models
 from quarry.operators.split import stratified_quotas, stratified_split
 from quarry.plans import churn, employees
 
@@ -129,3 +131,12 @@ def test_employee_laws(spark, sf001):
     rep = {r["row_label"]: r for r in employees.churn_report(spark, sf001).collect()}
     r1 = rep["Churn (1)"]
     assert r1["tp"] + r1["fp"] + r1["fn"] + r1["tn"] == t["n_test"]
+
+
+def test_fits_use_all_cores(spark):
+    rows = spark.range(20_000, numPartitions=1)
+    dealt = models.spread(rows, 20_000)
+    sizes = [r["n"] for r in dealt.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert len(sizes) == min(4, spark.sparkContext.defaultParallelism) and max(sizes) < 1.1 * min(sizes)
+    assert sorted(r[0] for r in dealt.collect()) == list(range(20_000))
+    assert models.spread(rows, 9_999) is rows
