@@ -53,7 +53,7 @@ def fit_penalized_logistic(train: DataFrame, label: str, c: float = 1.0, weight:
     )
     if weight:
         lr.setWeightCol(weight)
-    return lr.fit(train.withColumn(label, F.col(label).cast("double")))
+    return lr.fit(spread(train, n).withColumn(label, F.col(label).cast("double")))
 
 
 def fit_forest(
