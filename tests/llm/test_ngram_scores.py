@@ -39,6 +39,20 @@ def test_scores_of_random_texts(spark, order):
     assert ngram_scores.backoff_scores(docs.limit(0), order=order).count() == 0
 
 
+def test_groups_send_few_bytes_and_add_up(spark):
+    rng = np.random.default_rng(16)
+    grams = np.sort(rng.integers(0, 2**64, 500_000, dtype=np.uint64))
+    steps = np.diff(grams, prepend=np.uint64(0))
+    assert sum(map(len, ngram_scores.packed(steps))) < 6.5 * len(grams)
+    assert (ngram_scores.unpacked(ngram_scores.packed(steps), len(steps), np.uint64) == steps).all()
+
+    texts = [" ".join(rng.choice(list("abcdef"), rng.integers(0, 30))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_words"], r["score"]) for r in ngram_scores.backoff_scores(docs, group_bytes=200).collect()}
+    for i, want in enumerate(expected(texts, 3)):
+        assert got[i] == pytest.approx(want)
+
+
 def test_whole_table(spark, odd):
     rows = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()
     got = {r["doc_id"]: (r["n_words"], r["score"]) for r in queries.document_predictability(spark, odd).collect()}
