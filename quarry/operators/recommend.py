@@ -12,13 +12,16 @@ Norms run over all raters of an item.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import join_stats
 from quarry.operators.ranking import global_row_number
-from quarry.session import checkpointed
+from quarry.session import checkpointed, ship_package
 
 # Resolution of summed similarity scores.
 SCORE_UNITS = 1e12
@@ -26,6 +29,8 @@ SCORE_UNITS = 1e12
 MAX_BROADCAST_PAIRS = 5_000_000
 # Scored (user, candidate) rows aimed at per task.
 ROWS_PER_TASK = 2_000_000
+# Likes aimed at per task where their similar items are added up in arrays.
+LIKES_PER_TASK = 200_000
 # Ratings of one user that are joined or scored together.
 BLOCK_RATINGS = 1_000
 
@@ -101,6 +106,52 @@ def item_similarity(
     )
 
 
+def best_sums(likes: DataFrame, similarity: DataFrame, top_n: int, parts: int, tie_units: int) -> DataFrame:
+    """(u, j, units): summed similarity of the items ``j`` that are similar to a user's likes, without the likes.
+
+    Holds each user's best ``top_n`` items and those within ``tie_units`` of the
+    last of them.  The similarity table is broadcast as arrays, and a user's
+    sums are one array, which costs far less than a joined row for each addition.
+    """
+    ship_package(likes.sparkSession)
+    pairs = similarity.select("item_a", "item_b", "units").toArrow()
+    a, b, units = (pairs[c].to_numpy() for c in pairs.column_names)
+    items, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
+    order = np.argsort(codes, kind="stable")
+    begins = np.searchsorted(codes[order], np.arange(len(items) + 1))
+    others = np.concatenate([codes[len(a) :], codes[: len(a)]])[order].astype(np.int32)
+    shared = likes.sparkSession.sparkContext.broadcast((items, begins, others, np.concatenate([units, units])[order]))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, begins, others, units = shared.value
+        for batch in batches:
+            users, found, sums = [], [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+            for row, liked in enumerate(batch["liked"]):
+                wanted = liked.values.to_numpy(zero_copy_only=False)
+                # A like without similar items adds nothing.
+                own = np.searchsorted(items, wanted[np.isin(wanted, items)])
+                total, near = np.zeros(len(items), dtype=np.int64), np.zeros(len(items), dtype=bool)
+                for i in own:
+                    to = others[begins[i] : begins[i + 1]]
+                    total[to] += units[begins[i] : begins[i + 1]]
+                    near[to] = True
+                near[own] = False
+                best = np.flatnonzero(near)
+                if len(best) > top_n:
+                    last = np.partition(total[best], -top_n)[-top_n]
+                    best = best[total[best] >= last - tie_units]
+                users.append(np.full(len(best), row))
+                found.append(best)
+                sums.append(total[best])
+            rows = pa.array(np.concatenate(users or found).astype(np.int64))
+            columns = [batch["u"].take(rows), pa.array(items[np.concatenate(found)]), pa.array(np.concatenate(sums))]
+            yield pa.RecordBatch.from_arrays(columns, ["u", "j", "units"])
+
+    by_user = likes.repartition(parts, "u").groupBy("u").agg(F.collect_list("i").alias("liked"))
+    u, i = (likes.schema[c].dataType.simpleString() for c in ("u", "i"))
+    return by_user.mapInArrow(add_up, f"u {u}, j {i}, units bigint")
+
+
 def recommend(
     current: DataFrame,
     similarity: DataFrame,
@@ -119,8 +170,8 @@ def recommend(
     scores (after rounding to ``tie_digits`` decimals, if given) the smaller item id wins.
     Returns (user, rank, item, score).
 
-    A similarity table within ``max_broadcast_pairs`` rows is broadcast; a
-    larger one is joined by item with a shuffle.  Very many likes of one user are
+    A similarity table within ``max_broadcast_pairs`` rows is broadcast, and most users' scores are
+    added up in arrays; a larger one is joined by item with a shuffle.  Very many likes of one user are
     dealt over tasks in blocks, each of which adds up its scores before the shuffle.
     """
     # Scores are summed as whole units of 1e-12 in 64-bit integers: exact and
@@ -138,13 +189,17 @@ def recommend(
     # rows, with an explicit count so that adaptive execution does not merge
     # the small likes table into a few tasks before it expands.
     n_pairs = similarity.count()
-    expansion = liked.count() * (2.0 * n_pairs / max(1, items.count()))
+    n_likes = liked.count()
+    expansion = n_likes * (2.0 * n_pairs / max(1, items.count()))
     parts = max(current.sparkSession.sparkContext.defaultParallelism, math.ceil(expansion / ROWS_PER_TASK))
     if n_pairs <= max_broadcast_pairs:
         neighbours = F.broadcast(neighbours)
     by_score = F.col("score") if tie_digits is None else F.round("score", tie_digits)
     w = Window.partitionBy("u").orderBy(by_score.desc(), F.col("j").asc())
 
+    def ranked(scores: DataFrame) -> DataFrame:
+        return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+
     def best_of(likes: DataFrame, *together: str) -> DataFrame:
         scores = (
             likes.repartition(parts, *together)
@@ -154,11 +209,19 @@ def recommend(
             .where(~F.col("is_liked"))
             .drop("is_liked")
         )
-        return scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n)
+        return ranked(scores)
 
     # The likes of most users make one block: their scores are summed and ranked where they are, without a shuffle.
     placed = with_blocks(liked)
-    whole, divided = best_of(placed.where("blocks = 1"), "u"), best_of(placed.where("blocks > 1"), "u", "block")
+    few, divided = placed.where("blocks = 1"), best_of(placed.where("blocks > 1"), "u", "block")
+    if n_pairs <= max_broadcast_pairs:
+        tasks = max(current.sparkSession.sparkContext.defaultParallelism, math.ceil(n_likes / LIKES_PER_TASK))
+        # Sums this close can be equal once they are rounded.
+        close = 100 + (0 if tie_digits is None else math.ceil(SCORE_UNITS / 10**tie_digits))
+        sums = best_sums(few, similarity, top_n, tasks, close)
+        whole = ranked(sums.select("u", "j", (F.col("units") / F.lit(SCORE_UNITS)).alias("score")))
+    else:
+        whole = best_of(few, "u")
     # Written once to the checkpoint folder: the fillers and the result reuse it.
     best = checkpointed(whole.union(divided))
 

@@ -3,6 +3,7 @@
 import itertools
 import math
 
+import numpy as np
 import pytest
 
 from quarry.operators import recommend
@@ -38,3 +39,22 @@ def test_one_user_with_many_likes_beside_one_with_few(spark):
     for pairs in (5_000_000, 0):  # by broadcast and by shuffle
         got = recommend.recommend(current, similar, max_broadcast_pairs=pairs).collect()
         assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
+def test_sums_in_arrays_keep_the_best_and_their_ties(spark):
+    # Made-up ratings; similarities of few distinct values make many ties, some only after rounding.
+    rng = np.random.default_rng(7)
+    rows = {(int(u), int(i)): float(r) for u, i, r in zip(rng.integers(0, 40, 600), rng.integers(0, 60, 600), rng.integers(1, 6, 600))}
+    current = spark.createDataFrame([(*k, r) for k, r in rows.items()], "user_id long, movie_id long, rating double")
+    pairs = [(a, b, float(rng.choice([0.25, 0.5, 0.5 + 2e-10]))) for a, b in itertools.combinations(range(50), 2) if rng.random() < 0.4]
+    similar = spark.createDataFrame(pairs, "item_a long, item_b long, similarity double")
+    for digits in (None, 9):
+        arrays, joined = (
+            set(map(tuple, recommend.recommend(current, similar, tie_digits=digits, max_broadcast_pairs=n).collect())) for n in (5_000_000, 0)
+        )
+        assert arrays == joined and len(arrays) == 7 * len({u for (u, _), r in rows.items() if r >= 4})
+
+    likes = current.where("rating >= 4").selectExpr("user_id u", "movie_id i")
+    units = similar.selectExpr("item_a", "item_b", "CAST(round(similarity * 1e12) AS bigint) units")
+    counts = recommend.best_sums(likes, units, 3, 2, 0).groupBy("u").count().collect()
+    assert counts and all(r["count"] >= 3 for r in counts)
