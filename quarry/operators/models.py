@@ -22,15 +22,15 @@ def assemble(df: DataFrame, keep: list[str], features: list[tuple[str, Column]])
     return VectorAssembler(inputCols=[n for n, _ in features], outputCol="features", handleInvalid="error").transform(cols)
 
 
-def spread(train: DataFrame, rows: int) -> DataFrame:
-    """``train`` dealt evenly over the cluster's cores, if its ``rows`` are worth it.
+def spread(table: DataFrame, rows: int) -> DataFrame:
+    """``table`` dealt evenly over the cluster's cores, if its ``rows`` are worth it.
 
-    A fit costs far more time per byte than what adaptive execution sizes
-    partitions for, and passes over the rows many times: a table of a few
-    megabytes would keep one core busy and the others idle.
+    Fitting a model, or scoring with a forest, costs far more time per byte than
+    what partitions are sized for: a table of a few megabytes would keep one
+    core busy and the others idle.
     """
-    parts = min(train.sparkSession.sparkContext.defaultParallelism, rows // ROWS_WORTH_A_TASK)
-    return train.repartition(parts) if parts > 1 else train
+    parts = min(table.sparkSession.sparkContext.defaultParallelism, rows // ROWS_WORTH_A_TASK)
+    return table.repartition(parts) if parts > 1 else table
 
 
 def fit_penalized_logistic(train: DataFrame, label: str, c: float = 1.0, weight: str | None = None) -> LogisticRegressionModel:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import features as fx
 from quarry.operators import metrics, profile
-from quarry.operators.models import assemble, fit_forest, positive_probability
+from quarry.operators.models import assemble, fit_forest, positive_probability, spread
 from quarry.operators.split import stratified_split
 from quarry.session import input_signature, load_json, materialize, save_json, state_path
 from quarry.sources.tables import read_table, table_path
@@ -93,7 +93,8 @@ def trained(spark: SparkSession, base: str) -> tuple[dict, RandomForestClassific
 
 
 def score(df: DataFrame, state: dict, model: RandomForestClassificationModel, keep: list[str]) -> DataFrame:
-    return positive_probability(model, assemble(df, keep, feature_columns(state)), keep)
+    # A forest takes far longer to score a row than to read it, so few files would keep few cores busy.
+    return positive_probability(model, assemble(spread(df, df.count()), keep, feature_columns(state)), keep)
 
 
 def test_predictions(spark: SparkSession, base: str) -> DataFrame:

@@ -140,3 +140,16 @@ def test_fits_use_all_cores(spark):
     assert len(sizes) == min(4, spark.sparkContext.defaultParallelism) and max(sizes) < 1.1 * min(sizes)
     assert sorted(r[0] for r in dealt.collect()) == list(range(20_000))
     assert models.spread(rows, 9_999) is rows
+
+
+def test_a_single_file_is_scored_by_several_tasks(spark):
+    # Made-up employees in one partition, as one small file would give.
+    numbers = [f"CAST(id % {20 + i} AS double) AS {c}" for i, c in enumerate(employees.NUMERIC)]
+    texts = [f"CAST(id % {2 + i} AS string) AS {c}" for i, c in enumerate(employees.CATEGORICAL)]
+    people = spark.range(0, 20_000, 1, 1).selectExpr("id AS employee_id", "CAST(id % 3 = 0 AS int) AS churn", *numbers, *texts)
+    few = people.limit(300)
+    state = employees.fit_state(few)
+    model = models.fit_forest(models.assemble(few, ["churn"], employees.feature_columns(state)), "churn", None, n_trees=2, max_depth=3)
+    scored = employees.score(people, state, model, ["employee_id"])
+    assert scored.rdd.getNumPartitions() == 4
+    assert scored.select("employee_id").distinct().count() == 20_000
